@@ -31,3 +31,273 @@ def orders_status_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         GROUP BY o_orderstatus
         """
     )
+
+
+def _typed_view(spark: SparkSession, data_dir: str, name: str = "typed_rows", label: str = "typed") -> tuple[DataFrame, str]:
+    frame = table(spark, data_dir, name)
+    view = view_name(label)
+    views.publish(frame, view)
+    return frame, view
+
+
+def load_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load ``typed_rows`` by view name into a new Parquet collection under
+    the default mode (Overwrite) and read the target back: every value and
+    type unchanged, nulls, microseconds, NaN and -0.0 included."""
+    frame, view = _typed_view(spark, data_dir)
+    collection = target(spark, "load_collection", "typed_rows")
+    load(spark, view, collection)
+    return collection.load(spark)
+
+
+def round_trip_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load ``typed_rows`` as JSON documents (null fields kept, instants with
+    microseconds) and extract them back with schema inference; columns come
+    back sorted by name with JSON-inferred types."""
+    _, view = _typed_view(spark, data_dir)
+    collection = target(spark, "round_trip", "typed_rows", format="json")
+    load(spark, view, collection)
+    return extract(spark, collection, view=view_name("typed_json")).df
+
+
+def _two_loads(spark, data_dir, label, mode, first_mode="Overwrite"):
+    """Load typed_rows into a new target, then replica_rows into it in
+    ``mode``; returns the target and the second load's outcome."""
+    _, first_view = _typed_view(spark, data_dir)
+    _, second_view = _typed_view(spark, data_dir, "replica_rows", "replica")
+    collection = target(spark, label, "typed_rows")
+    load(spark, first_view, collection, mode=first_mode)
+    try:
+        result = load(spark, second_view, collection, mode=mode)
+        return collection, result, None
+    except Exception as exc:
+        return collection, None, exc
+
+
+def overwrite_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """typed_rows into a new target, then replica_rows in mode Overwrite: the
+    target holds exactly replica_rows afterwards."""
+    collection, _, error = _two_loads(spark, data_dir, "overwrite_load", "Overwrite")
+    if error is not None:
+        raise error
+    return collection.load(spark)
+
+
+def append_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """typed_rows into a new target, then replica_rows in mode Append: the
+    target holds both, each row as often as it occurs in the two."""
+    collection, _, error = _two_loads(spark, data_dir, "append_load", "Append")
+    if error is not None:
+        raise error
+    return collection.load(spark)
+
+
+def error_if_exists_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """typed_rows into a new target in mode ErrorIfExists, then replica_rows in
+    the same mode, which fails and writes nothing: the target still holds
+    exactly typed_rows."""
+    collection, _, error = _two_loads(spark, data_dir, "error_if_exists_load", "ErrorIfExists", "ErrorIfExists")
+    if error is None:
+        raise RuntimeError("the second ErrorIfExists load was expected to fail")
+    return collection.load(spark)
+
+
+def ignore_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """typed_rows into a new target in mode Ignore, then replica_rows in the
+    same mode, which silently writes nothing: the target holds typed_rows."""
+    collection, result, error = _two_loads(spark, data_dir, "ignore_load", "Ignore", "Ignore")
+    if error is not None:
+        raise error
+    assert result.stats["recordsWritten"] == 0
+    return collection.load(spark)
+
+
+def write_and_continue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load typed_rows with a partition count of 3 and aggregate the frame
+    the load returns, which is its unrepartitioned input."""
+    _, view = _typed_view(spark, data_dir)
+    result = load(spark, view, target(spark, "write_and_continue", "typed_rows"), num_partitions=3)
+    return result.df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("amount").cast("decimal(38,18)").alias("amount_sum"),
+        F.countDistinct("label").alias("distinct_labels"),
+    )
+
+
+def load_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics of a load of view 'typed_view' partitioned by flag in
+    mode Overwrite: input view, keys, lower-case mode and rows written."""
+    frame = table(spark, data_dir, "typed_rows")
+    views.publish(frame, "typed_view")
+    collection = target(spark, "load_statistics", "typed_rows")
+    stats = load(spark, "typed_view", collection, partition_by=["flag"]).stats
+    row = [(stats["inputView"], stats["partitionBy"], stats["saveMode"], stats["recordsWritten"])]
+    return spark.createDataFrame(
+        row, "input_view string, partition_by array<string>, save_mode string, records_written bigint"
+    )
+
+
+def load_with_partition_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load typed_rows with a partition count of 4 and no keys; report the
+    rows read back, the non-empty data files and whether the copy is exact."""
+    from docflow.operators import reconcile
+
+    frame, view = _typed_view(spark, data_dir)
+    collection = target(spark, "load_with_count", "typed_rows")
+    load(spark, view, collection, num_partitions=4)
+    back = collection.load(spark)
+    same_schema = [(f.name, f.dataType) for f in back.schema.fields] == [(f.name, f.dataType) for f in frame.schema.fields]
+    differences = reconcile.strict_diff(frame, back).limit(1).count() if same_schema else 1
+    return back.withColumn("_file", F.input_file_name()).agg(
+        F.count(F.lit(1)).alias("rows_read"),
+        F.countDistinct("_file").cast("int").alias("data_files"),
+    ).withColumn("lossless", F.lit(differences == 0))
+
+
+def load_keys_with_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load typed_rows with keys ['flag'] and a count of 3: keys group rows
+    into files but make no sub-folders.  One row per flag value with its
+    rows in the target and the number of files holding them."""
+    _, view = _typed_view(spark, data_dir)
+    collection = target(spark, "load_keys_with_count", "typed_rows")
+    load(spark, view, collection, num_partitions=3, partition_by=["flag"])
+    back = collection.load(spark).withColumn("_file", F.input_file_name())
+    return back.groupBy("flag").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("_file").cast("int").alias("files"),
+    )
+
+
+def key_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write orders with one sub-folder per o_orderstatus and read the 'F'
+    folder back with the original column types; the key keeps its text."""
+    orders = table(spark, data_dir, "orders")
+    view = view_name("orders_by_status")
+    views.publish(orders, view)
+    collection = target(spark, "key_partitioned_write", "orders")
+    load(spark, view, collection, partition_by=["o_orderstatus"])
+    back = collection.load(spark, schema=orders.schema)
+    return back.where(F.col("o_orderstatus") == "F").select(*orders.columns)
+
+
+def self_overwrite_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load typed_rows into T, extract T and load the result back into T in
+    mode Overwrite.  The load sees that its input reads from T and refuses
+    before deleting anything, so T keeps typed_rows."""
+    from docflow.errors import StageError
+
+    _, view = _typed_view(spark, data_dir)
+    collection = target(spark, "self_overwrite", "typed_rows")
+    load(spark, view, collection)
+    extracted = extract(spark, collection, view=view_name("typed_back")).df
+    refused = False
+    try:
+        load(spark, extracted, collection, mode="Overwrite")
+    except StageError:
+        refused = True
+    rows_after = collection.load(spark).count()
+    return spark.createDataFrame([(refused, rows_after)], "refused boolean, rows_after bigint")
+
+
+def scan_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish typed_rows under a view name and resolve a load's input by
+    that name: the frame published under it."""
+    _, view = _typed_view(spark, data_dir)
+    result = load(spark, view, target(spark, "scan_view", "typed_rows"))
+    return result.df
+
+
+def publish_replaceable_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish typed_rows under v, then replica_rows under v with
+    replacement: v shows replica_rows."""
+    v = view_name("replaceable")
+    views.publish(table(spark, data_dir, "typed_rows"), v, replace=True)
+    views.publish(table(spark, data_dir, "replica_rows"), v, replace=True)
+    return spark.table(v)
+
+
+def publish_immutable_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """With views immutable, publish typed_rows under v and then try
+    replica_rows under v: the second publish fails and v keeps typed_rows."""
+    v = view_name("immutable")
+    views.publish(table(spark, data_dir, "typed_rows"), v, replace=False)
+    failed = False
+    try:
+        views.publish(table(spark, data_dir, "replica_rows"), v, replace=False)
+    except Exception as exc:
+        failed = "already exists" in str(exc).lower() or "TEMP_TABLE_OR_VIEW_ALREADY_EXISTS" in str(exc)
+    return spark.table(v).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(failed).alias("failed"), "rows")
+
+
+def batch_only_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read doc_store as a stream, publish it and name it as a load's input:
+    the load fails before writing, since both stages are batch-only."""
+    from docflow.errors import StageError
+    from docflow.streaming.guard import stream_table
+
+    stream = stream_table(spark, f"{data_dir.rstrip('/')}/doc_store.parquet")
+    view = view_name("doc_stream")
+    views.publish(stream, view)
+    collection = target(spark, "batch_only_guard", "doc_store")
+    refused = False
+    written = 0
+    try:
+        written = load(spark, view, collection).stats.get("recordsWritten", 0)
+    except StageError as exc:
+        refused = "streaming" in str(exc)
+        written = exc.stats.get("recordsWritten", 0)
+    try:
+        extract(spark, collection, view=view_name("never"), streaming=True)
+    except StageError:
+        pass
+    from docflow import session
+
+    exists = session.path_exists(spark, collection.path)
+    return spark.createDataFrame(
+        [(refused, int(written), exists)], "refused boolean, rows_written bigint, target_exists boolean"
+    )
+
+
+# Tables moved by the typed round trip: the fourteen shared ones and typed_rows.
+ROUND_TRIP_TABLES = [
+    "region", "nation", "customer", "supplier", "part", "orders", "lineitem",
+    "events", "documents", "embeddings", "pages", "benchmark", "labels",
+    "conversations", "typed_rows",
+]
+
+
+def typed_round_trip_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every shared table and typed_rows into a Parquet collection
+    (Overwrite), extract each back and check with the strict diff that
+    names, types and rows are unchanged."""
+    from docflow.operators import reconcile
+
+    rows = []
+    for name in ROUND_TRIP_TABLES:
+        frame = table(spark, data_dir, name)
+        view = view_name(name)
+        views.publish(frame, view)
+        collection = target(spark, "typed_round_trip", name)
+        written = load(spark, view, collection).stats["recordsWritten"]
+        back = extract(spark, collection, view=view_name(f"{name}_back")).df
+        same = [(f.name, f.dataType) for f in back.schema.fields] == [(f.name, f.dataType) for f in frame.schema.fields]
+        rows_read = back.count()
+        lossless = same and reconcile.strict_diff(frame, back).limit(1).count() == 0
+        rows.append((name, int(written), int(rows_read), bool(lossless)))
+    return spark.createDataFrame(rows, "table_name string, rows_written bigint, rows_read bigint, lossless boolean")
+
+
+def round_trip_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column of typed_rows: the type written and the type a JSON document
+    round trip with inference reads back."""
+    frame, view = _typed_view(spark, data_dir)
+    collection = target(spark, "type_drift", "typed_rows", format="json")
+    load(spark, view, collection)
+    back = extract(spark, collection, view=view_name("typed_drift")).df
+    read_types = {f.name: f.dataType.simpleString() for f in back.schema.fields}
+    rows = []
+    for f in frame.schema.fields:
+        written = f.dataType.simpleString()
+        read = read_types.get(f.name)
+        rows.append((f.name, written, read, written != read))
+    return spark.createDataFrame(rows, "column string, written_type string, read_type string, changed boolean")

@@ -26,7 +26,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,10 +90,9 @@ def load(
         stats["saveMode"] = spark_mode
         layout.check_partition_count(num_partitions)
         if isinstance(source, str):
-            try:
-                df = views.resolve(spark, source)
-            except AnalysisException:
-                raise StageError(f"no view named {source!r} is published") from None
+            if not views.view_exists(spark, source):
+                raise StageError(f"no view named {source!r} is published")
+            df = views.resolve(spark, source)
         else:
             df = source
         if df.isStreaming:
