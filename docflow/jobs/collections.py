@@ -246,3 +246,9 @@ def infer_events_props_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested schema of the JSON properties of the shared events table."""
     events = table(spark, data_dir, "events")
     return D.field_type_paths(events, "props").select("field", "data_type", F.col("documents").alias("rows"))
+
+
+# Reference SQL (DuckDB over the same tables).
+ORDERS_SCAN_SQL = "SELECT doc_id, body FROM doc_store WHERE database = 'shop' AND collection = 'orders'"
+CACHED_COUNT_SQL = "SELECT COUNT(*) AS records, TRUE AS cached FROM doc_store"
+MISSING_COLLECTION_SQL = "SELECT TRUE AS failed, FALSE AS view_published, 0::BIGINT AS records"

@@ -52,3 +52,11 @@ def hash_partition_by_key_into_n(spark: SparkSession, data_dir: str, n: int = 16
         F.countDistinct("_pid").cast("int").alias("partitions"),
         F.min("_pid").cast("int").alias("partition_id"),
     ).withColumn("num_partitions", F.lit(total).cast("int"))
+
+
+# Reference SQL (DuckDB over the same tables).
+KEEP_LAYOUT_SQL = "SELECT COUNT(*) AS rows, TRUE AS same_partitions FROM doc_store"
+ROWS_PER_PAIR_SQL = """
+SELECT database, collection, COUNT(*) AS rows, 1 AS partitions
+FROM doc_store GROUP BY database, collection
+"""

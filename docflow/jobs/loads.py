@@ -301,3 +301,33 @@ def round_trip_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         read = read_types.get(f.name)
         rows.append((f.name, written, read, written != read))
     return spark.createDataFrame(rows, "column string, written_type string, read_type string, changed boolean")
+
+
+# Reference SQL (DuckDB over the same tables) for what these jobs return.
+ORDERS_BY_STATUS_SQL = """
+SELECT o_orderstatus, COUNT(*) AS orders,
+       CAST(SUM(CAST(o_totalprice AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS total_price
+FROM orders GROUP BY o_orderstatus
+"""
+TYPED_ROWS_SQL = "SELECT * FROM typed_rows"
+REPLICA_ROWS_SQL = "SELECT * FROM replica_rows"
+APPENDED_ROWS_SQL = "SELECT * FROM typed_rows UNION ALL SELECT * FROM replica_rows"
+FINISHED_ORDERS_SQL = "SELECT * FROM orders WHERE o_orderstatus = 'F'"
+TYPED_AGGREGATES_SQL = """
+SELECT COUNT(*) AS rows, CAST(SUM(amount) AS DECIMAL(38,18)) AS amount_sum,
+       COUNT(DISTINCT label) AS distinct_labels
+FROM typed_rows
+"""
+LOAD_STATISTICS_SQL = """
+SELECT 'typed_view' AS input_view, ['flag'] AS partition_by, 'overwrite' AS save_mode,
+       COUNT(*) AS records_written
+FROM typed_rows
+"""
+FILES_PER_FLAG_SQL = "SELECT flag, COUNT(*) AS rows, 1 AS files FROM typed_rows GROUP BY flag"
+SELF_OVERWRITE_SQL = "SELECT TRUE AS refused, COUNT(*) AS rows_after FROM typed_rows"
+IMMUTABLE_VIEW_SQL = "SELECT TRUE AS failed, COUNT(*) AS rows FROM typed_rows"
+BATCH_GUARD_SQL = "SELECT TRUE AS refused, 0::BIGINT AS rows_written, FALSE AS target_exists FROM doc_store LIMIT 1"
+ROUND_TRIP_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS rows_written, COUNT(*) AS rows_read, TRUE AS lossless FROM {name}"
+    for name in ROUND_TRIP_TABLES
+)

@@ -36,3 +36,37 @@ def latest_document_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def collection_registry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered collections against those present in the store."""
     return profiling.registry_coverage(table(spark, data_dir, "coll_registry"), store(spark, data_dir))
+
+
+# Reference SQL (DuckDB over the same tables) for the profiles it can state.
+REGISTRY_COVERAGE_SQL = """
+SELECT COALESCE(r.database, s.database) AS database,
+       COALESCE(r.collection, s.collection) AS collection,
+       r.database IS NOT NULL AS registered,
+       COALESCE(s.rows, 0) AS rows
+FROM (SELECT DISTINCT database, collection FROM coll_registry) r
+FULL OUTER JOIN (SELECT database, collection, COUNT(*) AS rows FROM doc_store GROUP BY ALL) s
+  ON r.database = s.database AND r.collection = s.collection
+"""
+
+DUPLICATE_IDS_SQL = """
+SELECT database, collection, doc_id,
+       SUM(copies)::BIGINT AS rows,
+       COUNT(DISTINCT body) AS distinct_bodies,
+       (SUM(copies) - COUNT(*))::BIGINT AS exact_repeats
+FROM (SELECT database, collection, doc_id, body, synced_at, modified_at, size_bytes, shard, COUNT(*) AS copies
+      FROM doc_store GROUP BY ALL) g
+GROUP BY database, collection, doc_id
+HAVING SUM(copies) > 1
+"""
+
+LATEST_VERSIONS_SQL = """
+SELECT doc_id, database, collection, body, synced_at, modified_at, size_bytes, shard
+FROM (
+  SELECT *, ROW_NUMBER() OVER (
+      PARTITION BY database, collection, doc_id
+      ORDER BY synced_at DESC, body DESC, modified_at DESC NULLS LAST,
+               size_bytes DESC NULLS LAST, shard DESC NULLS LAST) AS rn
+  FROM doc_store)
+WHERE rn = 1
+"""

@@ -52,3 +52,11 @@ def rows_to_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """row_id and one compact JSON document per typed_rows row."""
     rows = table(spark, data_dir, "typed_rows")
     return rows.select("row_id", reconcile.to_documents(rows))
+
+
+# Reference SQL (DuckDB over the same tables): the typed multiset difference.
+STRICT_DIFF_SQL = """
+SELECT 'missing' AS side, * FROM (SELECT * FROM typed_rows EXCEPT ALL SELECT * FROM replica_rows)
+UNION ALL
+SELECT 'unexpected' AS side, * FROM (SELECT * FROM replica_rows EXCEPT ALL SELECT * FROM typed_rows)
+"""

@@ -99,15 +99,16 @@ def extract(
         if not view:
             raise StageError("outputView is required")
         defs, struct = resolve_schema(spark, schema, schema_uri, schema_view, schema_name, fetch_schema)
-        if defs is not None and struct is None:
-            struct = declared.to_struct(defs) if defs else T.StructType([])
+        if enforce_schema and defs is not None and struct is None:
+            struct = declared.to_struct(defs)
         df = _scan(spark, source, struct, enforce_schema and struct is not None)
         stats["inputFiles"] = len(df.inputFiles()) if df.columns else 0
         if not df.columns:
             stats["records"] = 0
-            if struct is None or not struct.fields:
+            if not defs:
                 raise StageError(ZERO_COLUMNS, stats)
-            df = spark.createDataFrame([], struct)
+            # The declared schema is only turned into types when it is needed.
+            df = spark.createDataFrame([], struct if struct is not None else declared.to_struct(defs))
         if defs:
             df = declared.annotate(df, defs)
         df = layout.distribute(df, num_partitions, partition_by)
