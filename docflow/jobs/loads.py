@@ -266,24 +266,33 @@ ROUND_TRIP_TABLES = [
 ]
 
 
-def typed_round_trip_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every shared table and typed_rows into a Parquet collection
-    (Overwrite), extract each back and check with the strict diff that
-    names, types and rows are unchanged."""
+def _round_trip_one(spark: SparkSession, data_dir: str, name: str):
     from docflow.operators import reconcile
 
-    rows = []
-    for name in ROUND_TRIP_TABLES:
-        frame = table(spark, data_dir, name)
-        view = view_name(name)
-        views.publish(frame, view)
-        collection = target(spark, "typed_round_trip", name)
-        written = load(spark, view, collection).stats["recordsWritten"]
-        back = extract(spark, collection, view=view_name(f"{name}_back")).df
-        same = [(f.name, f.dataType) for f in back.schema.fields] == [(f.name, f.dataType) for f in frame.schema.fields]
-        rows_read = back.count()
-        lossless = same and reconcile.strict_diff(frame, back).limit(1).count() == 0
-        rows.append((name, int(written), int(rows_read), bool(lossless)))
+    frame = table(spark, data_dir, name)
+    view = view_name(name)
+    views.publish(frame, view)
+    collection = target(spark, "typed_round_trip", name)
+    written = load(spark, view, collection).stats["recordsWritten"]
+    back = extract(spark, collection, view=view_name(f"{name}_back")).df
+    same = [(f.name, f.dataType) for f in back.schema.fields] == [(f.name, f.dataType) for f in frame.schema.fields]
+    if same:
+        s = reconcile.strict_summary(frame, back).first()
+        rows_read, lossless = s["actual_rows"], s["missing"] == 0 and s["unexpected"] == 0
+    else:
+        rows_read, lossless = back.count(), False
+    return (name, int(written), int(rows_read), bool(lossless))
+
+
+def typed_round_trip_all_tables(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
+    """Load every shared table and typed_rows into a Parquet collection
+    (Overwrite), extract each back and check with the strict comparison that
+    names, types and rows are unchanged.  The tables are independent, so up
+    to ``parallelism`` of them are moved at once."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        rows = list(pool.map(lambda n: _round_trip_one(spark, data_dir, n), ROUND_TRIP_TABLES))
     return spark.createDataFrame(rows, "table_name string, rows_written bigint, rows_read bigint, lossless boolean")
 
 

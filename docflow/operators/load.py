@@ -24,6 +24,7 @@ headed for an existing target is detached as well.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -106,7 +107,7 @@ def load(
             raise StageError(f"target {target.label} already exists")
         if exists and spark_mode == "overwrite":
             out = _guard_self_overwrite(spark, df, out, target, on_self_overwrite, num_partitions, partition_by)
-        observation = Observation("docflow_load")
+        observation = Observation(f"docflow_load_{uuid.uuid4().hex}")
         observed = out.observe(observation, F.count(F.lit(1)).alias("rows"))
         options = target.write_options()
         if target.is_files:

@@ -173,6 +173,24 @@ def strict_diff(expected: DataFrame, actual: DataFrame) -> DataFrame:
     )
 
 
+def strict_summary(expected: DataFrame, actual: DataFrame) -> DataFrame:
+    """One row: expected_rows, actual_rows and the surplus copies on each
+    side under strict equality, computed in a single job; the two sides are
+    equal as typed multisets when both surpluses are zero."""
+    check_same_schema(expected, actual)
+    e = collapse(expected, strict=True, with_fingerprint=False).select("_key", F.col("_copies").alias("_e"))
+    a = collapse(actual, strict=True, with_fingerprint=False).select("_key", F.col("_copies").alias("_a"))
+    joined = e.join(a, "_key", "full_outer").select(
+        F.coalesce("_e", F.lit(0)).alias("_e"), F.coalesce("_a", F.lit(0)).alias("_a")
+    )
+    return joined.agg(
+        F.coalesce(F.sum("_e"), F.lit(0)).cast("bigint").alias("expected_rows"),
+        F.coalesce(F.sum("_a"), F.lit(0)).cast("bigint").alias("actual_rows"),
+        F.coalesce(F.sum(F.greatest(F.col("_e") - F.col("_a"), F.lit(0))), F.lit(0)).cast("bigint").alias("missing"),
+        F.coalesce(F.sum(F.greatest(F.col("_a") - F.col("_e"), F.lit(0))), F.lit(0)).cast("bigint").alias("unexpected"),
+    )
+
+
 def counts(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """One row: expected_rows, actual_rows, missing, unexpected, equal.
 
