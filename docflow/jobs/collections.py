@@ -236,7 +236,9 @@ def document_leaf_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_malformed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside, in a folder of their own, the rows whose body is not a JSON
     object, with the reason; they never reach an extracted view."""
-    quarantined = store(spark, data_dir).quarantine()
+    quarantined = store(spark, data_dir).quarantine().select(
+        "doc_id", "database", "collection", "synced_at", "body", "reason"
+    )
     collection = Collection(session.scratch_dir(spark, "quarantine"), "store", "quarantine", "parquet")
     load(spark, quarantined, collection)
     return collection.load(spark)

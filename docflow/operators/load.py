@@ -18,8 +18,9 @@ before it is read.  The stage therefore looks at the frame's input files: if
 any lie under the target it refuses before anything is deleted, or, with
 ``on_self_overwrite="detach"``, first writes a reliable checkpoint of the
 input to the shared checkpoint folder and overwrites from that copy.  A
-cached input may hide its files, and a cache can be lost, so a cached input
-headed for an existing target is detached as well.
+cached input headed for an existing target is always detached that way: the
+cache may hide its files and can be lost with an executor, while the
+checkpoint is written from it before anything is deleted.
 """
 
 from __future__ import annotations
@@ -133,9 +134,10 @@ def _guard_self_overwrite(spark, df, out, target, policy, num_partitions, partit
     root = session.qualified(spark, target.path)
     files = [session.qualified(spark, f) for f in df.inputFiles()]
     reads_target = any(_under(f, root) for f in files)
-    if not reads_target and not _is_cached(df):
+    cached = _is_cached(df)
+    if not reads_target and not cached:
         return out
-    if reads_target and policy != "detach":
+    if reads_target and not cached and policy != "detach":
         raise StageError(SELF_OVERWRITE)
     session.checkpoint_root(spark)
     detached = df.checkpoint(eager=True)

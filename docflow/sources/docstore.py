@@ -58,10 +58,7 @@ class DocumentStore:
         """Rows whose body is not a JSON object, with the reason:
         'unparseable' for text that is not JSON, 'not_object' for other JSON."""
         status = D.body_status(F.col(self.body))
-        return (
-            self.frame.select("doc_id", "database", "collection", "synced_at", self.body, status.alias("reason"))
-            .where(F.col("reason") != "object")
-        )
+        return self.frame.withColumn("reason", status).where(F.col("reason") != "object")
 
     def collection(self, database: str, name: str, options: dict | None = None, carry=()) -> "StoreCollection":
         """One collection as a source for :func:`docflow.operators.extract.extract`."""
