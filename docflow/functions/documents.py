@@ -307,3 +307,26 @@ def field_type_paths(frame, body: str, keys=()):
         ),
     )
     return grouped.withColumn("data_type", type_from_paths("paths"))
+
+
+def collection_schemas(frame, body: str, keys=("database", "collection")):
+    """Inferred schemas and document counts of every group of ``keys`` in
+    one pass over the bodies.
+
+    Returns rows ``(keys..., field, documents, paths)``; the row whose field
+    is null carries the group's number of JSON-object documents.
+    """
+    keys = list(keys)
+    marker = F.array(
+        F.struct(
+            F.lit(None).cast("string").alias("field"),
+            F.array().cast("array<string>").alias("steps"),
+            F.lit(None).cast("string").alias("type"),
+        )
+    )
+    paths = type_paths(F.col(body))
+    exploded = frame.select(*keys, F.explode(F.when(paths.isNotNull(), F.concat(marker, paths))).alias("p"))
+    return exploded.groupBy(*keys, F.col("p.field").alias("field")).agg(
+        F.sum(F.when(F.size("p.steps") == 0, 1).otherwise(0)).cast("bigint").alias("documents"),
+        F.collect_set(F.struct(F.col("p.steps").alias("steps"), F.col("p.type").alias("type"))).alias("paths"),
+    )

@@ -82,7 +82,8 @@ def scan_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_collection_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column names, types and document counts inferred from every document
     of shop.orders."""
-    rows = store(spark, data_dir).scan(DATABASE, COLLECTION)
+    dump = store(spark, data_dir)
+    rows = dump.parsing(dump.scan(DATABASE, COLLECTION))
     return D.field_type_paths(rows, "body", keys=["database", "collection"]).select(
         "database", "collection", "field", "data_type", "documents"
     )
@@ -91,7 +92,8 @@ def infer_collection_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_schema_inference(spark: SparkSession, data_dir: str, fraction: float = 0.25, seed: int = 17) -> DataFrame:
     """Column types of shop.orders inferred from a fixed-seed sample of its
     rows, to spare a full scan; documents counts the sampled documents."""
-    rows = store(spark, data_dir).scan(DATABASE, COLLECTION).sample(fraction=fraction, seed=seed)
+    dump = store(spark, data_dir)
+    rows = dump.parsing(dump.scan(DATABASE, COLLECTION).sample(fraction=fraction, seed=seed))
     return D.field_type_paths(rows, "body", keys=["database", "collection"]).select(
         "database", "collection", "field", "data_type", "documents", F.lit(fraction).alias("sampling_ratio")
     )
@@ -210,7 +212,8 @@ def extract_with_declared_schema(spark: SparkSession, data_dir: str) -> DataFram
 def paid_orders_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid orders of shop.orders (status text, trimmed and case-folded,
     equal to 'paid') with their order number and customer id."""
-    rows = store(spark, data_dir).scan(DATABASE, COLLECTION)
+    dump = store(spark, data_dir)
+    rows = dump.parsing(dump.scan(DATABASE, COLLECTION))
     picked = rows.select("doc_id", D.pick_fields(F.col("body"), ["status", "orderNo", "customerId"]).alias("p"))
     status = F.lower(F.regexp_replace(F.col("p.status.text"), r"(?U)^\s+|\s+$", ""))
     paid = picked.where((F.col("p.status.kind") == "string") & (status == "paid"))
@@ -223,13 +226,15 @@ def paid_orders_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per element of the items array of shop.orders documents."""
-    rows = store(spark, data_dir).scan(DATABASE, COLLECTION)
+    dump = store(spark, data_dir)
+    rows = dump.parsing(dump.scan(DATABASE, COLLECTION))
     return rows.select("doc_id", F.explode(D.order_items(F.col("body"))).alias("i")).select("doc_id", "i.*")
 
 
 def document_leaf_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leaf value of shop.orders documents with its dotted path."""
-    rows = store(spark, data_dir).scan(DATABASE, COLLECTION)
+    dump = store(spark, data_dir)
+    rows = dump.parsing(dump.scan(DATABASE, COLLECTION))
     return rows.select("doc_id", F.explode(D.leaf_values(F.col("body"))).alias("l")).select("doc_id", "l.*")
 
 
@@ -246,7 +251,7 @@ def quarantine_malformed_documents(spark: SparkSession, data_dir: str) -> DataFr
 
 def infer_events_props_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested schema of the JSON properties of the shared events table."""
-    events = table(spark, data_dir, "events")
+    events = session.spread_for_python(table(spark, data_dir, "events").select("props"))
     return D.field_type_paths(events, "props").select("field", "data_type", F.col("documents").alias("rows"))
 
 

@@ -144,6 +144,15 @@ def schema_from_file(spark: SparkSession, uri: str, fetch=None) -> list[ColumnDe
     return parse_schema_text(text, uri)
 
 
+def schemas_from_view(spark: SparkSession, view: str) -> dict:
+    """Every declared schema of a view with a ``schema_name`` column, read in
+    one pass: ``{schema_name: [ColumnDef, ...]}`` in position order."""
+    out: dict = {}
+    for d, name in _defs_from_frame(spark.table(view), view):
+        out.setdefault(name, []).append(d)
+    return out
+
+
 def schema_from_view(spark: SparkSession, view: str, schema_name: str | None = None) -> list[ColumnDef]:
     """Column definitions from a view with one row per column.
 
@@ -156,12 +165,17 @@ def schema_from_view(spark: SparkSession, view: str, schema_name: str | None = N
     frame = spark.table(view)
     if schema_name is not None:
         frame = frame.where(F.col("schema_name") == F.lit(schema_name))
+    return [d for d, _ in _defs_from_frame(frame, view)]
+
+
+def _defs_from_frame(frame: DataFrame, view: str):
     keys = [c for c in ("schema_name", "position") if c in frame.columns]
     if keys:
         frame = frame.dropDuplicates(keys)
-    if "position" in frame.columns:
-        frame = frame.orderBy("position")
-    defs = []
+    order = [c for c in ("schema_name", "position") if c in frame.columns]
+    if order:
+        frame = frame.orderBy(*order)
+    out = []
     for row in frame.collect():
         r = row.asDict()
         metadata = r.get("metadata")
@@ -178,20 +192,19 @@ def schema_from_view(spark: SparkSession, view: str, schema_name: str | None = N
             "formatters": r.get("formatters"),
             "timezoneId": r.get("timezone_id"),
         }
-        defs.append(
-            ColumnDef(
-                name=r["name"],
-                type=r.get("type"),
-                nullable=bool(r.get("nullable", True)),
-                id=r.get("col_id", r.get("id")),
-                description=r.get("description"),
-                precision=r.get("precision"),
-                scale=r.get("scale"),
-                metadata=metadata if isinstance(metadata, dict) else {},
-                hints={k: v for k, v in hints.items() if v is not None},
-            )
+        d = ColumnDef(
+            name=r["name"],
+            type=r.get("type"),
+            nullable=bool(r.get("nullable", True)),
+            id=r.get("col_id", r.get("id")),
+            description=r.get("description"),
+            precision=r.get("precision"),
+            scale=r.get("scale"),
+            metadata=metadata if isinstance(metadata, dict) else {},
+            hints={k: v for k, v in hints.items() if v is not None},
         )
-    return defs
+        out.append((d, r.get("schema_name")))
+    return out
 
 
 def to_struct(defs: list[ColumnDef]) -> T.StructType:

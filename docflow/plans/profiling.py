@@ -19,7 +19,7 @@ KEYS = ["database", "collection"]
 def collection_sizes(store) -> DataFrame:
     """Per (database, collection): rows, distinct ids, JSON-object documents,
     total UTF-8 bytes of the bodies and the first and last sync time."""
-    frame = store.frame
+    frame = store.parsing()
     return frame.groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct("doc_id").alias("distinct_ids"),
@@ -31,7 +31,7 @@ def collection_sizes(store) -> DataFrame:
 
 
 def _top_level(store) -> DataFrame:
-    return store.frame.select(*KEYS, F.explode(D.top_level_kinds(F.col(store.body))).alias("f")).select(
+    return store.parsing().select(*KEYS, F.explode(D.top_level_kinds(F.col(store.body))).alias("f")).select(
         *KEYS, F.col("f.field").alias("field"), F.col("f.kind").alias("kind")
     )
 

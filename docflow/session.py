@@ -81,3 +81,23 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [str(s.getPath().getName()) for s in fs.listStatus(hpath) if s.isDirectory()]
+
+
+def spread_for_python(df):
+    """Spread rows over at least as many partitions as the cluster has cores
+    before per-row Python work.  A small table read as one or two splits
+    would otherwise keep all the parsing in one or two tasks; a large one
+    already has enough splits and is returned unchanged, with no shuffle."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def input_bytes(spark: SparkSession, df) -> int:
+    """Total size of the files a frame reads, from file-system metadata."""
+    total = 0
+    for f in df.inputFiles():
+        fs, hpath = _fs_path(spark, f)
+        total += int(fs.getFileStatus(hpath).getLen())
+    return total

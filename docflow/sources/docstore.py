@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docflow import session
 from docflow.functions import documents as D
 
 log = logging.getLogger(__name__)
@@ -44,25 +45,46 @@ class DocumentStore:
         versions and malformed bodies included."""
         return self.frame.where((F.col("database") == F.lit(database)) & (F.col("collection") == F.lit(collection)))
 
+    def parsing(self, frame: DataFrame | None = None) -> DataFrame:
+        """Rows ready for per-body Python work (see
+        :func:`docflow.session.spread_for_python`); filters stay below."""
+        return session.spread_for_python(self.frame if frame is None else frame)
+
     def with_status(self, frame: DataFrame | None = None) -> DataFrame:
         """Rows with ``body_status``: object, not_object or unparseable."""
-        frame = self.frame if frame is None else frame
-        return frame.withColumn("body_status", D.body_status(F.col(self.body)))
+        return self.parsing(frame).withColumn("body_status", D.body_status(F.col(self.body)))
 
     def documents(self, database: str | None = None, collection: str | None = None) -> DataFrame:
         """Rows whose body is a JSON object, of one collection or of all."""
         frame = self.frame if database is None else self.scan(database, collection)
-        return frame.where(D.is_document(F.col(self.body)))
+        return self.parsing(frame).where(D.is_document(F.col(self.body)))
 
     def quarantine(self) -> DataFrame:
         """Rows whose body is not a JSON object, with the reason:
         'unparseable' for text that is not JSON, 'not_object' for other JSON."""
         status = D.body_status(F.col(self.body))
-        return self.frame.withColumn("reason", status).where(F.col("reason") != "object")
-
-    def collection(self, database: str, name: str, options: dict | None = None, carry=()) -> "StoreCollection":
-        """One collection as a source for :func:`docflow.operators.extract.extract`."""
-        return StoreCollection(self, database, name, dict(options or {}), tuple(carry))
+        return self.parsing().withColumn("reason", status).where(F.col("reason") != "object")
+
+    def collection(
+        self, database: str, name: str, options: dict | None = None, carry=(), schema: T.StructType | None = None
+    ) -> "StoreCollection":
+        """One collection as a source for :func:`docflow.operators.extract.extract`;
+        ``schema`` skips inference when the inferred schema is already known."""
+        return StoreCollection(self, database, name, dict(options or {}), tuple(carry), schema)
+
+    def infer_all(self) -> dict:
+        """``{(database, collection): (documents, schema)}`` for every
+        collection of the dump, from a single pass over the bodies."""
+        rows = D.collection_schemas(self.parsing(), self.body).collect()
+        documents: dict = {}
+        fields: dict = {}
+        for r in rows:
+            key = (r["database"], r["collection"])
+            if r["field"] is None:
+                documents[key] = r["documents"]
+            else:
+                fields.setdefault(key, []).append(r)
+        return {key: (documents.get(key, 0), D.schema_from_paths(fields.get(key, []))) for key in documents}
 
     def split_by_collection(self, spark: SparkSession, path: str) -> "DocumentStore":
         """Write the dump once, partitioned by database and collection, and
@@ -90,6 +112,7 @@ class StoreCollection:
     name: str
     options: dict = field(default_factory=dict, repr=False)
     carry: tuple = ()
+    schema: T.StructType | None = None
 
     @property
     def label(self) -> str:
@@ -98,7 +121,7 @@ class StoreCollection:
     def rows(self) -> DataFrame:
         """The collection's rows as stored; bodies that are not JSON objects
         drop out of inference and parsing on their own."""
-        return self.store.scan(self.database, self.name)
+        return self.store.parsing(self.store.scan(self.database, self.name))
 
     def infer_schema(self, sampling_ratio: float | None = None, seed: int = 17) -> T.StructType:
         """The inferred schema; the distinct type paths it is built from are
@@ -114,7 +137,7 @@ class StoreCollection:
         """The collection as a frame: inferred columns, or the given schema
         when ``declared`` (values that don't fit become null)."""
         if schema is None:
-            schema = self.infer_schema()
+            schema = self.schema if self.schema is not None else self.infer_schema()
         _require_case_sensitivity(spark, schema)
         carried = [F.col(c).alias(f"_store_{c}") for c in self.carry]
         parsed = self.rows().select(*carried, D.typed_document(F.col(self.store.body), schema, declared).alias("_doc"))
