@@ -259,3 +259,28 @@ def infer_events_props_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 ORDERS_SCAN_SQL = "SELECT doc_id, body FROM doc_store WHERE database = 'shop' AND collection = 'orders'"
 CACHED_COUNT_SQL = "SELECT COUNT(*) AS records, TRUE AS cached FROM doc_store"
 MISSING_COLLECTION_SQL = "SELECT TRUE AS failed, FALSE AS view_published, 0::BIGINT AS records"
+
+
+def upsert_collection_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace-by-id loading of shop.orders in two deliveries.
+
+    The whole collection is extracted with its store sync time.  Documents
+    synced before the midpoint of the collection's sync range form the
+    first delivery, loaded into a new Parquet collection; the rest are then
+    upserted by ``_id``, so each id ends with its latest synced version.
+    Returns the collection read back.
+    """
+    from docflow.operators.upsert import upsert
+
+    source = store(spark, data_dir).collection(DATABASE, COLLECTION, carry=("synced_at",))
+    docs = source.read(spark).withColumnRenamed("_store_synced_at", "synced_at")
+    bounds = docs.agg(F.min("synced_at").alias("lo"), F.max("synced_at").alias("hi")).first()
+    if bounds["lo"] is None:
+        return docs
+    cutoff = bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2
+    first = docs.where(F.col("synced_at") < F.lit(cutoff))
+    second = docs.where(F.col("synced_at") >= F.lit(cutoff))
+    collection = Collection(session.scratch_dir(spark, "upsert"), DATABASE, COLLECTION, "parquet")
+    upsert(spark, first, collection, key="_id", order_by=["synced_at"])
+    upsert(spark, second, collection, key="_id", order_by=["synced_at"], schema=docs.schema)
+    return collection.load(spark, schema=docs.schema)

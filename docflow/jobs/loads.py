@@ -177,7 +177,7 @@ def key_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     collection = target(spark, "key_partitioned_write", "orders")
     load(spark, view, collection, partition_by=["o_orderstatus"])
     back = collection.load(spark, schema=orders.schema)
-    return back.where(F.col("o_orderstatus") == "F").select(*orders.columns)
+    return back.where(F.col("o_orderstatus") == "F").select(*[F.col(f"`{c}`") for c in orders.columns])
 
 
 def self_overwrite_guard(spark: SparkSession, data_dir: str) -> DataFrame:
