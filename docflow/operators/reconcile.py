@@ -11,15 +11,15 @@ The default diff lists expected rows whose fingerprint no actual row has
 (``unexpected``); repeats on one side are each listed.  The strict diff
 compares typed multisets: schemas must agree and every surplus copy counts.
 
-Both sides are collapsed to one row per distinct row (with its number of
-copies) before anything is shuffled, so a row repeated a billion times costs
-one row in the joins, and rows are expanded again afterwards in bounded
-chunks.
+Both sides are tagged, unioned and aggregated once, as Spark's ``exceptAll``
+does, so copies of a row are combined on each map task before the shuffle
+and a row repeated a billion times costs one row per task; listed rows are
+expanded again afterwards in bounded chunks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -124,17 +124,57 @@ def expand(df: DataFrame, count: str = "_copies", chunk: int = EXPAND_CHUNK) ->
     )
 
 
+def _same_columns(expected: DataFrame, actual: DataFrame) -> bool:
+    return [(f.name, f.dataType) for f in expected.schema.fields] == [(f.name, f.dataType) for f in actual.schema.fields]
+
+
+def _tag(df: DataFrame, columns, side: str) -> DataFrame:
+    return df.select(
+        *columns,
+        F.lit(1 if side == "e" else 0).cast("bigint").alias("_e"),
+        F.lit(1 if side == "a" else 0).cast("bigint").alias("_a"),
+    )
+
+
 def diff(expected: DataFrame, actual: DataFrame, strict: bool = False) -> DataFrame:
     """Rows found on one side only, with ``side`` 'missing' (expected only)
-    or 'unexpected' (actual only) and all columns unchanged."""
+    or 'unexpected' (actual only) and all columns unchanged.
+
+    Both sides are tagged and unioned, then collapsed to one row per
+    (fingerprint, distinct row) with its copies on each side, in a single
+    aggregation that combines copies map-side.  A window per fingerprint,
+    whose partitions hold only the few distinct rows sharing a fingerprint,
+    tells whether the other side has that fingerprint at all.
+    """
     if strict:
         return strict_diff(expected, actual)
+    if not _same_columns(expected, actual):
+        return _diff_by_anti_join(expected, actual)
+
+    def keyed(df):
+        return [_exact_key(df, False).alias("_key"), fingerprint_column(df).alias("_fp"),
+                F.struct(*[_ref(c) for c in df.columns]).alias("_row")]
+
+    tagged = _tag(expected, keyed(expected), "e").unionByName(_tag(actual, keyed(actual), "a"))
+    rows = tagged.groupBy("_fp", "_key").agg(
+        F.first("_row").alias("_row"), F.sum("_e").alias("_e"), F.sum("_a").alias("_a")
+    )
+    per_fp = Window.partitionBy("_fp")
+    rows = rows.withColumn("_fp_e", F.sum("_e").over(per_fp)).withColumn("_fp_a", F.sum("_a").over(per_fp))
+    missing = rows.where((F.col("_e") > 0) & (F.col("_fp_a") == 0)).withColumn("_copies", F.col("_e"))
+    unexpected = rows.where((F.col("_a") > 0) & (F.col("_fp_e") == 0)).withColumn("_copies", F.col("_a"))
+    return expand(missing).select(F.lit("missing").alias("side"), "_row.*").unionByName(
+        expand(unexpected).select(F.lit("unexpected").alias("side"), "_row.*")
+    )
+
+
+def _diff_by_anti_join(expected: DataFrame, actual: DataFrame) -> DataFrame:
+    """The diff for sides with different columns: each side collapsed, then
+    anti-joined with the other side's distinct fingerprints."""
     e = collapse(expected)
     a = collapse(actual)
-    a_fps = a.select("_fp").distinct()
-    e_fps = e.select("_fp").distinct()
-    missing = e.join(a_fps, "_fp", "left_anti")
-    unexpected = a.join(e_fps, "_fp", "left_anti")
+    missing = e.join(a.select("_fp").distinct(), "_fp", "left_anti")
+    unexpected = a.join(e.select("_fp").distinct(), "_fp", "left_anti")
     missing_rows = expand(missing).select(F.lit("missing").alias("side"), "_row.*")
     unexpected_rows = expand(unexpected).select(F.lit("unexpected").alias("side"), "_row.*")
     return missing_rows.unionByName(unexpected_rows, allowMissingColumns=True)
@@ -152,38 +192,60 @@ def check_same_schema(expected: DataFrame, actual: DataFrame) -> None:
         )
 
 
+def _surplus(joined: DataFrame):
+    missing = joined.where(F.col("_e") > F.col("_a")).withColumn("_copies", F.col("_e") - F.col("_a"))
+    unexpected = joined.where(F.col("_a") > F.col("_e")).withColumn("_copies", F.col("_a") - F.col("_e"))
+    return missing, unexpected
+
+
 def strict_diff(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """Typed multiset difference: every surplus copy of a row is listed.
     Null equals null, NaN equals NaN, -0.0 equals 0.0, instants compare to
-    the microsecond and strings exactly."""
+    the microsecond and strings exactly.  One aggregation over both tagged
+    sides counts each distinct row's copies per side, as ``exceptAll`` does,
+    keeping one original row for the output."""
     check_same_schema(expected, actual)
-    e = collapse(expected, strict=True, with_fingerprint=False).withColumnRenamed("_copies", "_e")
-    a = collapse(actual, strict=True, with_fingerprint=False).withColumnRenamed("_copies", "_a")
-    joined = e.join(a.withColumnRenamed("_row", "_row_a"), "_key", "full_outer")
-    joined = joined.select(
-        "_key",
-        F.coalesce("_row", "_row_a").alias("_row"),
-        F.coalesce("_e", F.lit(0)).alias("_e"),
-        F.coalesce("_a", F.lit(0)).alias("_a"),
-    )
-    missing = joined.where(F.col("_e") > F.col("_a")).withColumn("_copies", F.col("_e") - F.col("_a"))
-    unexpected = joined.where(F.col("_a") > F.col("_e")).withColumn("_copies", F.col("_a") - F.col("_e"))
+
+    def keyed(df):
+        return [_exact_key(df, True).alias("_key"), F.struct(*[_ref(c) for c in df.columns]).alias("_row")]
+
+    tagged = _tag(expected, keyed(expected), "e").unionByName(_tag(actual, keyed(actual), "a"))
+    joined = tagged.groupBy("_key").agg(F.first("_row").alias("_row"), F.sum("_e").alias("_e"), F.sum("_a").alias("_a"))
+    missing, unexpected = _surplus(joined)
     return expand(missing).select(F.lit("missing").alias("side"), "_row.*").unionByName(
         expand(unexpected).select(F.lit("unexpected").alias("side"), "_row.*")
     )
 
 
+def _groupable(data_type: T.DataType) -> bool:
+    if isinstance(data_type, T.MapType):
+        return False
+    if isinstance(data_type, T.ArrayType):
+        return _groupable(data_type.elementType)
+    if isinstance(data_type, T.StructType):
+        return all(_groupable(f.dataType) for f in data_type.fields)
+    return True
+
+
 def strict_summary(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """One row: expected_rows, actual_rows and the surplus copies on each
-    side under strict equality, computed in a single job; the two sides are
-    equal as typed multisets when both surpluses are zero."""
+    side (missing, unexpected) under strict equality, in a single job.
+
+    The tagged sides are grouped by the columns themselves (Spark's grouping
+    already treats NaN as equal to NaN and -0.0 as 0.0); only map columns,
+    which cannot be grouped, are compared through their JSON text.
+    """
     check_same_schema(expected, actual)
-    e = collapse(expected, strict=True, with_fingerprint=False).select("_key", F.col("_copies").alias("_e"))
-    a = collapse(actual, strict=True, with_fingerprint=False).select("_key", F.col("_copies").alias("_a"))
-    joined = e.join(a, "_key", "full_outer").select(
-        F.coalesce("_e", F.lit(0)).alias("_e"), F.coalesce("_a", F.lit(0)).alias("_a")
-    )
-    return joined.agg(
+
+    def columns(df):
+        return [
+            _ref(f.name) if _groupable(f.dataType) else F.to_json(_ref(f.name), EXACT_JSON_OPTIONS).alias(f.name)
+            for f in df.schema.fields
+        ]
+
+    tagged = _tag(expected, columns(expected), "e").unionByName(_tag(actual, columns(actual), "a"))
+    grouped = tagged.groupBy(*[_ref(c) for c in expected.columns]).agg(F.sum("_e").alias("_e"), F.sum("_a").alias("_a"))
+    return grouped.agg(
         F.coalesce(F.sum("_e"), F.lit(0)).cast("bigint").alias("expected_rows"),
         F.coalesce(F.sum("_a"), F.lit(0)).cast("bigint").alias("actual_rows"),
         F.coalesce(F.sum(F.greatest(F.col("_e") - F.col("_a"), F.lit(0))), F.lit(0)).cast("bigint").alias("missing"),
@@ -194,17 +256,18 @@ def strict_summary(expected: DataFrame, actual: DataFrame) -> DataFrame:
 def counts(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """One row: expected_rows, actual_rows, missing, unexpected, equal.
 
-    Each side is first reduced to (fingerprint, copies), so the join that
-    follows sees each fingerprint once per side whatever the skew.
+    Both sides' fingerprints are tagged, unioned and counted per fingerprint
+    in one aggregation (copies combine map-side, so a hot row costs one row
+    per task in the shuffle); a global sum follows.
     """
-    e = expected.select(fingerprint_column(expected).alias("_fp")).groupBy("_fp").agg(F.count(F.lit(1)).alias("_e"))
-    a = actual.select(fingerprint_column(actual).alias("_fp")).groupBy("_fp").agg(F.count(F.lit(1)).alias("_a"))
-    joined = e.join(a, "_fp", "full_outer")
-    result = joined.agg(
+    e = _tag(expected, [fingerprint_column(expected).alias("_fp")], "e")
+    a = _tag(actual, [fingerprint_column(actual).alias("_fp")], "a")
+    per_fp = e.unionByName(a).groupBy("_fp").agg(F.sum("_e").alias("_e"), F.sum("_a").alias("_a"))
+    result = per_fp.agg(
         F.coalesce(F.sum("_e"), F.lit(0)).cast("bigint").alias("expected_rows"),
         F.coalesce(F.sum("_a"), F.lit(0)).cast("bigint").alias("actual_rows"),
-        F.coalesce(F.sum(F.when(F.col("_a").isNull(), F.col("_e"))), F.lit(0)).cast("bigint").alias("missing"),
-        F.coalesce(F.sum(F.when(F.col("_e").isNull(), F.col("_a"))), F.lit(0)).cast("bigint").alias("unexpected"),
+        F.coalesce(F.sum(F.when(F.col("_a") == 0, F.col("_e"))), F.lit(0)).cast("bigint").alias("missing"),
+        F.coalesce(F.sum(F.when(F.col("_e") == 0, F.col("_a"))), F.lit(0)).cast("bigint").alias("unexpected"),
     )
     return result.withColumn("equal", (F.col("missing") == 0) & (F.col("unexpected") == 0))
 
