@@ -15,18 +15,16 @@ from dataclasses import dataclass, field
 
 FILE_FORMATS = {"json", "parquet", "orc", "csv", "text", "avro"}
 
-# JSON options used on both write and read so that a document round trip
-# keeps all-null fields and microseconds.
+# JSON write options so that a document round trip keeps all-null fields and
+# microseconds (the default writer cuts instants to milliseconds).  Reading
+# needs no pattern: Spark's default parser is lenient and keeps microseconds,
+# and it is faster than an explicit one.  Malformed documents fail the read.
 JSON_WRITE_OPTIONS = {
     "ignoreNullFields": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
-JSON_READ_OPTIONS = {
-    "mode": "FAILFAST",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
+JSON_READ_OPTIONS = {"mode": "FAILFAST"}
 
 
 @dataclass(frozen=True)
