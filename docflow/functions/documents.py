@@ -8,8 +8,6 @@ grouping, typed parsing with ``from_json``) is.
 
 from __future__ import annotations
 
-import json
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -258,11 +256,6 @@ def json_text(column: Column) -> Column:
     )
 
 
-def dumps(value) -> str:
-    """Compact JSON text (used for statistics and small reports)."""
-    return json.dumps(value, separators=(",", ":"), sort_keys=True)
-
-
 def spark_type(tree) -> T.DataType:
     """The Spark type of a type tree from :func:`jsondoc.type_tree`."""
     simple = {

@@ -35,6 +35,7 @@ from docflow import session
 from docflow.errors import ConfigError, StageError
 from docflow.operators import layout, views
 from docflow.sources.collection import Collection
+from docflow.streaming.guard import refuse_streaming
 
 SAVE_MODES = {"Append": "append", "ErrorIfExists": "errorifexists", "Ignore": "ignore", "Overwrite": "overwrite"}
 
@@ -97,8 +98,7 @@ def load(
             df = views.resolve(spark, source)
         else:
             df = source
-        if df.isStreaming:
-            raise StageError("load does not support streaming mode")
+        refuse_streaming(df, "load")
         out = layout.distribute(df, num_partitions, partition_by)
         exists = target.is_files and session.path_exists(spark, target.path)
         if exists and spark_mode == "ignore":

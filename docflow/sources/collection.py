@@ -76,9 +76,3 @@ class Collection:
         r = self.reader(spark, schema)
         return r.load(self.path) if self.is_files else r.load()
 
-
-def folder(path: str, format: str = "parquet", options: dict | None = None) -> Collection:
-    """A file collection at an exact folder path."""
-    head, _, name = path.rstrip("/").rpartition("/")
-    base, _, database = head.rpartition("/")
-    return Collection(base, database, name, format, dict(options or {}))
