@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -95,9 +96,22 @@ def spread_for_python(df):
 
 
 def input_bytes(spark: SparkSession, df) -> int:
-    """Total size of the files a frame reads, from file-system metadata."""
-    total = 0
+    """Total size of the files a frame reads, from file-system metadata.
+
+    Sizes come from one listing per folder rather than one status call per
+    file, so a dump of many thousands of files costs a few list requests."""
+    # inputFiles() gives URIs, so folders are parsed as URIs and names are
+    # compared decoded (partition folders may hold escaped characters).
+    wanted: dict[str, set] = {}
     for f in df.inputFiles():
-        fs, hpath = _fs_path(spark, f)
-        total += int(fs.getFileStatus(hpath).getLen())
+        folder, _, name = f.rpartition("/")
+        wanted.setdefault(folder, set()).add(unquote(name))
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for folder, names in wanted.items():
+        hpath = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(folder))
+        for status in hpath.getFileSystem(conf).listStatus(hpath):
+            if str(status.getPath().getName()) in names:
+                total += int(status.getLen())
     return total
