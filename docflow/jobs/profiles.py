@@ -70,3 +70,25 @@ FROM (
   FROM doc_store)
 WHERE rn = 1
 """
+
+# A body is a document when it is valid JSON whose first non-blank character
+# opens an object.
+JSON_OBJECT_BODY = "json_valid(body) AND regexp_matches(body, '^[ \\t\\n\\r]*[{]')"
+COLLECTION_SIZES_SQL = f"""
+SELECT database, collection, COUNT(*) AS rows, COUNT(DISTINCT doc_id) AS distinct_ids,
+       COUNT(*) FILTER (WHERE {JSON_OBJECT_BODY}) AS documents,
+       SUM(octet_length(encode(body)))::BIGINT AS body_bytes,
+       MIN(synced_at) AS first_synced, MAX(synced_at) AS last_synced
+FROM doc_store GROUP BY database, collection
+"""
+# Keys are looked up by JSON pointer (with '~' and '/' escaped), so dots and
+# other characters stay part of the name; a repeated key counts once.
+FIELD_PRESENCE_SQL = f"""
+WITH docs AS (
+  SELECT database, collection, body, unnest(list_distinct(json_keys(body))) AS field
+  FROM doc_store WHERE {JSON_OBJECT_BODY}
+)
+SELECT database, collection, field, COUNT(*) AS documents,
+       COUNT(*) FILTER (WHERE json_type(body, '/' || replace(replace(field, '~', '~0'), '/', '~1')) = 'NULL') AS nulls
+FROM docs GROUP BY database, collection, field
+"""

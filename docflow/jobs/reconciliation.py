@@ -60,3 +60,32 @@ SELECT 'missing' AS side, * FROM (SELECT * FROM typed_rows EXCEPT ALL SELECT * F
 UNION ALL
 SELECT 'unexpected' AS side, * FROM (SELECT * FROM replica_rows EXCEPT ALL SELECT * FROM typed_rows)
 """
+
+# Reference SQL (DuckDB) for matching by fingerprint: a row's fingerprint is
+# its JSON text, which shows instants to the millisecond, so rows are compared
+# with the moment cut to the millisecond and nulls equal.
+FINGERPRINTED_ROW = (
+    "row_id, flag, day, amount, ratio, small_int, big_long, label, clock, "
+    "date_trunc('millisecond', moment) AS moment, nothing"
+)
+RECONCILE_COUNTS_SQL = f"""
+WITH e AS (SELECT {FINGERPRINTED_ROW} FROM typed_rows),
+     a AS (SELECT {FINGERPRINTED_ROW} FROM replica_rows),
+     missing AS (SELECT * FROM e WHERE NOT EXISTS (SELECT 1 FROM a WHERE a IS NOT DISTINCT FROM e)),
+     unexpected AS (SELECT * FROM a WHERE NOT EXISTS (SELECT 1 FROM e WHERE e IS NOT DISTINCT FROM a))
+SELECT (SELECT COUNT(*) FROM typed_rows) AS expected_rows,
+       (SELECT COUNT(*) FROM replica_rows) AS actual_rows,
+       (SELECT COUNT(*) FROM missing) AS missing,
+       (SELECT COUNT(*) FROM unexpected) AS unexpected,
+       (SELECT COUNT(*) FROM missing) + (SELECT COUNT(*) FROM unexpected) = 0 AS equal
+"""
+PAIR_EQUALITY_SQL = f"""
+WITH e AS (SELECT {FINGERPRINTED_ROW} FROM typed_rows),
+     a AS (SELECT {FINGERPRINTED_ROW} FROM replica_rows)
+SELECT 'typed_vs_replica' AS pair,
+       NOT EXISTS (SELECT 1 FROM e WHERE NOT EXISTS (SELECT 1 FROM a WHERE a IS NOT DISTINCT FROM e))
+       AND NOT EXISTS (SELECT 1 FROM a WHERE NOT EXISTS (SELECT 1 FROM e WHERE e IS NOT DISTINCT FROM a)) AS equal
+UNION ALL
+SELECT 'typed_vs_typed' AS pair,
+       NOT EXISTS (SELECT 1 FROM e WHERE NOT EXISTS (SELECT 1 FROM e AS f WHERE f IS NOT DISTINCT FROM e)) AS equal
+"""
