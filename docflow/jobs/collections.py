@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from docflow import session
 from docflow.errors import StageError
 from docflow.functions import documents as D
-from docflow.jobs.common import store, table, view_name
+from docflow.jobs.common import JSON_OBJECT_BODY_SQL, store, table, view_name
 from docflow.operators import views
 from docflow.operators.extract import extract
 from docflow.operators.load import load
@@ -284,3 +284,44 @@ def upsert_collection_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     upsert(spark, first, collection, key="_id", order_by=["synced_at"])
     upsert(spark, second, collection, key="_id", order_by=["synced_at"], schema=docs.schema)
     return collection.load(spark, schema=docs.schema)
+
+# Reference SQL (DuckDB) for the order jobs, reading values by JSON path.
+ORDER_ITEMS_SQL = f"""
+WITH d AS (
+  SELECT doc_id, json_extract(body, '$.items') AS items
+  FROM doc_store
+  WHERE database = 'shop' AND collection = 'orders' AND {JSON_OBJECT_BODY_SQL}
+    AND json_type(body, '$.items') = 'ARRAY'
+), e AS (
+  SELECT doc_id, i AS item_index, json_extract(items, '$[' || i || ']') AS el
+  FROM d, range(json_array_length(items)::BIGINT) AS t(i)
+)
+SELECT doc_id, item_index::INT AS item_index,
+       CASE WHEN json_type(el, '$.sku') = 'VARCHAR' THEN json_extract_string(el, '$.sku') END AS sku,
+       CASE WHEN json_type(el, '$.qty') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract_string(el, '$.qty') AS BIGINT)
+            WHEN json_type(el, '$.qty') = 'VARCHAR' AND regexp_matches(json_extract_string(el, '$.qty'), '^[0-9]+$')
+              THEN TRY_CAST(json_extract_string(el, '$.qty') AS BIGINT) END AS qty,
+       CASE WHEN json_type(el, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN json_extract(el, '$.price')::DOUBLE END AS price
+FROM e
+"""
+PAID_ORDERS_SQL = f"""
+WITH d AS (
+  SELECT doc_id, body FROM doc_store
+  WHERE database = 'shop' AND collection = 'orders' AND {JSON_OBJECT_BODY_SQL}
+    AND json_type(body, '$.status') = 'VARCHAR'
+    AND lower(regexp_replace(json_extract_string(body, '$.status'), '^\\s+|\\s+$', '', 'g')) = 'paid'
+)
+SELECT doc_id,
+       CASE WHEN json_type(body, '$.orderNo') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract_string(body, '$.orderNo') AS BIGINT) END AS order_no,
+       CASE json_type(body, '$.customerId')
+         WHEN 'NULL' THEN NULL
+         WHEN 'VARCHAR' THEN json_extract_string(body, '$.customerId')
+         WHEN 'OBJECT' THEN CASE WHEN json_keys(json_extract(body, '$.customerId')) = ['$oid']
+                                 THEN json_extract_string(body, '$.customerId."$oid"')
+                                 ELSE json_extract(body, '$.customerId')::VARCHAR END
+         ELSE json_extract(body, '$.customerId')::VARCHAR END AS customer_id
+FROM d
+"""

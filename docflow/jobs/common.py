@@ -30,3 +30,8 @@ def view_name(label: str) -> str:
     import uuid
 
     return f"{label}_{uuid.uuid4().hex[:8]}"
+
+
+# Reference SQL (DuckDB): a body is a document when it is valid JSON whose
+# first non-blank character opens an object.
+JSON_OBJECT_BODY_SQL = "json_valid(body) AND regexp_matches(body, '^[ \\t\\n\\r]*[{]')"

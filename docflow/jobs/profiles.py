@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docflow.jobs.common import store, table
+from docflow.jobs.common import JSON_OBJECT_BODY_SQL, store, table
 from docflow.plans import profiling
 
 
@@ -71,24 +71,54 @@ FROM (
 WHERE rn = 1
 """
 
-# A body is a document when it is valid JSON whose first non-blank character
-# opens an object.
-JSON_OBJECT_BODY = "json_valid(body) AND regexp_matches(body, '^[ \\t\\n\\r]*[{]')"
 COLLECTION_SIZES_SQL = f"""
 SELECT database, collection, COUNT(*) AS rows, COUNT(DISTINCT doc_id) AS distinct_ids,
-       COUNT(*) FILTER (WHERE {JSON_OBJECT_BODY}) AS documents,
+       COUNT(*) FILTER (WHERE {JSON_OBJECT_BODY_SQL}) AS documents,
        SUM(octet_length(encode(body)))::BIGINT AS body_bytes,
        MIN(synced_at) AS first_synced, MAX(synced_at) AS last_synced
 FROM doc_store GROUP BY database, collection
 """
+
 # Keys are looked up by JSON pointer (with '~' and '/' escaped), so dots and
 # other characters stay part of the name; a repeated key counts once.
 FIELD_PRESENCE_SQL = f"""
 WITH docs AS (
   SELECT database, collection, body, unnest(list_distinct(json_keys(body))) AS field
-  FROM doc_store WHERE {JSON_OBJECT_BODY}
+  FROM doc_store WHERE {JSON_OBJECT_BODY_SQL}
 )
 SELECT database, collection, field, COUNT(*) AS documents,
        COUNT(*) FILTER (WHERE json_type(body, '/' || replace(replace(field, '~', '~0'), '/', '~1')) = 'NULL') AS nulls
 FROM docs GROUP BY database, collection, field
 """
+
+# The kind of each non-null top-level value.  DuckDB reads integers beyond
+# 64 bits as doubles, which would count them as numbers; the tables hold none.
+FIELD_TYPE_CONFLICTS_SQL = f"""
+WITH docs AS (
+  SELECT database, collection, body, unnest(list_distinct(json_keys(body))) AS field
+  FROM doc_store WHERE {JSON_OBJECT_BODY_SQL}
+), vals AS (
+  SELECT database, collection, field,
+         json_extract(body, '/' || replace(replace(field, '~', '~0'), '/', '~1')) AS v
+  FROM docs
+), kinds AS (
+  SELECT database, collection, field,
+         CASE json_type(v)
+           WHEN 'BOOLEAN' THEN 'boolean'
+           WHEN 'VARCHAR' THEN 'string'
+           WHEN 'ARRAY' THEN 'array'
+           WHEN 'OBJECT' THEN CASE
+               WHEN json_keys(v) = ['$oid'] THEN 'oid'
+               WHEN json_keys(v) = ['$date'] THEN 'date'
+               WHEN json_keys(v) = ['$numberDecimal'] THEN 'decimal'
+               WHEN json_keys(v) = ['$numberLong'] THEN 'long'
+               ELSE 'object' END
+           WHEN 'BIGINT' THEN 'integer'
+           WHEN 'UBIGINT' THEN 'integer'
+           ELSE 'number' END AS kind
+  FROM vals WHERE json_type(v) <> 'NULL'
+)
+SELECT database, collection, field, list_sort(list_distinct(list(kind))) AS kinds, COUNT(*) AS documents
+FROM kinds GROUP BY database, collection, field
+HAVING COUNT(DISTINCT kind) >= 2
+"""
