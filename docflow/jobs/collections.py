@@ -325,3 +325,19 @@ SELECT doc_id,
          ELSE json_extract(body, '$.customerId')::VARCHAR END AS customer_id
 FROM d
 """
+
+QUARANTINE_SQL = f"""
+SELECT doc_id, database, collection, synced_at, body,
+       CASE WHEN json_valid(body) THEN 'not_object' ELSE 'unparseable' END AS reason
+FROM doc_store WHERE NOT ({JSON_OBJECT_BODY_SQL})
+"""
+
+EMPTY_OUTCOMES_SQL = f"""
+SELECT r.database, r.collection, r.schema_name,
+       CASE WHEN r.schema_name IS NOT NULL
+                 AND EXISTS (SELECT 1 FROM schema_columns s WHERE s.schema_name = r.schema_name)
+            THEN 'empty_typed' ELSE 'error' END AS outcome
+FROM coll_registry r
+WHERE NOT EXISTS (SELECT 1 FROM (SELECT * FROM doc_store WHERE {JSON_OBJECT_BODY_SQL}) d
+                  WHERE d.database = r.database AND d.collection = r.collection)
+"""
