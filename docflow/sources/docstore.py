@@ -86,6 +86,16 @@ class DocumentStore:
                 fields.setdefault(key, []).append(r)
         return {key: (documents.get(key, 0), D.schema_from_paths(fields.get(key, []))) for key in documents}
 
+    def is_split_by_collection(self) -> bool:
+        """True when every file of the dump already sits under
+        ``database=.../collection=...`` folders, so that filters on the two
+        keys prune folders and a split copy would gain nothing."""
+        files = self.frame.inputFiles()
+        return bool(files) and all(
+            any(p.startswith("database=") for p in f.split("/")) and any(p.startswith("collection=") for p in f.split("/"))
+            for f in files
+        )
+
     def split_by_collection(self, spark: SparkSession, path: str) -> "DocumentStore":
         """Write the dump once, partitioned by database and collection, and
         return a store over that copy, so that reading one collection reads
