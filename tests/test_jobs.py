@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from docflow.jobs import collections, layouts, reconciliation
+from docflow.jobs import collections, layouts, loads, reconciliation
 from docflow.jobs.common import JSON_OBJECT_BODY_SQL
 from tests.oracle import duckdb_rows, multiset, normal
 
@@ -81,3 +81,33 @@ def test_extract_statistics_count_the_orders_documents(spark, data_dir):
     assert (row["output_view"], row["persist"], row["num_partitions"]) == ("orders_view", True, 8)
     assert (row["records"], row["output_columns"]) == (documents, fields)
     assert row["input_files"] >= 1
+
+
+def _instant(text):
+    value = dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+    return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
+
+
+def test_json_round_trip_of_typed_rows_keeps_every_value(spark, data_dir):
+    names, rows = duckdb_rows(data_dir, "SELECT * FROM typed_rows")
+    source = {r[names.index("row_id")]: dict(zip(names, r)) for r in rows}
+    back = loads.round_trip_collection(spark, data_dir)
+    assert back.columns == sorted(names)
+    got = back.collect()
+    assert len(got) == len(rows)
+    for r in got:
+        want = source[r["row_id"]]
+        for name in ("big_long", "small_int", "flag", "label", "clock", "nothing"):
+            assert r[name] == want[name], (r["row_id"], name)
+        assert r["amount"] == (None if want["amount"] is None else float(want["amount"]))
+        assert r["day"] == (None if want["day"] is None else want["day"].isoformat())
+        assert (r["moment"] is None) == (want["moment"] is None)
+        if want["moment"] is not None:
+            assert _instant(r["moment"]) == want["moment"].astimezone(dt.timezone.utc)
+        ratio = want["ratio"]
+        if ratio is None:
+            assert r["ratio"] is None
+        elif ratio != ratio:
+            assert r["ratio"] == "NaN"
+        else:
+            assert float(r["ratio"]) == ratio
