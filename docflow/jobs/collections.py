@@ -341,3 +341,56 @@ FROM coll_registry r
 WHERE NOT EXISTS (SELECT 1 FROM (SELECT * FROM doc_store WHERE {JSON_OBJECT_BODY_SQL}) d
                   WHERE d.database = r.database AND d.collection = r.collection)
 """
+
+
+# Reference SQL (DuckDB) for shop.orders typed by orders_v3: one expression per
+# declared column, reading the value by JSON path.
+def _as_text_sql(k: str) -> str:
+    v = f"json_extract(body, '$.{k}')"
+    return f"""CASE json_type(body, '$.{k}')
+         WHEN 'NULL' THEN NULL
+         WHEN 'VARCHAR' THEN json_extract_string(body, '$.{k}')
+         WHEN 'OBJECT' THEN CASE WHEN json_keys({v}) = ['$oid'] AND json_type({v}, '$."$oid"') = 'VARCHAR'
+                                 THEN json_extract_string({v}, '$."$oid"') ELSE {v}::VARCHAR END
+         ELSE {v}::VARCHAR END AS {k}"""
+
+
+def _wrapper_sql(k: str, key: str):
+    """(is a one-key wrapper, JSON type of its content, its content as text)."""
+    v = f"json_extract(body, '$.{k}')"
+    return (
+        f"json_type(body, '$.{k}') = 'OBJECT' AND json_keys({v}) = ['{key}']",
+        f"json_type({v}, '$.\"{key}\"')",
+        f"json_extract_string({v}, '$.\"{key}\"')",
+    )
+
+
+_LONG = _wrapper_sql("orderNo", "$numberLong")
+_DECIMAL = _wrapper_sql("total", "$numberDecimal")
+_DATE = _wrapper_sql("placedAt", "$date")
+
+DECLARED_ORDERS_SQL = f"""
+SELECT {_as_text_sql('_id')},
+       CASE WHEN json_type(body, '$.orderNo') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract_string(body, '$.orderNo') AS BIGINT)
+            WHEN {_LONG[0]} AND {_LONG[1]} = 'VARCHAR' THEN TRY_CAST({_LONG[2]} AS BIGINT) END AS orderNo,
+       {_as_text_sql('customerId')},
+       {_as_text_sql('status')},
+       CASE WHEN json_type(body, '$.total') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR')
+              THEN TRY_CAST(json_extract_string(body, '$.total') AS DECIMAL(18,2))
+            WHEN {_DECIMAL[0]} AND {_DECIMAL[1]} = 'VARCHAR' THEN TRY_CAST({_DECIMAL[2]} AS DECIMAL(18,2)) END AS total,
+       {_as_text_sql('currency')},
+       CASE WHEN {_DATE[0]} THEN CASE {_DATE[1]}
+                 WHEN 'VARCHAR' THEN TRY_CAST({_DATE[2]} AS TIMESTAMPTZ)
+                 WHEN 'BIGINT' THEN make_timestamptz(TRY_CAST({_DATE[2]} AS BIGINT) * 1000)
+                 WHEN 'UBIGINT' THEN make_timestamptz(TRY_CAST({_DATE[2]} AS BIGINT) * 1000)
+                 WHEN 'OBJECT' THEN CASE
+                   WHEN json_keys(json_extract(body, '$.placedAt."$date"')) = ['$numberLong']
+                   THEN make_timestamptz(
+                     TRY_CAST(json_extract_string(body, '$.placedAt."$date"."$numberLong"') AS BIGINT) * 1000) END
+                 END END AS placedAt,
+       CASE WHEN json_type(body, '$.gift') = 'BOOLEAN' THEN json_extract(body, '$.gift')::BOOLEAN END AS gift,
+       {_as_text_sql('notes')},
+       {_as_text_sql('legacyRef')}
+FROM doc_store WHERE database = 'shop' AND collection = 'orders' AND {JSON_OBJECT_BODY_SQL}
+"""
