@@ -340,3 +340,23 @@ ROUND_TRIP_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, COUNT(*) AS rows_written, COUNT(*) AS rows_read, TRUE AS lossless FROM {name}"
     for name in ROUND_TRIP_TABLES
 )
+
+# How a JSON round trip with inference retypes each typed_rows column: JSON
+# has no date, decimal, timestamp or 32-bit integer, and carries NaN only as
+# text, which turns ratio into a string column.  NaN is counted with an
+# aggregate filter: a WHERE on isnan is pruned by Parquet statistics, which
+# leave NaN out.
+TYPE_DRIFT_SQL = """
+WITH read AS (
+  SELECT * FROM (VALUES
+    ('row_id', 'bigint', 'bigint'), ('flag', 'boolean', 'boolean'), ('day', 'date', 'string'),
+    ('amount', 'decimal(38,18)', 'double'), ('small_int', 'int', 'bigint'), ('big_long', 'bigint', 'bigint'),
+    ('label', 'string', 'string'), ('clock', 'string', 'string'), ('moment', 'timestamp', 'string'),
+    ('nothing', 'string', 'string')) AS t("column", written_type, read_type)
+  UNION ALL
+  SELECT 'ratio', 'double',
+         CASE WHEN COUNT(*) FILTER (WHERE isnan(ratio)) > 0 THEN 'string' ELSE 'double' END
+  FROM typed_rows
+)
+SELECT "column", written_type, read_type, written_type <> read_type AS changed FROM read
+"""
