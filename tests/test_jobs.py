@@ -4,6 +4,9 @@ versions computed outside Spark (Python over rows read with DuckDB)."""
 from __future__ import annotations
 
 import datetime as dt
+import decimal
+import hashlib
+import math
 import os
 
 import pytest
@@ -111,3 +114,72 @@ def test_json_round_trip_of_typed_rows_keeps_every_value(spark, data_dir):
             assert r["ratio"] == "NaN"
         else:
             assert float(r["ratio"]) == ratio
+
+
+def _java_double(value: float) -> str:
+    # The JVM's text form of a double: the shortest digits that read back,
+    # plain between 10^-3 and 10^7, else d.dddE<n>, always a fractional digit.
+    if value == 0:
+        return "-0.0" if math.copysign(1.0, value) < 0 else "0.0"
+    sign, digits, exponent = decimal.Decimal(repr(value)).as_tuple()
+    digits = "".join(map(str, digits)).rstrip("0") or "0"
+    point = len(digits) + exponent  # position of the decimal point
+    prefix = "-" if sign else ""
+    if 1e-3 <= abs(value) < 1e7:
+        if point <= 0:
+            return f"{prefix}0.{'0' * -point}{digits}"
+        whole, fraction = digits[:point].ljust(point, "0"), digits[point:]
+        return f"{prefix}{whole}.{fraction or '0'}"
+    return f"{prefix}{digits[0]}.{digits[1:] or '0'}E{point - 1}"
+
+
+def _json_string(text: str) -> str:
+    short = {'"': '\\"', "\\": "\\\\", "\b": "\\b", "\f": "\\f", "\n": "\\n", "\r": "\\r", "\t": "\\t"}
+    out = []
+    for ch in text:
+        if ch in short:
+            out.append(short[ch])
+        elif ord(ch) < 0x20:
+            out.append(f"\\u{ord(ch):04X}")
+        else:
+            out.append(ch)
+    return '"' + "".join(out) + '"'
+
+
+def _json_value(value) -> str:
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, int):
+        return str(value)
+    if isinstance(value, float):
+        return '"NaN"' if value != value else _java_double(value)
+    if isinstance(value, decimal.Decimal):
+        return format(value.quantize(decimal.Decimal(1).scaleb(-18)), "f")
+    if isinstance(value, dt.datetime):
+        utc = value.astimezone(dt.timezone.utc)
+        return '"' + utc.strftime("%Y-%m-%dT%H:%M:%S.") + f"{utc.microsecond // 1000:03d}Z" + '"'
+    if isinstance(value, dt.date):
+        return '"' + value.isoformat() + '"'
+    return _json_string(value)
+
+
+def test_row_fingerprints_match_an_independent_json_writer(spark, data_dir):
+    names, rows = duckdb_rows(data_dir, "SELECT * FROM typed_rows")
+    want = []
+    for r in rows:
+        row = dict(zip(names, r))
+        text = _document(sorted(names), row)
+        want.append((row["row_id"], hashlib.sha512(text.encode("utf-8")).hexdigest()))
+    got = reconciliation.row_fingerprint(spark, data_dir).collect()
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
+def _document(names, row) -> str:
+    return "{" + ",".join(f"{_json_string(k)}:{_json_value(row[k])}" for k in names if row[k] is not None) + "}"
+
+
+def test_json_documents_match_an_independent_json_writer(spark, data_dir):
+    names, rows = duckdb_rows(data_dir, "SELECT * FROM typed_rows")
+    want = sorted((r[names.index("row_id")], _document(names, dict(zip(names, r)))) for r in rows)
+    got = sorted(map(tuple, reconciliation.rows_to_json_documents(spark, data_dir).collect()))
+    assert got == want
