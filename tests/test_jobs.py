@@ -183,3 +183,59 @@ def test_json_documents_match_an_independent_json_writer(spark, data_dir):
     want = sorted((r[names.index("row_id")], _document(names, dict(zip(names, r)))) for r in rows)
     got = sorted(map(tuple, reconciliation.rows_to_json_documents(spark, data_dir).collect()))
     assert got == want
+
+
+def _cast_text(value):
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, decimal.Decimal):
+        return _json_value(value)
+    if isinstance(value, dt.datetime):
+        utc = value.astimezone(dt.timezone.utc)
+        text = utc.strftime("%Y-%m-%d %H:%M:%S")
+        return text + (f".{utc.microsecond:06d}".rstrip("0") if utc.microsecond else "")
+    if isinstance(value, dt.date):
+        return value.isoformat()
+    return str(value)
+
+
+def test_stringified_columns_take_the_stated_text_forms(spark, data_dir):
+    names, rows = duckdb_rows(data_dir, "SELECT * FROM typed_rows")
+    by_id = {r[names.index("row_id")]: dict(zip(names, r)) for r in rows}
+    got = reconciliation.stringify_columns(spark, data_dir)
+    assert got.columns == names and all(t == "string" for _, t in got.dtypes)
+    result = got.collect()
+    assert len(result) == len(rows)
+    for r in result:
+        want = by_id[int(r["row_id"])]
+        for name in names:
+            value = want[name]
+            if value is None:
+                assert r[name] is None, (name, r["row_id"])
+            elif name == "ratio":
+                assert r[name] == "NaN" if value != value else float(r[name]) == value
+            else:
+                assert r[name] == _cast_text(value), (name, r["row_id"], r[name])
+
+
+def test_empty_collection_gives_the_declared_columns_and_no_rows(spark, data_dir):
+    _, declared_rows = duckdb_rows(
+        data_dir,
+        "SELECT DISTINCT ON (position) position, name, type, precision, scale FROM schema_columns "
+        "WHERE schema_name = 'orders_v3' ORDER BY position",
+    )
+    spark_types = {"boolean": "boolean", "date": "date", "double": "double", "integer": "int", "long": "bigint",
+                   "string": "string", "time": "string", "timestamp": "timestamp"}
+    want = [
+        (name, f"decimal({p},{s})" if kind == "decimal" else spark_types[kind])
+        for _, name, kind, p, s in declared_rows
+    ]
+    got = collections.empty_collection_fallback(spark, data_dir)
+    assert [(f.name, f.dataType.simpleString()) for f in got.schema.fields] == want
+    assert got.count() == 0
+
+
+def test_partition_count_shapes_only_the_files(spark, data_dir):
+    rows = _scalar(data_dir, "SELECT COUNT(*) FROM typed_rows")
+    (r,) = loads.load_with_partition_count(spark, data_dir).collect()
+    assert r["rows_read"] == rows and 1 <= r["data_files"] <= 4 and r["lossless"] is True
