@@ -284,13 +284,16 @@ def _round_trip_one(spark: SparkSession, data_dir: str, name: str):
     return (name, int(written), int(rows_read), bool(lossless))
 
 
-def typed_round_trip_all_tables(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
+def typed_round_trip_all_tables(spark: SparkSession, data_dir: str, parallelism: int | None = None) -> DataFrame:
     """Load every shared table and typed_rows into a Parquet collection
     (Overwrite), extract each back and check with the strict comparison that
     names, types and rows are unchanged.  The tables are independent, so up
-    to ``parallelism`` of them are moved at once."""
+    to ``parallelism`` of them (by default as many as the cluster has cores,
+    at most all of them) are moved at once."""
     from concurrent.futures import ThreadPoolExecutor
 
+    if parallelism is None:
+        parallelism = max(1, min(len(ROUND_TRIP_TABLES), spark.sparkContext.defaultParallelism))
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         rows = list(pool.map(lambda n: _round_trip_one(spark, data_dir, n), ROUND_TRIP_TABLES))
     return spark.createDataFrame(rows, "table_name string, rows_written bigint, rows_read bigint, lossless boolean")
