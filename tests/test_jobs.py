@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import hashlib
+import json
 import math
 import os
 
@@ -239,3 +240,87 @@ def test_partition_count_shapes_only_the_files(spark, data_dir):
     rows = _scalar(data_dir, "SELECT COUNT(*) FROM typed_rows")
     (r,) = loads.load_with_partition_count(spark, data_dir).collect()
     assert r["rows_read"] == rows and 1 <= r["data_files"] <= 4 and r["lossless"] is True
+
+
+# An independent statement of the inference rules, one document at a time.
+_WRAPPED = {"$oid": "string", "$date": "timestamp", "$numberDecimal": "decimal(38,18)", "$numberLong": "bigint"}
+
+
+def _not_json(name):
+    raise ValueError(f"not JSON: {name}")
+
+
+def _loads(text):
+    # Numbers keep their text, tagged integer or not; NaN and Infinity are not JSON.
+    try:
+        return json.loads(text, parse_int=lambda t: ("int", t), parse_float=lambda t: ("num", t),
+                          parse_constant=_not_json)
+    except (ValueError, RecursionError):
+        return None
+
+
+def _value_type(v):
+    if v is None:
+        return None
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, tuple):
+        kind, text = v
+        return "bigint" if kind == "int" and -(2**63) <= int(text) < 2**63 else "double"
+    if isinstance(v, str):
+        return "string"
+    if isinstance(v, list):
+        element = None
+        for item in v:
+            element = _merge(element, _value_type(item))
+        return ("array", element)
+    if len(v) == 1 and next(iter(v)) in _WRAPPED:
+        return _WRAPPED[next(iter(v))]
+    return ("struct", {k: _value_type(x) for k, x in v.items()})
+
+
+def _merge(a, b):
+    if a is None:
+        return b
+    if b is None or a == b:
+        return a
+    if isinstance(a, str) and isinstance(b, str):
+        pair = {a, b}
+        if pair == {"bigint", "double"}:
+            return "double"
+        if pair == {"bigint", "decimal(38,18)"}:
+            return "decimal(38,18)"
+        if pair == {"decimal(38,18)", "double"}:
+            return "double"
+        return "string"
+    if isinstance(a, tuple) and isinstance(b, tuple) and a[0] == b[0] == "array":
+        return ("array", _merge(a[1], b[1]))
+    if isinstance(a, tuple) and isinstance(b, tuple) and a[0] == b[0] == "struct":
+        keys = set(a[1]) | set(b[1])
+        return ("struct", {k: _merge(a[1].get(k), b[1].get(k)) for k in keys})
+    return "string"
+
+
+def _type_text(t):
+    if t is None:
+        return "string"
+    if isinstance(t, str):
+        return t
+    if t[0] == "array":
+        return f"array<{_type_text(t[1])}>"
+    return "struct<" + ",".join(f"{k}:{_type_text(t[1][k])}" for k in sorted(t[1])) + ">"
+
+
+def test_inferred_schema_matches_an_independent_inference(spark, data_dir):
+    _, rows = duckdb_rows(data_dir, "SELECT body FROM doc_store WHERE database = 'shop' AND collection = 'orders'")
+    types, documents = {}, {}
+    for (body,) in rows:
+        doc = _loads(body)
+        if not isinstance(doc, dict):
+            continue
+        for key, value in doc.items():
+            types[key] = _merge(types.get(key), _value_type(value))
+            documents[key] = documents.get(key, 0) + 1
+    want = sorted(("shop", "orders", k, _type_text(types[k]), documents[k]) for k in types)
+    got = sorted(map(tuple, collections.infer_collection_schema(spark, data_dir).collect()))
+    assert got == want
