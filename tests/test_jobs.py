@@ -324,3 +324,67 @@ def test_inferred_schema_matches_an_independent_inference(spark, data_dir):
     want = sorted(("shop", "orders", k, _type_text(types[k]), documents[k]) for k in types)
     got = sorted(map(tuple, collections.infer_collection_schema(spark, data_dir).collect()))
     assert got == want
+
+
+def _compact(v) -> str:
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, tuple):
+        return v[1]
+    if isinstance(v, str):
+        return json.dumps(v, ensure_ascii=False)
+    if isinstance(v, list):
+        return "[" + ",".join(_compact(x) for x in v) + "]"
+    return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _compact(x) for k, x in v.items()) + "}"
+
+
+def _date_text(inner):
+    if isinstance(inner, dict) and list(inner) == ["$numberLong"]:
+        inner = ("int", str(inner["$numberLong"]))
+    if isinstance(inner, tuple):
+        moment = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(milliseconds=int(decimal.Decimal(inner[1])))
+    else:
+        moment = dt.datetime.fromisoformat(inner)
+        moment = moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc)
+    utc = moment.astimezone(dt.timezone.utc)
+    return utc.strftime("%Y-%m-%dT%H:%M:%S.") + f"{utc.microsecond // 1000:03d}Z"
+
+
+def _leaves(value, path):
+    if isinstance(value, dict) and value and not (len(value) == 1 and next(iter(value)) in _WRAPPED):
+        for key, inner in value.items():
+            step = f"`{key}`" if "." in key else key
+            yield from _leaves(inner, f"{path}.{step}" if path else step)
+        return
+    if value is None:
+        yield path, "null", None
+    elif isinstance(value, bool):
+        yield path, "boolean", _compact(value)
+    elif isinstance(value, tuple):
+        yield path, "integer" if value[0] == "int" else "number", value[1]
+    elif isinstance(value, str):
+        yield path, "string", value
+    elif isinstance(value, list):
+        yield path, "array", _compact(value)
+    elif not value:
+        yield path, "object", "{}"
+    else:
+        (key, inner), = value.items()
+        kind = {"$oid": "oid", "$date": "date", "$numberDecimal": "decimal", "$numberLong": "long"}[key]
+        text = _date_text(inner) if kind == "date" else (inner if isinstance(inner, str) else _compact(inner))
+        yield path, kind, text
+
+
+def test_leaf_values_match_an_independent_flattening(spark, data_dir):
+    _, rows = duckdb_rows(
+        data_dir, "SELECT doc_id, body FROM doc_store WHERE database = 'shop' AND collection = 'orders'"
+    )
+    want = []
+    for doc_id, body in rows:
+        doc = _loads(body)
+        if isinstance(doc, dict):
+            want.extend((doc_id, *leaf) for leaf in _leaves(doc, ""))
+    got = [tuple(r) for r in collections.document_leaf_values(spark, data_dir).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
