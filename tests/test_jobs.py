@@ -313,15 +313,7 @@ def _type_text(t):
 
 def test_inferred_schema_matches_an_independent_inference(spark, data_dir):
     _, rows = duckdb_rows(data_dir, "SELECT body FROM doc_store WHERE database = 'shop' AND collection = 'orders'")
-    types, documents = {}, {}
-    for (body,) in rows:
-        doc = _loads(body)
-        if not isinstance(doc, dict):
-            continue
-        for key, value in doc.items():
-            types[key] = _merge(types.get(key), _value_type(value))
-            documents[key] = documents.get(key, 0) + 1
-    want = sorted(("shop", "orders", k, _type_text(types[k]), documents[k]) for k in types)
+    want = sorted(("shop", "orders", k, t, n) for k, (t, n) in _independent_schema(r[0] for r in rows).items())
     got = sorted(map(tuple, collections.infer_collection_schema(spark, data_dir).collect()))
     assert got == want
 
@@ -388,3 +380,29 @@ def test_leaf_values_match_an_independent_flattening(spark, data_dir):
             want.extend((doc_id, *leaf) for leaf in _leaves(doc, ""))
     got = [tuple(r) for r in collections.document_leaf_values(spark, data_dir).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def _independent_schema(bodies):
+    types, documents = {}, {}
+    for body in bodies:
+        doc = _loads(body) if body is not None else None
+        if not isinstance(doc, dict):
+            continue
+        for key, value in doc.items():
+            types[key] = _merge(types.get(key), _value_type(value))
+            documents[key] = documents.get(key, 0) + 1
+    return {k: (_type_text(types[k]), documents[k]) for k in types}
+
+
+def test_events_props_schema_matches_an_independent_inference(spark, data_dir):
+    _, rows = duckdb_rows(data_dir, "SELECT props FROM events")
+    want = sorted((k, t, n) for k, (t, n) in _independent_schema(r[0] for r in rows).items())
+    got = sorted(map(tuple, collections.infer_events_props_schema(spark, data_dir).collect()))
+    assert got == want
+
+
+def test_sampled_inference_sees_a_part_of_the_full_inference(spark, data_dir):
+    full = {r["field"]: r["documents"] for r in collections.infer_collection_schema(spark, data_dir).collect()}
+    sampled = collections.sampled_schema_inference(spark, data_dir).collect()
+    assert sampled and all(r["field"] in full and 0 < r["documents"] <= full[r["field"]] for r in sampled)
+    assert {r["sampling_ratio"] for r in sampled} == {0.25}
