@@ -406,3 +406,86 @@ def test_sampled_inference_sees_a_part_of_the_full_inference(spark, data_dir):
     sampled = collections.sampled_schema_inference(spark, data_dir).collect()
     assert sampled and all(r["field"] in full and 0 < r["documents"] <= full[r["field"]] for r in sampled)
     assert {r["sampling_ratio"] for r in sampled} == {0.25}
+
+
+def _as_column(value, t):
+    """A raw document value as its column of inferred type ``t`` shows it,
+    as a parsed JSON value (null members of structs left out)."""
+    if value is None:
+        return None
+    wrapper = next(iter(value)) if isinstance(value, dict) and len(value) == 1 and next(iter(value)) in _WRAPPED else None
+    if t is None or t == "string":
+        if isinstance(value, str):
+            return value
+        # Wrappers are decoded before anything becomes text.
+        if wrapper == "$date":
+            return _date_text(value["$date"])
+        if wrapper and isinstance(value[wrapper], str):
+            return value[wrapper]
+        return _compact(value)
+    if t == "bigint":
+        return int(value["$numberLong"] if wrapper else value[1])
+    if t == "double":
+        return float(value[1])
+    if t == "decimal(38,18)":
+        return decimal.Decimal(value["$numberDecimal"] if wrapper else value[1])
+    if t == "timestamp":
+        return _instant(_date_text(value["$date"]))
+    if t == "boolean":
+        return value
+    if t[0] == "array":
+        return [_as_column(x, t[1]) for x in value]
+    members = {k: _as_column(value.get(k), m) for k, m in t[1].items()}
+    return {k: v for k, v in members.items() if v is not None}
+
+
+def _parsed_cell(text, t):
+    if text is None:
+        return None
+    value = json.loads(text, parse_float=decimal.Decimal)
+    return _typed_cell(value, t)
+
+
+def _typed_cell(value, t):
+    if value is None:
+        return None
+    if t == "double":
+        return float(value)
+    if t == "decimal(38,18)":
+        return decimal.Decimal(value)
+    if t == "timestamp":
+        return _instant(value)
+    if isinstance(t, tuple) and t[0] == "array":
+        return [_typed_cell(x, t[1]) for x in value]
+    if isinstance(t, tuple):
+        return {k: _typed_cell(value[k], t[1][k]) for k in value}
+    return value
+
+
+def _canon(value):
+    # Key order does not matter when cells are compared as JSON values.
+    if isinstance(value, dict):
+        return tuple(sorted((k, _canon(v)) for k, v in value.items()))
+    if isinstance(value, list):
+        return tuple(_canon(v) for v in value)
+    return value
+
+
+def test_extracted_cells_match_an_independent_extraction(spark, data_dir):
+    _, rows = duckdb_rows(
+        data_dir, "SELECT doc_id, body FROM doc_store WHERE database = 'shop' AND collection = 'orders'"
+    )
+    docs = [(doc_id, _loads(body)) for doc_id, body in rows]
+    docs = [(doc_id, doc) for doc_id, doc in docs if isinstance(doc, dict)]
+    types = {}
+    for _, doc in docs:
+        for key, value in doc.items():
+            types[key] = _merge(types.get(key), _value_type(value))
+    want = sorted(
+        ((doc_id, k, _type_text(t), repr(_canon(_as_column(doc.get(k), t)))) for doc_id, doc in docs for k, t in types.items()),
+    )
+    got = sorted(
+        (r["doc_id"], r["field"], r["data_type"], repr(_canon(_parsed_cell(r["value_json"], types[r["field"]]))))
+        for r in collections.extract_collection(spark, data_dir).collect()
+    )
+    assert got == want
