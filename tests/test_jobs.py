@@ -12,7 +12,7 @@ import os
 
 import pytest
 
-from docflow.jobs import collections, layouts, loads, reconciliation
+from docflow.jobs import collections, layouts, loads, reconciliation, stages
 from docflow.jobs.common import JSON_OBJECT_BODY_SQL
 from tests.oracle import duckdb_rows, multiset, normal
 
@@ -489,3 +489,22 @@ def test_extracted_cells_match_an_independent_extraction(spark, data_dir):
         for r in collections.extract_collection(spark, data_dir).collect()
     )
     assert got == want
+
+
+def test_stage_runs_follow_validation_and_lineage(spark, data_dir):
+    validity = {r["config_id"]: r["valid"] for r in stages.validate_stage_configs(spark, data_dir).collect()}
+    sources = {r["load_config_id"]: r["source"] for r in stages.stage_job_lineage(spark, data_dir).collect()}
+    _, counts = duckdb_rows(
+        data_dir,
+        f"SELECT database || '.' || collection, COUNT(*) FROM doc_store WHERE {JSON_OBJECT_BODY_SQL} GROUP BY ALL",
+    )
+    documents = dict(counts)
+    report = stages.run_stage_jobs(spark, data_dir).collect()
+    assert sorted(r["config_id"] for r in report) == sorted(validity)
+    for r in report:
+        assert (r["status"] == "skipped_invalid") == (not validity[r["config_id"]])
+        assert r["status"] in {"skipped_invalid", "extracted", "loaded", "failed"}
+        # The stage definitions carry made-up passwords in their URIs; none may leak.
+        assert r["message"] is None or ("docstore://" not in r["message"] and "pw" not in r["message"])
+        if r["status"] == "loaded" and sources.get(r["config_id"]):
+            assert r["records"] == documents.get(sources[r["config_id"]], 0), r["config_id"]
