@@ -38,6 +38,12 @@ def collection_registry_coverage(spark: SparkSession, data_dir: str) -> DataFram
     return profiling.registry_coverage(table(spark, data_dir, "coll_registry"), store(spark, data_dir))
 
 
+def partition_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each keyed collection its largest partition key value
+    holds, before choosing hash or round-robin layouts."""
+    return profiling.partition_key_skew(table(spark, data_dir, "coll_registry"), store(spark, data_dir))
+
+
 # Reference SQL (DuckDB over the same tables) for the profiles it can state.
 REGISTRY_COVERAGE_SQL = """
 SELECT COALESCE(r.database, s.database) AS database,

@@ -97,3 +97,45 @@ def registry_coverage(registry: DataFrame, store) -> DataFrame:
         F.coalesce("registered", F.lit(False)).alias("registered"),
         F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
     )
+
+
+KEY_SKEW_COLUMNS = (
+    "database string, collection string, partition_by array<string>, documents bigint, "
+    "key_values bigint, largest_key_rows bigint, largest_share double"
+)
+
+
+def partition_key_skew(registry: DataFrame, store) -> DataFrame:
+    """Per registered collection with partition keys: its documents, the
+    number of distinct key values, and the documents holding the largest key
+    value with their share.  Hash-partitioning by those keys puts every
+    document of a key value into one partition, so a large share warns that
+    round-robin is the better layout for that collection.
+
+    A key value is the list of the keys' texts (as document_leaf_values
+    writes them); documents lacking a key, or holding null, share the null
+    text for it.  Counting is one aggregation per key value, combined on the
+    map side, so a value held by a third of the documents adds one row per
+    task to the shuffle.
+    """
+    keyed = registry.where(F.size("partition_by") > 0).select(*KEYS, "partition_by").distinct()
+    # The distinct key lists come from the registry, a small table of metadata.
+    key_lists = [list(r[0]) for r in keyed.select("partition_by").distinct().collect()]
+    if not key_lists:
+        return registry.sparkSession.createDataFrame([], KEY_SKEW_COLUMNS)
+    names = sorted({n for keys in key_lists for n in keys})
+    docs = store.documents().join(keyed, KEYS)
+    picked = docs.withColumn("_picked", D.pick_fields(F.col(store.body), names))
+    key_value = None
+    for keys in key_lists:
+        value = F.array(*[F.col("_picked").getField(n).getField("text") for n in keys])
+        matches = F.col("partition_by") == F.array(*[F.lit(n) for n in keys])
+        key_value = F.when(matches, value) if key_value is None else key_value.when(matches, value)
+    per_value = picked.groupBy(*KEYS, "partition_by", key_value.alias("key_value")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    return per_value.groupBy(*KEYS, "partition_by").agg(
+        F.sum("rows").cast("bigint").alias("documents"),
+        F.count(F.lit(1)).cast("bigint").alias("key_values"),
+        F.max("rows").cast("bigint").alias("largest_key_rows"),
+    ).withColumn("largest_share", F.col("largest_key_rows") / F.col("documents"))

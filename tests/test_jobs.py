@@ -12,7 +12,7 @@ import os
 
 import pytest
 
-from docflow.jobs import collections, layouts, loads, reconciliation, stages
+from docflow.jobs import collections, layouts, loads, profiles, reconciliation, stages
 from docflow.jobs.common import JSON_OBJECT_BODY_SQL
 from tests.oracle import duckdb_rows, multiset, normal
 
@@ -508,3 +508,32 @@ def test_stage_runs_follow_validation_and_lineage(spark, data_dir):
         assert r["message"] is None or ("docstore://" not in r["message"] and "pw" not in r["message"])
         if r["status"] == "loaded" and sources.get(r["config_id"]):
             assert r["records"] == documents.get(sources[r["config_id"]], 0), r["config_id"]
+
+
+def _value_text(value):
+    # A nested object is shown as compact JSON; anything else as its leaf text.
+    if isinstance(value, dict) and value and not (len(value) == 1 and next(iter(value)) in _WRAPPED):
+        return _compact(value)
+    ((_, _, text),) = _leaves(value, "")
+    return text
+
+
+def test_partition_key_skew_matches_a_brute_force_count(spark, data_dir):
+    _, registry = duckdb_rows(data_dir, "SELECT DISTINCT database, collection, partition_by FROM coll_registry")
+    _, rows = duckdb_rows(data_dir, "SELECT database, collection, body FROM doc_store")
+    counts = {}
+    for db, coll, keys in registry:
+        if not keys:
+            continue
+        groups = counts.setdefault((db, coll, tuple(keys)), {})
+        for d, c, body in rows:
+            doc = _loads(body) if (d, c) == (db, coll) else None
+            if isinstance(doc, dict):
+                texts = [_value_text(doc.get(key)) for key in keys]
+                groups[tuple(texts)] = groups.get(tuple(texts), 0) + 1
+    want = sorted(
+        (db, coll, list(keys), sum(g.values()), len(g), max(g.values()), max(g.values()) / sum(g.values()))
+        for (db, coll, keys), g in counts.items() if g
+    )
+    got = sorted(tuple(r) for r in profiles.partition_key_skew(spark, data_dir).collect())
+    assert got == [tuple(w) for w in want]
