@@ -124,7 +124,8 @@ def partition_key_skew(registry: DataFrame, store) -> DataFrame:
     if not key_lists:
         return registry.sparkSession.createDataFrame([], KEY_SKEW_COLUMNS)
     names = sorted({n for keys in key_lists for n in keys})
-    docs = store.documents().join(keyed, KEYS)
+    # Only keyed collections are parsed: the join comes before any Python work.
+    docs = store.parsing(store.frame.join(keyed, KEYS)).where(D.is_document(F.col(store.body)))
     picked = docs.withColumn("_picked", D.pick_fields(F.col(store.body), names))
     key_value = None
     for keys in key_lists:
