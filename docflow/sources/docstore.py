@@ -34,6 +34,9 @@ class DocumentStore:
 
     frame: DataFrame
     body: str = "body"
+    # True when ``frame`` is already spread over the cores (see
+    # :func:`docflow.session.spread_for_python`), so reads skip the check.
+    spread: bool = False
 
     @classmethod
     def read(cls, spark: SparkSession, path: str, format: str = "parquet", options: dict | None = None):
@@ -48,7 +51,8 @@ class DocumentStore:
     def parsing(self, frame: DataFrame | None = None) -> DataFrame:
         """Rows ready for per-body Python work (see
         :func:`docflow.session.spread_for_python`); filters stay below."""
-        return session.spread_for_python(self.frame if frame is None else frame)
+        frame = self.frame if frame is None else frame
+        return frame if self.spread else session.spread_for_python(frame)
 
     def with_status(self, frame: DataFrame | None = None) -> DataFrame:
         """Rows with ``body_status``: object, not_object or unparseable."""
