@@ -16,6 +16,7 @@ import base64
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -222,7 +223,6 @@ def tokenized(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 columns = [*rows.columns, pa.array(ids, pa.binary()), pa.array(own.decode_all(ids), pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, [*rows.schema.names, "token_ids", "decoded"])
 
-    from pyspark.sql.types import BinaryType
-
-    schema = kept.schema.add("token_ids", BinaryType()).add("decoded", BinaryType())
+    added = [StructField(name, BinaryType()) for name in ("token_ids", "decoded")]
+    schema = StructType([*kept.schema.fields, *added])
     return kept.mapInArrow(run, schema)

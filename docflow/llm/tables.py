@@ -29,10 +29,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def settled(df: DataFrame) -> DataFrame:
-    """The frame written once to the shared checkpoint folder, so later steps
-    neither repeat its work nor depend on the executors that did it."""
-    session.checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """The frame written once as a table in the cluster's shared checkpoint
+    folder, so later steps neither repeat its work nor depend on the executors
+    that did it."""
+    path = session.scratch_dir(df.sparkSession, "settled")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def small_side(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
