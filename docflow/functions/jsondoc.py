@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import re
-from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+from decimal import Context, Decimal, InvalidOperation, ROUND_HALF_UP
 
 # Keys that make a one-key object an extended-JSON wrapper, with the kind
 # each one stands for.
@@ -50,6 +50,7 @@ _LONG_MIN = -(2**63)
 _LONG_MAX = 2**63 - 1
 _EPOCH = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
 _DIGITS = re.compile(r"[0-9]+\Z")
+_HALF = re.compile("[\ud800-\udfff]")
 _NUMERIC_TEXT = re.compile(r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\Z")
 
 
@@ -88,6 +89,19 @@ def parse(text):
     return "not_object", value
 
 
+def whole(text) -> int:
+    """An integer from its digits. Python refuses thousands of digits; any
+    number longer than that stands for one beyond every column type."""
+    sign, digits = ("-" if text.startswith("-") else ""), text.lstrip("+-").lstrip("0")
+    return int(text) if len(digits) <= 1000 and len(text) <= 4000 else int(sign + "1" + "0" * 1000) if digits else 0
+
+
+def json_text(value: str) -> str:
+    """A string as JSON; half surrogates, which no encoding holds, stay escaped."""
+    text = json.dumps(value, ensure_ascii=False)
+    return _HALF.sub(lambda c: f"\\u{ord(c.group()):04x}", text)
+
+
 def wrapper_kind(value):
     """The wrapper kind of an object, or None when it is a plain object."""
     if isinstance(value, dict) and len(value) == 1:
@@ -120,7 +134,7 @@ def inferred_type(value):
     k = kind(value)
     if k == "null":
         return None
-    if k == "integer" and not (_LONG_MIN <= int(value) <= _LONG_MAX):
+    if k == "integer" and not _LONG_MIN <= whole(value) <= _LONG_MAX:
         return "double"
     return KIND_TYPES[k]
 
@@ -139,7 +153,7 @@ def compact(value) -> str:
     if isinstance(value, Number):
         return str.__str__(value)
     if isinstance(value, str):
-        return json.dumps(value, ensure_ascii=False)
+        return json_text(value)
     if isinstance(value, int):
         return str(value)
     if isinstance(value, float):
@@ -148,7 +162,7 @@ def compact(value) -> str:
         return "[" + ",".join(compact(v) for v in value) + "]"
     return (
         "{"
-        + ",".join(json.dumps(k, ensure_ascii=False) + ":" + compact(v) for k, v in value.items())
+        + ",".join(json_text(k) + ":" + compact(v) for k, v in value.items())
         + "}"
     )
 
@@ -205,10 +219,10 @@ def value_text(value):
     if k == "null":
         return None
     if k == "string":
-        return value
+        return _HALF.sub("\ufffd", value)
     if k in ("oid", "decimal", "long"):
         inner = next(iter(value.values()))
-        return inner if isinstance(inner, str) else compact(inner)
+        return _HALF.sub("\ufffd", inner) if isinstance(inner, str) else compact(inner)
     if k == "date":
         moment = date_value(value["$date"])
         return None if moment is None else iso_millis(moment)
@@ -334,13 +348,10 @@ def _decimal_text(text, precision, scale):
         number = Decimal(text)
     except InvalidOperation:
         return None
-    if not number.is_finite():
-        return None
-    quantum = Decimal(1).scaleb(-scale)
-    try:
-        number = number.quantize(quantum, rounding=ROUND_HALF_UP)
-    except InvalidOperation:
+    if not number.is_finite() or number.adjusted() >= precision - scale:
         return None
+    # Python's default context holds 28 digits, Spark's decimals up to 38.
+    number = number.quantize(Decimal(1).scaleb(-scale), rounding=ROUND_HALF_UP, context=Context(prec=precision + scale + 1))
     digits = len(number.as_tuple().digits)
     integer_digits = max(digits - scale, 0) if number != 0 else 0
     if integer_digits > precision - scale:
@@ -351,10 +362,10 @@ def _decimal_text(text, precision, scale):
 def _integer(value, low, high):
     k = kind(value)
     if k == "integer":
-        number = int(value)
+        number = whole(value)
     elif k == "long":
         try:
-            number = int(str(value["$numberLong"]))
+            number = whole(str(value["$numberLong"]))
         except ValueError:
             return None
     else:
@@ -486,10 +497,8 @@ def convert_declared(value, target):
 def integer_text(value):
     """An integer from a JSON integer or a string of ASCII digits, else None."""
     k = kind(value)
-    if k == "integer":
-        number = int(value)
-    elif k == "string" and _DIGITS.match(value):
-        number = int(value)
+    if k == "integer" or (k == "string" and _DIGITS.match(value)):
+        number = whole(value)
     else:
         return None
     return number if _LONG_MIN <= number <= _LONG_MAX else None

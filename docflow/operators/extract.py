@@ -103,7 +103,9 @@ def extract(
             struct = declared.to_struct(defs)
         df = _scan(spark, source, struct, enforce_schema and struct is not None)
         stats["inputFiles"] = len(df.inputFiles()) if df.columns else 0
-        if not df.columns:
+        # Columns carried along from the store say nothing about its documents.
+        carried = {f"_store_{c}" for c in getattr(source, "carry", ())}
+        if not set(df.columns) - carried:
             stats["records"] = 0
             if not defs:
                 raise StageError(ZERO_COLUMNS, stats)
@@ -113,13 +115,15 @@ def extract(
             df = declared.annotate(df, defs)
         df = layout.distribute(df, num_partitions, partition_by)
         views.publish(df, view, replace=replace_view)
+        stats["outputColumns"] = len(df.columns)
+        if persist:
+            stats["records"] = views.persist_and_count(df, storage_level)
+        # Asking a shuffled frame for its partitions would run it.
+        stats["numPartitions"] = num_partitions or df.rdd.getNumPartitions()
     except StageError as exc:
         exc.stats = {**stats, **exc.stats}
         raise
-    except AnalysisException as exc:
-        raise StageError(f"extract into {view} failed: {exc.getCondition() or 'analysis error'}", stats) from exc
-    stats["outputColumns"] = len(df.columns)
-    if persist:
-        stats["records"] = views.persist_and_count(df, storage_level)
-    stats["numPartitions"] = df.rdd.getNumPartitions()
+    except Exception as exc:
+        condition = exc.getCondition() if isinstance(exc, AnalysisException) else type(exc).__name__
+        raise StageError(f"extract into {view} failed: {condition or 'analysis error'}", stats) from exc
     return ExtractResult(df, stats)

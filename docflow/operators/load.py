@@ -26,6 +26,7 @@ checkpoint is written from it before anything is deleted.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -63,8 +64,9 @@ def _under(path: str, root: str) -> bool:
 
 
 def _is_cached(df: DataFrame) -> bool:
-    level = df.storageLevel
-    return bool(level.useMemory or level.useDisk or level.useOffHeap)
+    """True when the frame, or one it is made from, is cached: the files under
+    a cache don't show among the frame's input files."""
+    return "InMemoryRelation" in df._jdf.queryExecution().withCachedData().toString()
 
 
 def load(
@@ -99,7 +101,11 @@ def load(
         else:
             df = source
         refuse_streaming(df, "load")
-        out = layout.distribute(df, num_partitions, partition_by)
+        if partition_by and num_partitions is None:
+            # Folders by key need no single task per key; large keys are split.
+            out = df.hint("rebalance", *partition_by)
+        else:
+            out = layout.distribute(df, num_partitions, partition_by)
         exists = target.is_files and session.path_exists(spark, target.path)
         if exists and spark_mode == "ignore":
             stats["recordsWritten"] = 0
@@ -132,7 +138,7 @@ def load(
 
 def _guard_self_overwrite(spark, df, out, target, policy, num_partitions, partition_by):
     root = session.qualified(spark, target.path)
-    files = [session.qualified(spark, f) for f in df.inputFiles()]
+    files = [session.qualified(spark, unquote(f)) for f in df.inputFiles()]
     reads_target = any(_under(f, root) for f in files)
     cached = _is_cached(df)
     if not reads_target and not cached:

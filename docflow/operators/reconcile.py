@@ -42,6 +42,7 @@ EXACT_JSON_OPTIONS = {
 }
 
 EXPAND_CHUNK = 100_000
+MARK = "\x01plain:"
 
 
 def _ref(name: str) -> Column:
@@ -51,7 +52,13 @@ def _ref(name: str) -> Column:
 def row_json(df: DataFrame, sort: bool = True, options: dict | None = None) -> Column:
     """Compact JSON text of each row, columns in name order when ``sort``."""
     names = sorted(df.columns) if sort else list(df.columns)
-    return F.to_json(F.struct(*[_ref(n) for n in names]), options or FINGERPRINT_JSON_OPTIONS)
+    decimals = {f.name for f in df.schema.fields if isinstance(f.dataType, T.DecimalType)}
+    # The JSON writer gives small decimals an exponent (0E-18). They are written
+    # as marked text and lose marks and quotes afterwards; in any other text the
+    # mark's control character would be escaped.
+    plain = lambda n: F.concat(F.lit(MARK), _ref(n).cast("string")).alias(n) if n in decimals else _ref(n)
+    text = F.to_json(F.struct(*[plain(n) for n in names]), options or FINGERPRINT_JSON_OPTIONS)
+    return F.regexp_replace(text, r'"\\u0001plain:([-0-9.]+)"', "$1") if decimals else text
 
 
 def fingerprint_column(df: DataFrame, bits: int = 512) -> Column:

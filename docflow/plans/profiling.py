@@ -61,7 +61,10 @@ def duplicate_ids(store) -> DataFrame:
     bodies and exact repeats (rows minus distinct whole rows)."""
     frame = store.frame
     ids = KEYS + ["doc_id"]
-    # Exact copies are collapsed before the shuffle on the id.
+    # Only ids that occur again have their whole rows compared; exact copies are
+    # collapsed before the shuffle.
+    again = frame.groupBy(*ids).count().where("count > 1")
+    frame = frame.join(again.select(*ids), ids, "left_semi").select(*frame.columns)
     whole = frame.groupBy(*frame.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_id = whole.groupBy(*ids).agg(
         F.sum("_copies").alias("rows"),

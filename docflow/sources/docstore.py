@@ -141,9 +141,8 @@ class StoreCollection:
         """The inferred schema; the distinct type paths it is built from are
         bounded by the variety of the documents, not their number."""
         rows = self.rows()
-        ratio = sampling_ratio if sampling_ratio is not None else self.options.get("samplingRatio")
-        if ratio is not None and float(ratio) < 1.0:
-            rows = rows.sample(fraction=float(ratio), seed=seed)
+        if sampling_ratio is not None and sampling_ratio < 1.0:
+            rows = rows.sample(fraction=sampling_ratio, seed=seed)
         collected = D.field_type_paths(rows, self.store.body).select("field", "paths").collect()
         return D.schema_from_paths(collected)
 

@@ -15,28 +15,24 @@ from docflow.operators.load import load
 from docflow.sources.collection import Collection
 from docflow.sources.docstore import DocumentStore
 
-# A two-row frame of every declared type, made up for the tests.
+# Parcels handed to a courier, made up for the tests.
 ROWS = [
-    (True, "2016-12-18", "54.321", 42.4242, 17, 1520828868, "test,breakdelimiter", "12:34:56"),
-    (False, "2016-12-19", "12.345", 21.2121, 34, 1520828123, "breakdelimiter,test", "23:45:16"),
+    ("ring twice; côté cour", True, 3, "2031-02-28", "0.750", 9007199254740993, -3.5, "07:05:00"),
+    ("", False, 12, "2029-11-05", "18.040", 77, 0.125, "19:40:30"),
 ]
 SCHEMA_TEXT = """[
- {"id": "1", "name": "booleanDatum", "type": "boolean", "nullable": true, "metadata": {"private": false, "securityLevel": 0, "tags": ["a"]}},
- {"id": "2", "name": "dateDatum", "type": "date", "nullable": true, "metadata": {"private": true, "securityLevel": 3}},
- {"id": "2", "name": "decimalDatum", "type": "decimal", "precision": 38, "scale": 18, "metadata": {"private": true}},
- {"id": "4", "name": "absentDatum", "type": "string", "metadata": {"private": true}}
+ {"id": "p1", "name": "fragile", "type": "boolean", "nullable": true, "metadata": {"private": false, "shelf": 4, "labels": ["glass"]}},
+ {"id": "p2", "name": "dueOn", "type": "date", "nullable": true, "metadata": {"private": true, "shelf": 9}},
+ {"id": "p2", "name": "weight", "type": "decimal", "precision": 38, "scale": 18, "metadata": {"private": true}},
+ {"id": "p5", "name": "sender", "type": "string", "metadata": {"private": true}}
 ]"""
 
 
 @pytest.fixture()
 def known(spark):
-    df = spark.createDataFrame(
-        ROWS, "booleanDatum boolean, dateDatum string, decimalDatum string, doubleDatum double, "
-        "integerDatum int, longDatum bigint, stringDatum string, timeDatum string",
-    )
-    return df.withColumn("dateDatum", F.to_date("dateDatum")).withColumn(
-        "decimalDatum", F.col("decimalDatum").cast("decimal(38,18)")
-    )
+    columns = "note string, fragile boolean, pieces int, dueOn string, weight string, tracking bigint, chill double, pickup string"
+    df = spark.createDataFrame(ROWS, columns)
+    return df.withColumn("dueOn", F.to_date("dueOn")).withColumn("weight", F.col("weight").cast("decimal(38,18)"))
 
 
 def collection(workdir, name="things", fmt="parquet"):
@@ -64,21 +60,21 @@ def test_empty_folder_and_empty_files_take_the_empty_path(spark, workdir):
 
 def test_missing_collection_with_schema_gives_typed_empty_frame(spark, workdir):
     defs = declared.parse_schema_text(SCHEMA_TEXT)
-    result = extract(spark, collection(workdir, "none", "json"), view="typed_empty", schema=defs, partition_by=["booleanDatum"])
+    result = extract(spark, collection(workdir, "none", "json"), view="typed_empty", schema=defs, partition_by=["fragile"])
     assert result.stats["records"] == 0
     assert result.df.count() == 0
     assert [(f.name, f.dataType.simpleString()) for f in result.df.schema.fields] == [
-        ("booleanDatum", "boolean"), ("dateDatum", "date"), ("decimalDatum", "decimal(38,18)"), ("absentDatum", "string"),
+        ("fragile", "boolean"), ("dueOn", "date"), ("weight", "decimal(38,18)"), ("sender", "string"),
     ]
-    assert result.df.schema["booleanDatum"].metadata["tags"] == ["a"]
+    assert result.df.schema["fragile"].metadata["labels"] == ["glass"]
     assert spark.catalog.tableExists("typed_empty")
 
 
 def test_metadata_is_matched_by_name_and_changes_nothing(spark, known):
     defs = declared.parse_schema_text(SCHEMA_TEXT)
     annotated = declared.annotate(known, defs)
-    assert annotated.schema["dateDatum"].metadata == {"private": True, "securityLevel": 3}
-    assert annotated.schema["integerDatum"].metadata == {}
+    assert annotated.schema["dueOn"].metadata == {"private": True, "shelf": 9}
+    assert annotated.schema["pieces"].metadata == {}
     assert [f.dataType for f in annotated.schema.fields] == [f.dataType for f in known.schema.fields]
     assert sorted(annotated.collect()) == sorted(known.collect())
 
@@ -95,7 +91,7 @@ def test_unusable_schema_file_fails_naming_the_uri(spark, known):
 
 def test_a_schema_view_wins_and_the_file_is_not_read(spark, known):
     spark.createDataFrame(
-        [("s", 0, "booleanDatum", "boolean", True, '{"private": true}')],
+        [("s", 0, "fragile", "boolean", True, '{"private": true}')],
         "schema_name string, position int, name string, type string, nullable boolean, metadata string",
     ).createOrReplaceTempView("declared_cols")
 
@@ -103,7 +99,7 @@ def test_a_schema_view_wins_and_the_file_is_not_read(spark, known):
         raise AssertionError("the schema file must not be read")
 
     result = extract(spark, known, view="view_wins", schema_view="declared_cols", schema_uri="s3a://x/y.json", fetch_schema=fetch)
-    assert result.df.schema["booleanDatum"].metadata == {"private": True}
+    assert result.df.schema["fragile"].metadata == {"private": True}
 
 
 def test_immutable_views_refuse_a_taken_name(spark, known):
@@ -156,8 +152,8 @@ def test_unknown_save_modes_fail_before_writing(spark, workdir, known):
 
 def test_statistics_hold_no_secrets(spark, workdir, known):
     known.createOrReplaceTempView("known_view")
-    stats = load(spark, "known_view", collection(workdir), partition_by=["booleanDatum"]).stats
-    assert stats["inputView"] == "known_view" and stats["partitionBy"] == ["booleanDatum"]
+    stats = load(spark, "known_view", collection(workdir), partition_by=["fragile"]).stats
+    assert stats["inputView"] == "known_view" and stats["partitionBy"] == ["fragile"]
     assert "made-up-secret" not in repr(stats) and "made-up-secret" not in repr(collection(workdir))
 
 
@@ -176,14 +172,14 @@ def test_load_returns_its_unrepartitioned_input(spark, workdir, known):
 
 def test_keys_without_count_make_folders_and_with_count_do_not(spark, workdir, known):
     by_key = collection(workdir, "by_key")
-    load(spark, known, by_key, partition_by=["booleanDatum"])
+    load(spark, known, by_key, partition_by=["fragile"])
     assert sorted(d for d in os.listdir(by_key.path) if not d.startswith("_") and not d.startswith(".")) == [
-        "booleanDatum=false", "booleanDatum=true",
+        "fragile=false", "fragile=true",
     ]
     counted = collection(workdir, "counted")
-    load(spark, known, counted, partition_by=["booleanDatum"], num_partitions=3)
-    assert not any(d.startswith("booleanDatum=") for d in os.listdir(counted.path))
-    assert "booleanDatum" in counted.load(spark).columns
+    load(spark, known, counted, partition_by=["fragile"], num_partitions=3)
+    assert not any(d.startswith("fragile=") for d in os.listdir(counted.path))
+    assert "fragile" in counted.load(spark).columns
 
 
 def test_self_overwrite_is_refused_or_detached(spark, workdir, known):
@@ -245,3 +241,32 @@ def test_store_collection_reads_only_objects(spark):
     assert [r["_id"] for r in rows] == ["ab", "x"]
     assert rows[0]["n"] == 1.0 and rows[1]["extra"] == [1, 2]
     assert sorted(r["reason"] for r in store.quarantine().collect()) == ["not_object", "unparseable"]
+
+
+def test_overwrite_of_a_path_with_a_space_is_refused(spark, known, workdir):
+    target = collection(workdir, "two words")
+    load(spark, known, target)
+    with pytest.raises(StageError):
+        load(spark, target.load(spark), target)
+    assert target.load(spark).count() == len(ROWS)
+
+
+def test_overwrite_by_a_frame_made_from_a_cached_one_keeps_its_rows(spark, known, workdir):
+    target = collection(workdir, "cached")
+    load(spark, known, target)
+    held = target.load(spark).cache()
+    load(spark, held.where("pieces > 3"), target)
+    held.unpersist()
+    assert target.load(spark).count() == 1
+
+
+def test_keyed_extract_reports_its_count_without_a_job(spark, known):
+    assert extract(spark, known, view="eight", num_partitions=8, partition_by=["pieces"]).stats["numPartitions"] == 8
+
+
+def test_missing_store_collection_fails_with_carried_columns_too(spark):
+    store = DocumentStore(spark.createDataFrame([("1", "d", "c", "{}")], "doc_id string, database string, collection string, body string"))
+    source = store.collection("d", "none")
+    source.carry = ("doc_id",)
+    with pytest.raises(StageError):
+        extract(spark, source, view="none_view")

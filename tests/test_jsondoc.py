@@ -126,3 +126,18 @@ def test_declared_conversion_nulls_what_does_not_fit():
     assert convert(doc["i"], ("string",)) == "ab"
     assert convert(doc["j"], ("string",)) == '{"x":1}'
     assert convert(J.parse('{"v": 12345678901234567890}')[1]["v"], ("decimal", 18, 2)) is None
+
+
+def test_large_decimals_and_numbers_of_any_length():
+    decimal = ("decimal", 38, 18)
+    assert J.convert_inferred({"$numberDecimal": "12345678901.5"}, decimal) == "12345678901.500000000000000000"
+    assert J.convert_inferred(J.parse('{"a": 99999999999}')[1]["a"], decimal) == "99999999999.000000000000000000"
+    long = J.parse('{"a": ' + "9" * 5000 + "}")[1]["a"]
+    assert J.inferred_type(long) == "double"
+    assert J.convert_inferred(long, ("bigint",)) is None
+
+
+def test_half_surrogates_stay_escaped():
+    # Made-up text with half a surrogate pair, which is valid JSON.
+    value = J.parse('{"a": "x\\ud83d"}')[1]
+    assert J.compact(value) == '{"a":"x\\ud83d"}'

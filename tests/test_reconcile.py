@@ -161,3 +161,8 @@ def test_stringify_forms(spark):
     )
     row = reconcile.stringify(df).first()
     assert row == ("-5", "true", "2026-01-02", "1.500000000000000000", "2026-01-01 01:02:03.45", None)
+
+
+def test_small_decimals_are_written_without_an_exponent(spark):
+    df = spark.sql("select cast('0' as decimal(38,18)) a, cast('0.0000001' as decimal(38,18)) b, 'x' c")
+    assert df.select(reconcile.row_json(df)).first()[0] == '{"a":0.000000000000000000,"b":0.000000100000000000,"c":"x"}'
