@@ -22,7 +22,9 @@ from docflow.llm.tables import settled
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules; labelled good ones are trusted."""
     trusted = table(spark, data_dir, "labels").where("quality = 1")
-    return quality.rate(docs, trusted).where("kept").select(docs.columns)
+    # Written first: a filter on the verdict would otherwise be moved into the
+    # rules' expressions, which then run again for every word.
+    return settled(quality.rate(docs, trusted)).where("kept").select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
