@@ -66,7 +66,11 @@ def _under(path: str, root: str) -> bool:
 def _is_cached(df: DataFrame) -> bool:
     """True when the frame, or one it is made from, is cached: the files under
     a cache don't show among the frame's input files."""
-    return "InMemoryRelation" in df._jdf.queryExecution().withCachedData().toString()
+    level = df.storageLevel
+    if level.useMemory or level.useDisk or level.useOffHeap:
+        return True
+    # A new frame, as a plan made before the caching doesn't show it.
+    return "InMemoryRelation" in df.select("*")._jdf.queryExecution().withCachedData().toString()
 
 
 def load(
