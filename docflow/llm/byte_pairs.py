@@ -3,8 +3,9 @@
 A text is split into words by the tokenizer's pattern. New words of a batch
 become rows of (word, place, token), one per byte, and a recursive query joins
 neighbours with the merge table: in each turn every word contracts its leftmost
-pair of lowest rank, until no pair of it can merge. A text's ids are then its words' ids in order. Decoding is one ordered
-aggregation over (text, place, id) rows joined with the vocabulary.
+pair of lowest rank, until no pair of it can merge. A text's ids are then its
+words' ids in order. Decoding is one ordered aggregation over (text, place, id)
+rows joined with the vocabulary.
 
 Spark deals out the texts; a task holds one batch, the merge table and a
 bounded memory of words already encoded.
@@ -13,16 +14,21 @@ bounded memory of words already encoded.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from docflow.llm import text_bytes
+
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Words of more bytes than this are encoded by the query for long words.
 LONG = 24
 
+# Bytes of text that a task encodes and decodes at a time; a longer text is
+# taken by itself.
+CHUNK = 1_000_000
+
 # A state row is a word with its list of tokens; each turn contracts the word's
 # leftmost pair of lowest rank.
 ENCODE = """
@@ -125,7 +131,7 @@ class Codec:
         of_byte = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         long = [i for i in rest if len(raw[i]) > LONG]
         rest = [i for i in rest if len(raw[i]) <= LONG]
-        for query, part in [(ENCODE_LONG, long), *((ENCODE, rest[k : k + 50_000]) for k in range(0, len(rest), 50_000))]:
+        for query, part in [(ENCODE_LONG, long), *((ENCODE, rest[k : k + 20_000]) for k in range(0, len(rest), 20_000))]:
             if not part:
                 continue
             lengths = np.array([len(raw[i]) for i in part])
@@ -139,22 +145,13 @@ class Codec:
             for n, word in enumerate(found["word"].to_pylist()):
                 self.known[words[part[word]]] = flat[cuts[n] : cuts[n + 1]]
 
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers."""
-        words = self.split(text)
-        new = set(words).difference(self.known)
-        if new:
-            self._learn(list(new))
-        return b"".join(map(self.known.__getitem__, words))
-
     def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers."""
         if len(self.known) > self.most_words:
             self.known.clear()
-        new: set[str] = set()
-        for text in texts:
-            new.update(self.split(text))
-        self._learn(list(new.difference(self.known)))
-        return [self.encode(text) for text in texts]
+        words = [self.split(text) for text in texts]
+        self._learn(list(set().union(*words).difference(self.known)))
+        return [b"".join(map(self.known.__getitem__, own)) for own in words]
 
     def decode_all(self, ids: list[bytes]) -> list[bytes]:
         """The bytes that lists of ids stand for."""
@@ -185,19 +182,6 @@ def codec(ranks: dict[bytes, int]) -> Codec:
     return _codecs[key]
 
 
-def _chunks(texts: list[str], most: int = 8_000_000) -> Iterator[list[str]]:
-    """Texts in order, about ``most`` characters at a time."""
-    part, size = [], 0
-    for text in texts:
-        part.append(text)
-        size += len(text)
-        if size >= most:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
-
-
 def tokenized(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """All documents with ``token_ids`` (little-endian unsigned 32-bit ids) and
     ``decoded`` (the bytes that the ids stand for).
@@ -214,12 +198,9 @@ def tokenized(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
         own = codec(shared.value)
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            at = 0
-            for part in _chunks(texts):
-                ids = own.encode_all(part)
-                rows = batch.slice(at, len(part))
-                at += len(part)
+            for part in text_bytes.parts(batch.column("text"), CHUNK):
+                rows = batch.slice(part.first, part.last - part.first)
+                ids = own.encode_all([t or "" for t in rows.column("text").to_pylist()])
                 columns = [*rows.columns, pa.array(ids, pa.binary()), pa.array(own.decode_all(ids), pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, [*rows.schema.names, "token_ids", "decoded"])
 
