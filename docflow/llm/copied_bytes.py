@@ -75,6 +75,30 @@ def shared_starts(texts: np.ndarray, ids: np.ndarray, size: int) -> tuple[np.nda
     return later // (texts.shape[1] + 1), later % (texts.shape[1] + 1)
 
 
+def repeated_cores(around: np.ndarray, size: int) -> np.ndarray:
+    """Which surroundings may share a string of ``size`` letters that holds
+    their anchor. Such a string starts in one of three ranges, and all strings
+    of a range have a core in common; one of the cores has to recur."""
+    reach = around.shape[1] - size
+    lows = [0, reach // 3, 2 * (reach // 3), reach]
+    factors = np.random.default_rng(6).integers(1, 2**63, around.shape[1], np.uint64) * np.uint64(2) + np.uint64(1)
+    found = np.zeros(len(around), bool)
+    for low, high in zip(lows[:-1], lows[1:]):
+        core = np.zeros(len(around), np.uint64)
+        for k in range(high, low + size):
+            core += around[:, k] * factors[k]
+        _, which, count = np.unique(core, return_inverse=True, return_counts=True)
+        found |= count[which] > 1
+    return found
+
+
+def outer(starts: np.ndarray) -> np.ndarray:
+    """The first and last start of each run in a row. Rows are shorter than a
+    string, so the strings at both ends cover what all of the run cover."""
+    wide = np.pad(starts, ((0, 0), (1, 1)))
+    return starts & ~(wide[:, :-2] & wide[:, 2:])
+
+
 def without_copies(docs: DataFrame, size: int = 50) -> DataFrame:
     """What is left of each text without byte strings of earlier documents.
 
@@ -134,13 +158,16 @@ def without_copies(docs: DataFrame, size: int = 50) -> DataFrame:
         blank = np.column_stack([np.zeros(len(first), np.int64), np.cumsum(around[first] == 0, axis=1)])
         whole = blank[:, size:] == blank[:, : reach + 1]
         later = np.flatnonzero(ids > ids[first][same])
-        entry, start = np.nonzero(whole[same[later]])
+        entry, start = np.nonzero(outer(whole)[same[later]])
         gone = [(later[entry], start)]
         # Different surroundings of one anchor: the suffix array tells.
         key = np.cumsum(new_key) - 1
         several = np.flatnonzero(np.bincount(key[first])[key[first]] > 1)
+        several = several[repeated_cores(around[first[several]], size)]
         if len(several):
-            kind, start = shared_starts(around[first[several]], ids[first[several]], size)
+            shared = np.zeros((len(several), reach + 1), bool)
+            shared[shared_starts(around[first[several]], ids[first[several]], size)] = True
+            kind, start = np.nonzero(outer(shared))
             alike = np.flatnonzero(ids == ids[first][same])
             by_kind = np.argsort(same[alike], kind="stable")
             low, high = (np.searchsorted(same[alike][by_kind], several[kind], side) for side in ("left", "right"))
@@ -148,8 +175,7 @@ def without_copies(docs: DataFrame, size: int = 50) -> DataFrame:
             step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
             gone.append((alike[by_kind[np.repeat(low, count) + step]], np.repeat(start, count)))
         entry, start = (np.concatenate([g[k] for g in gone]) for k in (0, 1))
-        found = np.unique(np.rec.fromarrays([owners[entry], places[entry] - reach + start]))
-        return repeats.homed(found["f0"], found["f1"], parts)
+        return repeats.homed(owners[entry], places[entry] - reach + start, parts)
 
     def cut(rows: pd.DataFrame, places: list) -> pd.DataFrame:
         out = []
