@@ -13,6 +13,7 @@ import hashlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from docflow.llm import repeats, text_bytes
@@ -141,10 +142,13 @@ def without_copies(docs: DataFrame, size: int = 50) -> DataFrame:
             part = (text_bytes.mixed(keys ^ np.uint64(0xA5A5A5A5A5A5A5A5)) % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
             cuts = np.append(0, np.cumsum([len(k) // 8 for k in frame["keys"]]))
-            out.append(frame.assign(around=[around[order[a:b]].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]))
+            packed = [pa.compress(around[order[a:b]].tobytes(), "zstd", asbytes=True) for a, b in zip(cuts[:-1], cuts[1:])]
+            out.append(frame.assign(around=packed))
         return pd.concat(out) if out else pd.DataFrame(columns=columns)
 
     def judge(frame: pd.DataFrame) -> pd.DataFrame:
+        sizes = frame["keys"].str.len() // 8 * (reach + size)
+        frame["around"] = [pa.decompress(a, n, "zstd", asbytes=True) for a, n in zip(frame["around"], sizes)]
         kinds = {"keys": np.uint64, "more": np.uint64, "ids": np.int64, "owners": np.int64, "places": np.int32, "around": np.uint8}
         keys, more, ids, owners, places, around = repeats.unpacked(frame, **kinds)
         around = around.reshape(-1, reach + size)

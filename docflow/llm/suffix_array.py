@@ -51,6 +51,7 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     """Starts of all suffixes of ``text`` (letters below 512; the last one must
     be 0, and no other), sorted by their first ``depth`` letters at least."""
     small = smaller(text)
+    large = ~small
     cuts = np.flatnonzero(small[1:] & ~small[:-1]) + 1
     if not len(cuts):
         cuts = np.array([len(text) - 1])
@@ -60,17 +61,19 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     for c in range(letters):
         at = 0
         while at < len(larger[c]):
-            induce(larger[c][at], text, ~small, larger)
-            at += 1
-        induce(seeds[c], text, ~small, larger)
+            block = np.concatenate(larger[c][at:])
+            at = len(larger[c])
+            induce(block, text, large, larger)
+        induce(seeds[c], text, large, larger)
     least: list[list] = [[] for _ in range(letters)]  # from the right
     for c in range(letters - 1, -1, -1):
         at = 0
         while at < len(least[c]):
-            induce(least[c][at], text, small, least)
-            at += 1
-        for group in larger[c][::-1]:
-            induce(group[::-1], text, small, least)
+            block = np.concatenate(least[c][at:])
+            at = len(least[c])
+            induce(block, text, small, least)
+        if larger[c]:
+            induce(np.concatenate(larger[c])[::-1], text, small, least)
     out = []
     for c in range(letters):
         out += larger[c] + [group[::-1] for group in least[c][::-1]]
@@ -105,10 +108,14 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarr
     before it in ``order``; at most ``depth``."""
     before = np.full(len(text), -1)
     before[order[1:]] = order[:-1]
-    padded = np.append(text, np.zeros(depth, text.dtype))
+    # Four letters at a time; where these differ, the letters before that count.
+    wide = np.append(text, np.zeros(depth + 4, text.dtype)).astype(np.uint64)
+    fours = wide[:-3] | wide[1:-2] << np.uint64(16) | wide[2:-1] << np.uint64(32) | wide[3:] << np.uint64(48)
     shared = np.zeros(len(text), np.int64)
     left = np.flatnonzero(before >= 0)
-    for k in range(depth):
-        left = left[padded[left + k] == padded[before[left] + k]]
-        shared[left] += 1
-    return shared
+    for k in range(0, depth, 4):
+        apart = fours[left + k] ^ fours[before[left] + k]
+        for letters in (1, 2, 3, 4):
+            shared[left] += apart << np.uint64(64 - 16 * letters) == 0
+        left = left[apart == 0]
+    return np.minimum(shared, depth)
