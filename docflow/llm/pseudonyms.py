@@ -23,12 +23,12 @@ from docflow.llm.tables import let
 ROUNDS = 4
 
 CARD = r"\d{4}(?:[ -]?\d{4}){3}(?![\w-])"
-PHONE = r"\+1 ?\(?[2-9]\d\d\)?[ .-]?[2-9]\d\d[ .-]?\d{4}(?!\d)"
+PHONE = r"\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
 SSN = r"\d{3}-\d\d-\d{4}(?![\w-])"
 ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"
 DATE = r"\d{4}-\d\d-\d\d(?![\d-])"
 MAIL = r"[\w.+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-SECRET = r"(?:password|passwd|secret|token|api_key) ?[=:] ?[\"']?[0-9a-fA-F]{16,}"
+SECRET = r"(?i:password|passwd|secret|token|api_key) ?[=:] ?[\"']?[0-9a-fA-F]{16,}"
 # No match starts inside a word, and each holds one of a few characters.
 ANY = rf"(?<![\w.+-])(?:{PHONE}|{CARD}|{SSN}|{ADDRESS}|{DATE}|{SECRET}|{MAIL})"
 HINT = "[0-9@=:]"
@@ -82,17 +82,28 @@ def card(found: Column, key: str) -> Column:
 
 
 def phone(found: Column, key: str) -> Column:
-    """Area codes and exchanges run from 200 to 999."""
+    """Area codes and exchanges run from 200 to 999. Numbers with a lower area
+    code, and others with a lower exchange, are permuted among themselves."""
 
     def renew(d: Column) -> Column:
         part = lambda start, length: F.substring(d, start, length).cast("long")
-        x = ((part(2, 3) - 200) * 800 + part(5, 3) - 200) * 10_000 + part(8, 4)
-        return let(permuted(x, 80_000, 80_000, key, "phone"), lambda y: F.concat(
-            F.lit("1"),
-            (F.floor(y / 8_000_000) + 200).cast("string"),
-            (F.pmod(F.floor(y / 10_000), F.lit(800)) + 200).cast("string"),
-            F.lpad(F.pmod(y, F.lit(10_000)).cast("string"), 4, "0"),
-        ))
+        area, exchange, line = part(2, 3), part(5, 3), part(8, 4)
+
+        def among(m: int, n: int, kind: str, areas: int, exchanges: int, count: int) -> Column:
+            """Permuted with areas and ``count`` exchanges from the given ones on."""
+            x = ((area - areas) * count + exchange - exchanges) * 10_000 + line
+            return let(permuted(x, m, n, key, kind), lambda y: F.concat(
+                F.lit("1"),
+                F.lpad((F.floor(y / (count * 10_000)) + areas).cast("string"), 3, "0"),
+                F.lpad((F.pmod(F.floor(y / 10_000), F.lit(count)) + exchanges).cast("string"), 3, "0"),
+                F.lpad(F.pmod(y, F.lit(10_000)).cast("string"), 4, "0"),
+            ))
+
+        return (
+            F.when(area < 200, among(40_000, 50_000, "phone of low area", 0, 0, 1000))
+            .when(exchange < 200, among(40_000, 40_000, "phone of low exchange", 200, 0, 200))
+            .otherwise(among(80_000, 80_000, "phone", 200, 200, 800))
+        )
 
     return let(let(digits(found), renew), lambda new: in_format(found, new))
 
@@ -150,7 +161,7 @@ def pseudonym(found: Column, key: str) -> Column:
     whole = lambda pattern: found.rlike(f"^(?:{pattern})$")
     new = (
         F.when(F.contains(found, F.lit("@")), mail(found, key))
-        .when(found.rlike("^[a-z]"), secret(found, key))
+        .when(found.rlike("^[A-Za-z]"), secret(found, key))
         .when(F.startswith(found, F.lit("+")), phone(found, key))
         .when(whole(r"\d{3}-\d\d-\d{4}"), ssn(found, key))
         .when(whole(r"\d{4}-\d\d-\d\d"), day(found, key))
