@@ -3,16 +3,18 @@
 Pairs of words are stored by what their counts are, roughly: a pair seen at
 least ``BASE ** q`` times is put into the filter with each of the numbers 0 to
 ``q``. Reading it back means asking for (pair, 0), (pair, 1), ... until the
-answer is no. The filter has a fixed size and goes to every worker; which pairs
-it holds follows from that size and from how many pairs have which count.
-
-Single words are counted exactly. Frequent words go to the workers in a table
-of bounded size (at most ``n`` words can each make up one ``n``-th of a corpus);
-all others meet their counts in a join.
-
-The model backs off: ``P(w | v)`` is ``c(v, w) / c(v)`` for pairs in the filter,
-which gives their count rounded down to a power of ``BASE``, and ``a(v) * P(w)``
-for others, with ``a(v)`` such that the probabilities after ``v`` add up to 1.
+answer is no. Single words are counted exactly.
+
+The filter holds every pair and grows with the corpus. It is cut into parts by
+the hash of the pair, each as large as its entries need. Texts don't meet the
+whole model: they are grouped, and each group asks every part once for the
+distinct words and pairs that fall to it. So neither a frequent word nor a
+frequent pair makes one part larger than others.
+
+The model takes ``DISCOUNT`` off each pair's count and gives what is left to
+single words: ``P(w | v) = (c(v, w) - DISCOUNT) / c(v) + a(v) * P(w)``, with
+``a(v)`` such that the probabilities after ``v`` add up to 1. ``c(v, w)`` is the
+count rounded down to a power of ``BASE``.
 """
 
 from __future__ import annotations
@@ -21,16 +23,24 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docflow.llm.repeats import part_count
 from docflow.llm.tables import settled
 from docflow.llm.text_bytes import mixed, parts, words
 
 BASE = 1.5
-HASHES = 6
-SEGMENTS = 64
+HASHES = 12
+DISCOUNT = 0.75
 END = np.uint64(0x656E64)  # stands for the end of a text
+PART_CHARS = 16_000_000  # of text for each part of the model and each group of texts
+
+COUNTED = "part int, words binary, word_counts binary, pairs binary, firsts binary, pair_counts binary"
+MODEL = "part int, held binary, words binary, word_counts binary, firsts binary, taken binary, total long, kinds long"
+ASKED = "part int, home int, words binary, pairs binary"
+ANSWERS = "home int, part int, word_counts binary, taken binary, pair_counts binary"
 
 
 def level(counts: np.ndarray) -> np.ndarray:
@@ -39,37 +49,34 @@ def level(counts: np.ndarray) -> np.ndarray:
 
 
 def places(keys: np.ndarray, step: int, bits: int) -> Iterator[np.ndarray]:
-    """Where (key, step) is kept: bit numbers inside the key's segment."""
+    """Where (key, step) is kept: bit numbers inside the key's part."""
     h = mixed(keys + np.uint64((step + 1) * 0x9E3779B97F4A7C15 % 2**64))
     other = mixed(h) | np.uint64(1)
     for k in range(HASHES):
         yield ((h + np.uint64(k) * other) >> np.uint64(8)) % np.uint64(bits)
 
 
-def segment(keys: np.ndarray, counts: np.ndarray, bits: int) -> bytes:
-    """One segment of the filter, filled."""
-    held = np.zeros(bits, bool)
-    levels = level(counts)
+def filled(keys: np.ndarray, levels: np.ndarray) -> bytes:
+    """One part of the filter, half of its bits set."""
+    held = np.zeros(8 * math.ceil(((levels + 1).sum() * HASHES / math.log(2) + 1) / 8), bool)
     for step in range(int(levels.max(initial=-1)) + 1):
-        for place in places(keys[levels >= step], step, bits):
+        for place in places(keys[levels >= step], step, len(held)):
             held[place] = True
     return np.packbits(held).tobytes()
 
 
-def read_counts(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Counts of pairs, rounded down; 0 for pairs that the filter doesn't hold.
-    ``table`` has a row of bytes for each segment."""
-    bits = table.shape[1] * 8
-    counts, left, step = np.zeros(len(keys)), np.arange(len(keys)), 0
-    while len(left):
-        own, hit = (keys[left] % np.uint64(SEGMENTS)).astype(np.int64), np.ones(len(left), bool)
-        for place in places(keys[left], step, bits):
-            byte = table[own, (place >> np.uint64(3)).astype(np.int64)]
-            hit &= (byte >> (np.uint8(7) - (place & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
+def read_levels(held: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """One more than the level of each pair; 0 for pairs that the part of the
+    filter doesn't hold."""
+    found, left, step = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 0
+    while len(left) and len(held):
+        hit = np.ones(len(left), bool)
+        for place in places(keys[left], step, len(held) * 8):
+            hit &= (held[(place >> np.uint64(3)).astype(np.int64)] >> (np.uint8(7) - (place & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
         left = left[hit]
-        counts[left] = BASE**step
         step += 1
-    return counts
+        found[left] = step
+    return found
 
 
 def tokens_of(part):
@@ -87,101 +94,101 @@ def place_in(keys: np.ndarray, asked: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == asked, at, -1)
 
 
-def totals(docs: DataFrame, keys_of) -> DataFrame:
-    """``key`` and ``n``: how often each key occurs. Every task adds up its own
-    keys, some millions at a time, before anything is shuffled."""
+def pairs_of(tokens: np.ndarray, per_text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where tokens that follow another one in their text stand, and a key for
+    each of them with the one before."""
+    follows = np.ones(len(tokens), bool)
+    follows[np.cumsum(per_text) - per_text] = False
+    at = np.flatnonzero(follows)
+    return at, mixed(mixed(tokens[at - 1]) + tokens[at])
+
+
+def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, the sums of their values, and where each key
+    stands first."""
+    order = np.argsort(keys, kind="stable")
+    first = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0)[: len(keys)])
+    sums = np.add.reduceat(values[order], first) if len(keys) else values
+    return keys[order][first], sums, order[first]
+
+
+def by_part(keys: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the keys by the part they fall to, and where each part begins."""
+    part = mixed(keys ^ np.uint64(0xA5A5A5A5A5A5A5A5)) % np.uint64(count)
+    order = np.argsort(part, kind="stable")
+    return order, np.searchsorted(part[order], np.arange(count + 1, dtype=np.uint64))
+
+
+def packed(values: np.ndarray, cuts: np.ndarray) -> list[bytes]:
+    return [values[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
 
-    def count(batches: Iterator) -> Iterator:
-        import pyarrow as pa
 
-        def summed(held: list):
-            keys, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))], ["key", "n"])
+def unpacked(table: pa.Table, name: str, kind) -> np.ndarray:
+    return np.frombuffer(b"".join(x for x in table.column(name).to_pylist() if x), kind)
+
+
+def arrow(schema: str) -> pa.Schema:
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    return pa.schema([(name, kinds[kind]) for name, kind in (column.split() for column in schema.split(", "))])
+
+
+def learn(training: DataFrame, count: int) -> DataFrame:
+    """The model in ``count`` parts. A part has its piece of the filter, its
+    words with their counts, and rows that say how much of a word's count its
+    pairs have taken."""
+
+    def gather(batches: Iterator) -> Iterator:
+        def rows(held: list) -> pa.RecordBatch:
+            tokens, keys, firsts = (np.concatenate(x) for x in zip(*held))
+            names, n = np.unique(tokens, return_counts=True)
+            order, cuts = by_part(names, count)
+            columns = [packed(names[order], cuts), packed(n[order], cuts)]
+            names, n, at = summed(keys, np.ones(len(keys), np.int64))
+            order, cuts = by_part(names, count)
+            columns += [packed(x[order], cuts) for x in (names, firsts[at], n)]
+            return pa.RecordBatch.from_pydict(dict(zip(arrow(COUNTED).names, [range(count), *columns])), arrow(COUNTED))
 
         held, size = [], 0
         for batch in batches:
             for part in parts(batch.column("text")):
-                held.append(keys_of(*tokens_of(part)))
-                size += len(held[-1])
-                if size > 8_000_000:
-                    yield summed(held)
+                tokens, per_text = tokens_of(part)
+                at, keys = pairs_of(tokens, per_text)
+                held.append((tokens, keys, tokens[at - 1]))
+                size += len(tokens)
+                if size > 4_000_000:
+                    yield rows(held)
                     held, size = [], 0
         if held:
-            yield summed(held)
-
-    return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def frequent(counts: DataFrame, total: int, most: int):
-    """The words that make up at least one ``most``-th of all tokens, sorted:
-    hashes and counts. There are at most ``most`` of them."""
-    rows = counts.where(F.col("n") * most >= total).toPandas().sort_values("key")
-    keys = rows["key"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    return keys[order], rows["n"].to_numpy(np.int64)[order]
-
-
-def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """One number for two places in the table of frequent words."""
-    return (first.astype(np.uint64) << np.uint64(32)) | second.astype(np.uint64)
-
-
-def neighbours(tokens: np.ndarray, per_text: np.ndarray, keys: np.ndarray):
-    """Tokens whose word and predecessor in the same text are both in the sorted
-    ``keys``: their positions, the predecessors' and their own places there."""
-    at = place_in(keys, tokens)
-    known = at >= 0
-    both = known[1:] & known[:-1]
-    both[(np.cumsum(per_text) - 1)[:-1]] = False  # an end has no follower
-    both = np.flatnonzero(both) + 1
-    return both, at[both - 1], at[both]
-
-
-def learn_pairs(docs: DataFrame, keys: np.ndarray, n: np.ndarray, shares: np.ndarray, filter_bytes: int):
-    """The filter over pairs of the given frequent words, and what is left for
-    other words after each of them. ``n`` and ``shares`` are the words' counts
-    and probabilities."""
-    found = settled(totals(docs, lambda tokens, per_text: pair_keys(*neighbours(tokens, per_text, keys)[1:])).where("n > 1"))
-    size = F.floor(F.log(F.col("n")) / math.log(BASE) + 1e-9)
-    steps = found.groupBy(size.alias("q")).agg(F.count("*").alias("pairs")).orderBy(F.desc("q")).collect()
-    room, least = filter_bytes * 8 / HASHES * math.log(2), None
-    for row in steps:
-        room -= row["pairs"] * (row["q"] + 1)
-        if room < 0:
-            break
-        least = row["q"]
-    table, left = np.zeros((SEGMENTS, filter_bytes // SEGMENTS), np.uint8), np.ones(len(keys))
-    if least is None:
-        return table, left
-    bits = table.shape[1] * 8
-
-    def build(key, frame):
-        import pandas as pd
-
-        pairs = frame["key"].to_numpy(np.int64).view(np.uint64)
-        return pd.DataFrame({"part": [key[0]], "data": [segment(pairs, frame["n"].to_numpy(), bits)]})
-
-    def given(frames: Iterator) -> Iterator:
-        import pandas as pd
-
-        for frame in frames:
-            pairs = frame["key"].to_numpy(np.int64)
-            first, second = pairs >> 32, pairs & 0xFFFFFFFF
-            yield pd.DataFrame({"first": first, "pairs": BASE ** level(frame["n"].to_numpy()) / n[first], "single": shares[second]})
-
-    kept = found.where(size >= least)
-    own = kept.withColumn("part", F.col("key").bitwiseAND(F.lit(SEGMENTS - 1)).cast("int"))
-    for row in own.groupBy("part").applyInPandas(build, "part int, data binary").collect():
-        table[row["part"]] = np.frombuffer(row["data"], np.uint8)
-    sums = kept.mapInPandas(given, "first long, pairs double, single double").groupBy("first").agg(F.sum("pairs").alias("p"), F.sum("single").alias("s"))
-    for row in sums.collect():
-        left[row["first"]] = max(1 - row["p"], 1e-3) / max(1 - row["s"], 1e-3)
-    return table, left
-
-
-def score(
-    docs: DataFrame, training: DataFrame, most_frequent: int = 1 << 18, most_paired: int = 1 << 15, filter_bytes: int = 1 << 22
-) -> DataFrame:
+            yield rows(held)
+
+    def build(table: pa.Table) -> pa.Table:
+        names, n, _ = summed(unpacked(table, "words", np.uint64), unpacked(table, "word_counts", np.int64))
+        firsts = unpacked(table, "firsts", np.uint64)
+        keys, seen, at = summed(unpacked(table, "pairs", np.uint64), unpacked(table, "pair_counts", np.int64))
+        levels = level(seen)
+        owners, taken, _ = summed(firsts[at], BASE**levels - DISCOUNT)
+        order, cuts = by_part(owners, count)
+        out = [{"part": table.column("part")[0].as_py(), "held": filled(keys, levels), "words": names.tobytes(), "word_counts": n.tobytes(), "total": int(n.sum()), "kinds": len(n)}]
+        out += [{"part": p, "firsts": a, "taken": b} for p, (a, b) in enumerate(zip(packed(owners[order], cuts), packed(taken[order], cuts))) if a]
+        return pa.Table.from_pylist(out, arrow(MODEL))
+
+    return settled(training.select("text").mapInArrow(gather, COUNTED).groupBy("part").applyInArrow(build, MODEL))
+
+
+def answer(asked: pa.Table, model: pa.Table) -> pa.Table:
+    """What one part of the model knows of the words and pairs asked for."""
+    names, n, _ = summed(unpacked(model, "words", np.uint64), unpacked(model, "word_counts", np.int64))
+    owners, taken, _ = summed(unpacked(model, "firsts", np.uint64), unpacked(model, "taken", np.float64))
+    held, out = unpacked(model, "held", np.uint8), []
+    for row in asked.to_pylist():
+        tokens, keys = (np.frombuffer(row[c], np.uint64) for c in ("words", "pairs"))
+        counts = np.append(n, 0)[place_in(names, tokens)]
+        used = np.append(taken, 0.0)[place_in(owners, tokens)]
+        out.append({"home": row["home"], "part": row["part"], "word_counts": counts.tobytes(), "taken": used.tobytes(), "pair_counts": read_levels(held, keys).tobytes()})
+    return pa.Table.from_pylist(out, arrow(ANSWERS))
+
+
+def score(docs: DataFrame, training: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
     """Log probabilities of all texts under a model of the training texts.
 
     ``docs`` has ``doc_id`` and ``text``, ``training`` has ``text``; other
@@ -190,64 +197,59 @@ def score(
     ``train_tokens``, ``base_score`` (log10, single words with one added to
     each count) and ``score`` (log10, the mixed model). A null or empty text has
     its end only. Rows of equal id and text give one row. Without training
-    texts every word is unknown, and an empty table gives an empty result.
+    texts every word is unknown, and an empty table gives an empty result. The
+    model and the texts are cut into parts of about ``part_chars`` characters.
     """
-    counts = settled(totals(training, lambda tokens, _: tokens))
-    sums = counts.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
-    total, divisor = sums["n"] or 0, math.log10((sums["n"] or 0) + sums["v"] + 1)
-    keys, n = frequent(counts, total, most_frequent)
-    paired = n * most_paired >= total
-    shares = (n + 1) / 10**divisor
-    held, left = learn_pairs(training, keys[paired], n[paired], shares[paired], filter_bytes)
-    model = docs.sparkSession.sparkContext.broadcast((keys, n, keys[paired], n[paired], shares[paired], held, left))
-    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-
-    def read(batches: Iterator, rare: bool) -> Iterator:
-        import pyarrow as pa
-
-        keys, n, paired, paired_n, shares, held, left = model.value
-        for batch in batches:
-            ids, hashes = batch.column("doc_id"), batch.column("text_hash")
-            for part in parts(batch.column("text")):
-                tokens, per_text = tokens_of(part)
-                place = place_in(keys, tokens)
-                if rare:
-                    text = np.repeat(np.arange(part.first, part.last), per_text)
-                    at = pa.array(text[place < 0])
-                    columns = [ids.take(at), hashes.take(at), pa.array(tokens[place < 0].view(np.int64))]
-                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "key"])
-                    continue
-                begin = np.cumsum(per_text) - per_text
-                single = np.where(place < 0, 0.0, np.log10(np.append(n, 0)[place] + 1))
-                # What the word before adds to or takes from a word's own share.
-                before = place_in(paired, tokens)[:-1]
-                more = np.append(1.0, np.where(before < 0, 1.0, np.append(left, 1.0)[before]))
-                more[begin] = 1.0
-                both, first, second = neighbours(tokens, per_text, paired)
-                seen = read_counts(held, pair_keys(first, second))
-                hit = seen > 0
-                more[both[hit]] = np.minimum(seen[hit] / paired_n[first[hit]], 1) / shares[second[hit]]
-                add = lambda x: pa.array(np.add.reduceat(x, begin))
-                columns = [pa.array(per_text.astype(np.int64)), add((place >= 0).astype(np.int64)), add(single), add(np.log10(more))]
-                own = slice(part.first, part.last)
-                yield pa.RecordBatch.from_arrays([ids[own], hashes[own], *columns], ["doc_id", "text_hash", "n_tokens", "known", "single", "more"])
-
-    ids = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long"
-    whole = rows.mapInArrow(lambda b: read(b, False), f"{ids}, n_tokens long, known long, single double, more double")
-    rare = rows.mapInArrow(lambda b: read(b, True), f"{ids}, key long")
-    rare = rare.join(counts.where(F.col("n") * most_frequent < total), "key").select(
-        "doc_id", "text_hash", F.lit(None).cast("long").alias("n_tokens"), F.lit(1).cast("long").alias("known"),
-        F.log10(F.col("n") + 1).alias("single"), F.lit(0.0).alias("more"),
-    )
-    copies = F.count("n_tokens")
-    out = whole.unionByName(rare).groupBy("doc_id", "text_hash").agg(
-        F.max("n_tokens").alias("n_tokens"),
-        (F.sum("known") / copies).cast("long").alias("n_known"),
-        (F.sum("single") / copies).alias("single"),
-        (F.sum("more") / copies).alias("more"),
-    )
-    base = F.col("single") - F.col("n_tokens") * divisor
-    return out.select(
-        "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
-        base.alias("base_score"), (base + F.col("more")).alias("score"),
-    )
+    pieces = lambda df: max(part_count(docs), math.ceil((df.agg(F.sum(F.length("text"))).first()[0] or 0) / part_chars))
+    count, homes = pieces(training), pieces(docs)
+    model = learn(training, count)
+    sums = model.agg(F.sum("total").alias("n"), F.sum("kinds").alias("v")).first()
+    total, divisor = sums["n"] or 0, (sums["n"] or 0) + (sums["v"] or 0) + 1
+    owner = F.xxhash64("doc_id", "text")
+    rows = docs.select("doc_id", "text", owner.alias("owner"), F.pmod(owner, F.lit(homes)).cast("int").alias("home"))
+
+    def read(table: pa.Table):
+        """The group's tokens, tokens per text, and its pairs."""
+        found = [tokens_of(part) for part in parts(table.column("text").combine_chunks())]
+        tokens, per_text = (np.concatenate(x) for x in zip(*found))
+        return tokens, per_text, *pairs_of(tokens, per_text)
+
+    def ask(table: pa.Table) -> pa.Table:
+        tokens, _, _, keys = read(table)
+        columns = []
+        for asked in (np.unique(tokens), np.unique(keys)):
+            order, cuts = by_part(asked, count)
+            columns.append(packed(asked[order], cuts))
+        home = table.column("home")[0].as_py()
+        return pa.Table.from_pydict({"part": range(count), "home": [home] * count, "words": columns[0], "pairs": columns[1]}, arrow(ASKED))
+
+    def rate(table: pa.Table, answers: pa.Table) -> pa.Table:
+        table = table.take(np.unique(table.column("owner").to_numpy(), return_index=True)[1])
+        tokens, per_text, at, keys = read(table)
+        answers = answers.sort_by("part")
+
+        def told(asked: np.ndarray, *columns) -> list[np.ndarray]:
+            names, which = np.unique(asked, return_inverse=True)
+            order, out = by_part(names, count)[0], []
+            for name, kind in columns:
+                values = np.empty(len(names), kind)
+                values[order] = unpacked(answers, name, kind)
+                out.append(values[which])
+            return out
+
+        n, taken = told(tokens, ("word_counts", np.int64), ("taken", np.float64))
+        (levels,) = told(keys, ("pair_counts", np.uint8))
+        single = (n + 1) / divisor
+        mixture, before = single.copy(), np.maximum(n[at - 1], 1)
+        pair = np.where(levels > 0, BASE ** (levels.astype(np.float64) - 1) - DISCOUNT, 0.0)
+        known = n[at - 1] > 0
+        mixture[at] = np.where(known, (pair + (before - taken[at - 1]) * single[at]) / before, single[at])
+        add = lambda x: np.add.reduceat(x, np.cumsum(per_text) - per_text)
+        columns = [per_text.astype(np.int64), add((n > 0).astype(np.int64)), np.full(len(per_text), total), add(np.log10(single)), add(np.log10(mixture))]
+        return pa.Table.from_arrays([table.column("doc_id"), *map(pa.array, columns)], ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    # All columns, so that both steps can read one exchange of the texts.
+    asked = rows.groupBy("home").applyInArrow(ask, ASKED)
+    answers = asked.groupBy("part").cogroup(model.groupBy("part")).applyInArrow(answer, ANSWERS)
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return rows.groupBy("home").cogroup(answers.groupBy("home")).applyInArrow(rate, schema)
