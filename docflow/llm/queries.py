@@ -4,12 +4,13 @@ what they return."""
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docflow.jobs.common import table
-from docflow.llm import byte_pairs, copied_bytes, main_text, mixing, near_duplicates, ngram_filter, passages, pseudonyms, quality, vector_search
+from docflow.llm import byte_pairs, copied_bytes, importance, main_text, manifest, mixing, near_duplicates, ngram_filter, passages, pseudonyms, quality, vector_groups, vector_search
 
 RANKS = "byte_bpe_50k.tiktoken"
 
@@ -76,3 +77,25 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     trusted = table(spark, data_dir, "labels").where("quality = 1")
     return quality.rate(table(spark, data_dir, "documents").select("doc_id", "text"), trusted).drop("text")
+
+
+def target_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's weight towards the benchmark texts, and the rank of
+    those drawn: a twentieth of the documents of 20 words or more."""
+    return importance.drawn(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), percent=5).drop("n_words")
+
+
+def table_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest of the documents, checked against a copy in which every
+    third row or so has lost its capital letters."""
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    text = F.when(altered, F.translate("text", string.ascii_uppercase, string.ascii_lowercase)).otherwise(F.col("text"))
+    rows = manifest.manifest(table(spark, data_dir, "documents"), received={"text": text})
+    siblings = F.array_join(F.transform("path", lambda x: F.concat(x["before"], x["after"])), "")
+    rows = rows.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), manifest.folded(F.col("received_leaf"), F.col("path")).alias("folded_root"))
+    return rows.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def vector_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors of one label that are near copies of each other."""
+    return vector_groups.near_vectors(table(spark, data_dir, "embeddings"), least=0.93)
