@@ -38,16 +38,6 @@ LEAVES = T.ArrayType(
     )
 )
 
-TYPE_PATHS = T.ArrayType(
-    T.StructType(
-        [
-            T.StructField("field", T.StringType()),
-            T.StructField("steps", T.ArrayType(T.StringType())),
-            T.StructField("type", T.StringType()),
-        ]
-    )
-)
-
 ORDER_ITEMS = T.ArrayType(
     T.StructType(
         [
@@ -102,35 +92,6 @@ def leaf_values(bodies: pd.Series) -> pd.Series:
     return pd.Series([_leaves(b) for b in bodies], dtype=object)
 
 
-def _type_paths(text):
-    status, doc = jsondoc.parse(text)
-    if status != "object":
-        return None
-    out = []
-    for field, value in doc.items():
-        seen = set()
-        for steps, t in jsondoc.type_paths(value):
-            if (steps, t) not in seen:
-                seen.add((steps, t))
-                out.append({"field": field, "steps": list(steps), "type": t})
-    return out
-
-
-@F.pandas_udf(TYPE_PATHS)
-def type_paths(bodies: pd.Series) -> pd.Series:
-    """Distinct (field, path, type) triples of a document, for inference."""
-    return pd.Series([_type_paths(b) for b in bodies], dtype=object)
-
-
-@F.pandas_udf(T.StringType())
-def type_from_paths(paths: pd.Series) -> pd.Series:
-    """Spark short-form type from a field's distinct (steps, type) pairs."""
-    out = []
-    for pairs in paths:
-        out.append(jsondoc.build_type((tuple(p["steps"]), p["type"]) for p in pairs))
-    return pd.Series(out, dtype=object)
-
-
 def _order_items(text):
     status, doc = jsondoc.parse(text)
     if status != "object":
@@ -256,70 +217,123 @@ def json_text(column: Column) -> Column:
     )
 
 
-def spark_type(tree) -> T.DataType:
-    """The Spark type of a type tree from :func:`jsondoc.type_tree`."""
-    simple = {
-        "boolean": T.BooleanType(),
-        "bigint": T.LongType(),
-        "double": T.DoubleType(),
-        "string": T.StringType(),
-        "timestamp": T.TimestampType(),
-        "decimal(38,18)": T.DecimalType(38, 18),
-    }
-    if isinstance(tree, str):
-        return simple[tree]
-    if tree[0] == "array":
-        return T.ArrayType(spark_type(tree[1]), True)
-    return T.StructType([T.StructField(name, spark_type(t), True) for name, t in tree[1]])
-
-
-def schema_from_paths(rows) -> T.StructType:
-    """A struct schema, fields sorted by name, from collected
-    ``(field, paths)`` rows of :func:`field_type_paths`."""
-    fields = []
-    for row in sorted(rows, key=lambda r: r["field"]):
-        tree = jsondoc.type_tree((tuple(p["steps"]), p["type"]) for p in row["paths"])
-        fields.append(T.StructField(row["field"], spark_type(tree), True))
-    return T.StructType(fields)
-
-
-def field_type_paths(frame, body: str, keys=()):
+DEEPEST = 100  # levels that become columns; what lies below them is text
+
+_SPARK_TYPES = {
+    "boolean": T.BooleanType(),
+    "bigint": T.LongType(),
+    "double": T.DoubleType(),
+    "timestamp": T.TimestampType(),
+    "decimal(38,18)": T.DecimalType(38, 18),
+}
+
+
+def spark_type(node, depth: int = 0) -> T.DataType:
+    """The Spark type of a type node of :mod:`docflow.functions.jsondoc`."""
+    name = jsondoc.merge_types(node[0])
+    if name == "array" and depth < DEEPEST:
+        element = node[1].get(None)
+        return T.ArrayType(spark_type(element, depth + 1) if element else T.StringType(), True)
+    if name == "struct" and depth < DEEPEST:
+        return T.StructType([T.StructField(n, spark_type(m, depth + 1), True) for n, m in jsondoc.members(node)])
+    return _SPARK_TYPES.get(name, T.StringType())
+
+
+@F.pandas_udf(T.StringType())
+def merged_type(nodes: pd.Series) -> pd.Series:
+    """Spark's short form of the type that several type nodes make together."""
+    return pd.Series([jsondoc.type_text(jsondoc.merged_nodes(texts)) for texts in nodes], dtype=object)
+
+
+def field_types(frame, body: str, keys=()):
     """Per (keys, top-level field): ``documents`` having the field and the
-    distinct ``paths`` (steps, type) below it, with ``data_type`` built from
-    them.  Rows whose body is not a JSON object contribute nothing.
+    distinct type ``nodes`` of its values. The row without a field counts the
+    group's documents. Rows whose body is not a JSON object contribute nothing.
 
-    The distinct set grows with the variety of the schema, not with the
-    number of documents, and is combined map-side before the shuffle.
-    """
+    Documents are summed up batch by batch before Spark sees a row, so the rows
+    follow the variety of the documents, not their number."""
     keys = list(keys)
-    exploded = frame.select(*keys, F.explode(type_paths(F.col(body))).alias("p"))
-    grouped = exploded.groupBy(*keys, F.col("p.field").alias("field")).agg(
-        F.sum(F.when(F.size("p.steps") == 0, 1).otherwise(0)).cast("bigint").alias("documents"),
-        F.collect_set(F.struct(F.col("p.steps").alias("steps"), F.col("p.type").alias("type"))).alias(
-            "paths"
-        ),
-    )
-    return grouped.withColumn("data_type", type_from_paths("paths"))
+    kinds = [f"`{k}` {dict(frame.dtypes)[k]}" for k in keys]
 
+    def sum_up(batches):
+        for batch in batches:
+            found: dict = {}
+            for *group, text in batch.itertuples(index=False, name=None):
+                status, doc = jsondoc.parse(text)
+                if status != "object":
+                    continue
+                for field, value in [(None, None), *doc.items()]:
+                    seen = found.setdefault((*group, field), [0, jsondoc.type_node()])
+                    seen[0] += 1
+                    jsondoc.note_types(seen[1], value)
+            rows = [(*key, count, jsondoc.node_text(node)) for key, (count, node) in found.items()]
+            yield pd.DataFrame(rows, columns=[*keys, "field", "documents", "node"])
 
-def collection_schemas(frame, body: str, keys=("database", "collection")):
-    """Inferred schemas and document counts of every group of ``keys`` in
-    one pass over the bodies.
+    rows = frame.select(*keys, F.col(body).alias("_body")).mapInPandas(sum_up, ", ".join([*kinds, "field string", "documents long", "node string"]))
+    return rows.groupBy(*keys, "field").agg(F.sum("documents").alias("documents"), F.collect_set("node").alias("nodes"))
 
-    Returns rows ``(keys..., field, documents, paths)``; the row whose field
-    is null carries the group's number of JSON-object documents.
-    """
-    keys = list(keys)
-    marker = F.array(
-        F.struct(
-            F.lit(None).cast("string").alias("field"),
-            F.array().cast("array<string>").alias("steps"),
-            F.lit(None).cast("string").alias("type"),
-        )
-    )
-    paths = type_paths(F.col(body))
-    exploded = frame.select(*keys, F.explode(F.when(paths.isNotNull(), F.concat(marker, paths))).alias("p"))
-    return exploded.groupBy(*keys, F.col("p.field").alias("field")).agg(
-        F.sum(F.when(F.size("p.steps") == 0, 1).otherwise(0)).cast("bigint").alias("documents"),
-        F.collect_set(F.struct(F.col("p.steps").alias("steps"), F.col("p.type").alias("type"))).alias("paths"),
-    )
+
+def inferred_fields(frame, body: str, keys=()):
+    """The fields of :func:`field_types` with their merged ``data_type``."""
+    return field_types(frame, body, keys).where("field is not null").withColumn("data_type", merged_type("nodes"))
+
+
+def schema_of(rows) -> T.StructType:
+    """A struct schema, fields sorted by name, from collected rows of
+    :func:`field_types`."""
+    named = sorted((r for r in rows if r["field"] is not None), key=lambda r: r["field"])
+    return T.StructType([T.StructField(r["field"], spark_type(jsondoc.merged_nodes(r["nodes"])), True) for r in named])
+
+
+# -- single fields -------------------------------------------------------------
+
+_SPLIT = T.StructType([T.StructField("value", T.StringType()), T.StructField("rest", T.StringType())])
+
+
+def split_field(body: Column, name: str) -> Column:
+    """A top-level field's value as JSON text, null if absent, and the document
+    without it."""
+
+    @F.pandas_udf(_SPLIT)
+    def split(bodies: pd.Series) -> pd.DataFrame:
+        out = []
+        for text in bodies:
+            status, doc = jsondoc.parse(text)
+            value = jsondoc.compact(doc.pop(name)) if status == "object" and name in doc else None
+            out.append((value, jsondoc.compact(doc) if status == "object" else None))
+        return pd.DataFrame(out, columns=["value", "rest"])
+
+    return split(body)
+
+
+def as_decimal(value: Column, precision: int, scale: int) -> Column:
+    """The number that a JSON value stands for, rounded half-up; null for
+    anything else and for numbers that don't fit."""
+
+    @F.pandas_udf(T.StringType())
+    def convert(values: pd.Series) -> pd.Series:
+        numbers = [jsondoc.number_text(jsondoc.parse(text)[1]) for text in values]
+        return pd.Series([jsondoc.rounded(n, precision, scale) for n in numbers], dtype=object)
+
+    return convert(value).cast(T.DecimalType(precision, scale))
+
+
+_CHANGES = T.ArrayType(T.StructType([T.StructField(c, T.StringType()) for c in ("field", "change", "old_value", "new_value")]))
+
+
+@F.pandas_udf(_CHANGES)
+def field_changes(old: pd.Series, new: pd.Series) -> pd.Series:
+    """The top-level fields in which two versions of a document differ as
+    parsed JSON, with both values as JSON text."""
+    out = []
+    for before, after in zip(old, new):
+        a, b = ((jsondoc.parse(text)[1] or {}) for text in (before, after))
+        rows = []
+        for field in [*a, *(f for f in b if f not in a)]:
+            change = "removed" if field not in b else "added" if field not in a else "changed"
+            if change == "changed" and jsondoc.same(a[field], b[field]):
+                continue
+            values = [jsondoc.compact(doc[field]) if field in doc else None for doc in (a, b)]
+            rows.append({"field": field, "change": change, "old_value": values[0], "new_value": values[1]})
+        out.append(rows)
+    return pd.Series(out, dtype=object)

@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import re
+import sys
 from decimal import Context, Decimal, InvalidOperation, ROUND_HALF_UP
 
 # Keys that make a one-key object an extended-JSON wrapper, with the kind
@@ -51,6 +52,7 @@ _LONG_MAX = 2**63 - 1
 _EPOCH = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
 _DIGITS = re.compile(r"[0-9]+\Z")
 _HALF = re.compile("[\ud800-\udfff]")
+_JSON_NUMBER = re.compile(r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\Z")
 _NUMERIC_TEXT = re.compile(r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\Z")
 
 
@@ -68,10 +70,25 @@ def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")
 
 
+_NUMBERS = {"parse_float": Number, "parse_int": Number, "parse_constant": _reject_constant}
+
+# The standard library's fast scanner has a fixed limit of depth; its scanner in
+# Python only that of the interpreter.
+_deep = json.JSONDecoder(**_NUMBERS)
+_deep.scan_once = json.scanner.py_make_scanner(_deep)
+
+
+def _parse_deep(text: str):
+    usual = sys.getrecursionlimit()
+    sys.setrecursionlimit(usual + 4 * (text.count("[") + text.count("{")))
+    try:
+        return _deep.decode(text)
+    finally:
+        sys.setrecursionlimit(usual)
 
 
 def parse(text):
-    """Parse a body; returns ``(status, value)``.
+    """Parse a body, however deep it nests; returns ``(status, value)``.
 
     status is ``"object"`` for a JSON object, ``"not_object"`` for any other
     valid JSON value and ``"unparseable"`` for text that is not JSON.
@@ -79,10 +96,11 @@ def parse(text):
     if text is None:
         return "unparseable", None
     try:
-        value = json.loads(
-            text, parse_float=Number, parse_int=Number, parse_constant=_reject_constant
-        )
-    except (ValueError, RecursionError):
+        try:
+            value = json.loads(text, **_NUMBERS)
+        except RecursionError:
+            value = _parse_deep(text)
+    except ValueError:
         return "unparseable", None
     if isinstance(value, dict):
         return "object", value
@@ -142,29 +160,36 @@ def inferred_type(value):
 # -- compact JSON text -------------------------------------------------------
 
 
-def compact(value) -> str:
-    """Compact JSON text of a parsed value, numbers exactly as written."""
-    if value is None:
-        return "null"
-    if value is True:
-        return "true"
-    if value is False:
-        return "false"
+def _scalar(value) -> str:
     if isinstance(value, Number):
         return str.__str__(value)
     if isinstance(value, str):
         return json_text(value)
-    if isinstance(value, int):
-        return str(value)
-    if isinstance(value, float):
-        return repr(value)
-    if isinstance(value, list):
-        return "[" + ",".join(compact(v) for v in value) + "]"
-    return (
-        "{"
-        + ",".join(json_text(k) + ":" + compact(v) for k, v in value.items())
-        + "}"
-    )
+    return json.dumps(value)
+
+
+class _Raw(str):
+    """Text that is already JSON."""
+
+
+def compact(value) -> str:
+    """Compact JSON text of a parsed value, numbers exactly as written."""
+    out, left = [], [value]
+    while left:
+        value = left.pop()
+        if isinstance(value, _Raw):
+            out.append(value)
+        elif isinstance(value, (list, dict)):
+            named = isinstance(value, dict)
+            out.append("{" if named else "[")
+            left.append(_Raw("}" if named else "]"))
+            parts = [[_Raw(","), _Raw(json_text(k) + ":"), v] for k, v in value.items()] if named else [[_Raw(","), v] for v in value]
+            if parts:
+                del parts[0][0]
+            left += [x for part in reversed(parts) for x in reversed(part)]
+        else:
+            out.append(_scalar(value))
+    return "".join(out)
 
 
 # -- dates -------------------------------------------------------------------
@@ -240,47 +265,69 @@ def leaves(doc):
     Leaves are values that are not objects, empty objects and wrappers;
     arrays are leaves and are not descended.
     """
-    out = []
-
-    def walk(prefix, obj):
-        for key, value in obj.items():
-            path = path_step(key) if prefix is None else prefix + "." + path_step(key)
-            k = kind(value)
-            if k == "object" and value:
-                walk(path, value)
-            else:
-                out.append((path, k, value_text(value)))
-
-    walk(None, doc)
+    out, left = [], [(None, doc)]
+    while left:
+        path, value = left.pop()
+        k = kind(value)
+        if path is None or (k == "object" and value):
+            prefix = "" if path is None else path + "."
+            left += [(prefix + path_step(key), member) for key, member in reversed(value.items())]
+        else:
+            out.append((path, k, value_text(value)))
     return out
 
 
 # -- schema inference ---------------------------------------------------------
 #
-# A field's type depends only on the set of (path, type) pairs seen at and
-# below it, so documents are reduced to such pairs, the pairs are made
-# distinct by Spark, and the type is rebuilt from the distinct set.  Path
-# steps are "k<key>" for an object member and "a" for an array element.
-
-
-def type_paths(value, prefix=()):
-    """Yield ``(steps, type)`` for a value and everything inside it.
-
-    type is None for JSON null, which marks the path as present but untyped.
-    """
-    t = inferred_type(value)
-    yield prefix, t
-    if t == "struct":
-        for key, member in value.items():
-            yield from type_paths(member, prefix + ("k" + key,))
-    elif t == "array":
-        for element in value:
-            yield from type_paths(element, prefix + ("a",))
+# What is known of a field's type is a node: the short type names of its values
+# and, by key, the nodes of what they hold. An array's elements share one node,
+# under the key None. Nodes of many documents merge into one, whose size follows
+# the variety of the documents. As text, a node is the flat list of its parts
+# with their depth.
+
+
+def type_node():
+    return set(), {}
+
+
+def note_types(node, value) -> None:
+    """Add the types of a value and of everything inside it to a node."""
+    left = [(node, value)]
+    while left:
+        (types, below), value = left.pop()
+        t = inferred_type(value)
+        if t is not None:
+            types.add(t)
+        if t == "struct":
+            left += [(below.setdefault(key, type_node()), member) for key, member in value.items()]
+        elif t == "array":
+            left += [(below.setdefault(None, type_node()), element) for element in value]
+
+
+def node_text(node) -> str:
+    """A node as text, the same for equal nodes."""
+    out, left = [], [(0, None, node)]
+    while left:
+        depth, key, (types, below) = left.pop()
+        out.append([depth, key, sorted(types)])
+        left += [(depth + 1, k, below[k]) for k in sorted(below, key=lambda k: (k is not None, k or ""), reverse=True)]
+    return json.dumps(out, separators=(",", ":"))
+
+
+def merged_nodes(texts):
+    """One node from the texts of several."""
+    root = type_node()
+    for text in texts:
+        path = []
+        for depth, key, types in json.loads(text):
+            del path[depth:]
+            path.append(path[-1][1].setdefault(key, type_node()) if path else root)
+            path[-1][0].update(types)
+    return root
 
 
 def merge_types(types) -> str | None:
-    """Merge the non-null types seen at one path (struct and array aside)."""
-    types = {t for t in types if t is not None}
+    """Merge the types seen at one place (None if there are none)."""
     if not types:
         return None
     if len(types) == 1:
@@ -290,49 +337,29 @@ def merge_types(types) -> str | None:
     return "string"
 
 
-def type_tree(pairs):
-    """Resolve a field's distinct (steps, type) pairs into a type tree.
-
-    The tree is a short type name, ``("array", element)`` or
-    ``("struct", ((name, member), ...))`` with members sorted by name.
-    """
-    root: dict = {"types": set(), "children": {}}
-    for steps, t in pairs:
-        node = root
-        for step in steps:
-            node = node["children"].setdefault(step, {"types": set(), "children": {}})
-        node["types"].add(t)
-
-    def resolve(node):
-        types = {t for t in node["types"] if t is not None}
-        if types == {"struct"}:
-            members = sorted(
-                (step[1:], child) for step, child in node["children"].items() if step.startswith("k")
-            )
-            return ("struct", tuple((name, resolve(child)) for name, child in members))
-        if types == {"array"}:
-            element = node["children"].get("a")
-            return ("array", resolve(element) if element is not None else "string")
-        merged = merge_types(types)
-        if merged is None or merged in ("struct", "array"):
-            return "string"
-        return merged
-
-    return resolve(root)
-
-
-def render_type(tree) -> str:
-    """Spark's short form of a type tree, e.g. ``struct<a:bigint,b:array<string>>``."""
-    if isinstance(tree, str):
-        return tree
-    if tree[0] == "array":
-        return "array<" + render_type(tree[1]) + ">"
-    return "struct<" + ",".join(f"{name}:{render_type(t)}" for name, t in tree[1]) + ">"
-
-
-def build_type(pairs) -> str:
-    """Spark short-form type of one field from its distinct (steps, type) pairs."""
-    return render_type(type_tree(pairs))
+def members(node) -> list:
+    """The named nodes of a struct, sorted by name."""
+    return sorted((item for item in node[1].items() if item[0] is not None), key=lambda item: item[0])
+
+
+def type_text(node) -> str:
+    """Spark's short form of a node's type, e.g. ``struct<a:bigint,b:array<string>>``.
+    What has no typed value is a string."""
+    out, left = [], [node]
+    while left:
+        node = left.pop()
+        if isinstance(node, str):
+            out.append(node)
+            continue
+        t = merge_types(node[0]) or "string"
+        if t == "struct":
+            parts = [x for name, member in members(node) for x in (",", name + ":", member)]
+            left += [">", *reversed(parts[1:]), "struct<"]
+        elif t == "array":
+            left += [">", node[1].get(None, "string"), "array<"]
+        else:
+            out.append(t)
+    return "".join(out)
 
 
 # -- conversion to a target type ---------------------------------------------
@@ -390,16 +417,7 @@ def convert_inferred(value, target):
         bits = 63 if name == "bigint" else 31
         return _integer(value, -(2**bits), 2**bits - 1)
     if name == "double":
-        if k in ("integer", "number"):
-            return Number(value)
-        if k in ("decimal", "long"):
-            inner = str(next(iter(value.values())))
-            try:
-                float(inner)
-            except ValueError:
-                return None
-            return Number(repr(float(inner)))
-        return None
+        return _double(value)
     if name == "decimal":
         if k in ("integer", "number"):
             text = _decimal_text(str.__str__(value), target[1], target[2])
@@ -439,6 +457,8 @@ def convert_declared(value, target):
     decimal: numbers, ``$numberDecimal`` and numeric strings, rounded half-up.
     double: numbers and numeric wrappers.  timestamp: ``$date``.
     boolean: JSON true and false.  date: ISO dates as text or ``$date``.
+    struct and array: member by member and element by element, so a value that
+    doesn't fit leaves its neighbours.
     """
     if value is None:
         return None
@@ -465,15 +485,7 @@ def convert_declared(value, target):
         text = _decimal_text(text, target[1], target[2])
         return None if text is None else Number(text)
     if name == "double":
-        if k in ("integer", "number"):
-            return Number(value)
-        if k in ("decimal", "long"):
-            inner = str(next(iter(value.values())))
-            try:
-                return Number(repr(float(inner)))
-            except ValueError:
-                return None
-        return None
+        return _double(value)
     if name == "boolean":
         return value if k == "boolean" else None
     if name == "timestamp":
@@ -491,9 +503,41 @@ def convert_declared(value, target):
             except ValueError:
                 return None
         return None
+    if name == "struct":
+        return {field: convert_declared(value.get(field), sub) for field, sub in target[1]} if k == "object" else None
+    if name == "array":
+        return [convert_declared(element, target[1]) for element in value] if k == "array" else None
     return None
 
 
+def _double(value):
+    """A finite double from a number or a numeric wrapper, else None."""
+    if kind(value) not in ("integer", "number", "decimal", "long"):
+        return None
+    text = value if isinstance(value, Number) else next(iter(value.values()))
+    if not isinstance(text, str) or not _NUMERIC_TEXT.match(text) or abs(float(text)) == float("inf"):
+        return None
+    return Number(repr(float(text)))
+
+
+def number_text(value):
+    """The text of a number, of a numeric wrapper's content or of a string that
+    holds a JSON number, white space around it allowed; else None."""
+    k = kind(value)
+    if k in ("decimal", "long"):
+        value = next(iter(value.values()))
+    elif k not in ("integer", "number", "string"):
+        return None
+    value = value.strip() if isinstance(value, str) else ""
+    return str(value) if _JSON_NUMBER.match(value) else None
+
+
+def rounded(text, precision: int, scale: int):
+    """A number's text rounded half-up to ``scale`` decimals; None if there is
+    none or if it takes more than ``precision`` digits."""
+    return None if text is None else _decimal_text(text, precision, scale)
+
+
 def integer_text(value):
     """An integer from a JSON integer or a string of ASCII digits, else None."""
     k = kind(value)
@@ -509,3 +553,25 @@ def number_value(value):
     if kind(value) in ("integer", "number"):
         return float(value)
     return None
+
+
+def same(one, other) -> bool:
+    """Whether two parsed values are equal as JSON: numbers by value, objects
+    whatever the order of their keys."""
+    left = [(one, other)]
+    while left:
+        a, b = left.pop()
+        if isinstance(a, dict) and isinstance(b, dict):
+            if a.keys() != b.keys():
+                return False
+            left += [(a[k], b[k]) for k in a]
+        elif isinstance(a, list) and isinstance(b, list):
+            if len(a) != len(b):
+                return False
+            left += zip(a, b)
+        elif isinstance(a, Number) and isinstance(b, Number):
+            if str.__ne__(a, b) and Decimal(a) != Decimal(b):
+                return False
+        elif type(a) is not type(b) or a != b:
+            return False
+    return True

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docflow import session
 from docflow.errors import StageError
@@ -84,7 +85,7 @@ def infer_collection_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     of shop.orders."""
     dump = store(spark, data_dir)
     rows = dump.parsing(dump.scan(DATABASE, COLLECTION))
-    return D.field_type_paths(rows, "body", keys=["database", "collection"]).select(
+    return D.inferred_fields(rows, "body", keys=["database", "collection"]).select(
         "database", "collection", "field", "data_type", "documents"
     )
 
@@ -94,7 +95,7 @@ def sampled_schema_inference(spark: SparkSession, data_dir: str, fraction: float
     rows, to spare a full scan; documents counts the sampled documents."""
     dump = store(spark, data_dir)
     rows = dump.parsing(dump.scan(DATABASE, COLLECTION).sample(fraction=fraction, seed=seed))
-    return D.field_type_paths(rows, "body", keys=["database", "collection"]).select(
+    return D.inferred_fields(rows, "body", keys=["database", "collection"]).select(
         "database", "collection", "field", "data_type", "documents", F.lit(fraction).alias("sampling_ratio")
     )
 
@@ -209,6 +210,36 @@ def extract_with_declared_schema(spark: SparkSession, data_dir: str) -> DataFram
     return result.df
 
 
+NESTED_ORDERS = (
+    "_id string, shipping struct<city:string,zip:string,geo:struct<lat:double,lon:double>>, "
+    "items array<struct<sku:string,qty:bigint,price:double>>, tags array<string>"
+)
+
+
+def extract_with_nested_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract shop.orders typed by a declared schema with nested objects and
+    arrays; a value that doesn't fit becomes null, its neighbours stay."""
+    source = store(spark, data_dir).collection(DATABASE, COLLECTION)
+    schema = T.StructType.fromDDL(NESTED_ORDERS)
+    return extract(spark, source, view=view_name("orders_nested"), schema=schema, enforce_schema=True).df
+
+
+def extract_with_source_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract only the larger orders that went through, and of them only status,
+    total and currency, by a filter and a projection among the read options."""
+    reg = _registry_row(spark, data_dir, DATABASE, COLLECTION)
+    options = {
+        **dict(reg["read_options"] or {}),
+        "filter": '{"total": {"$gte": 500}, "status": {"$nin": ["CANCELLED", "REFUNDED"]}}',
+        "projection": '{"status": 1, "total": 1, "currency": 1}',
+    }
+    wanted = {"_id": "string", "status": "string", "total": "double", "currency": "string"}
+    declared = T.StructType([T.StructField(name, T.StringType()) for name in wanted])
+    source = store(spark, data_dir).collection(DATABASE, COLLECTION, options=options)
+    df = extract(spark, source, view=view_name("large_orders"), schema=declared).df
+    return df.select(*[(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in wanted.items()])
+
+
 def paid_orders_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid orders of shop.orders (status text, trimmed and case-folded,
     equal to 'paid') with their order number and customer id."""
@@ -252,7 +283,7 @@ def quarantine_malformed_documents(spark: SparkSession, data_dir: str) -> DataFr
 def infer_events_props_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested schema of the JSON properties of the shared events table."""
     events = session.spread_for_python(table(spark, data_dir, "events").select("props"))
-    return D.field_type_paths(events, "props").select("field", "data_type", F.col("documents").alias("rows"))
+    return D.inferred_fields(events, "props").select("field", "data_type", F.col("documents").alias("rows"))
 
 
 # Reference SQL (DuckDB over the same tables).

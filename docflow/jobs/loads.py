@@ -124,6 +124,47 @@ def write_and_continue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nest each order's customer and sorted lines in it, and load the documents
+    into a new collection."""
+    lines = table(spark, data_dir, "lineitem").select(
+        F.col("l_orderkey").alias("_id"),
+        F.struct(
+            F.col("l_linenumber").alias("number"), F.col("l_partkey").alias("part"), F.col("l_quantity").alias("quantity"),
+            F.col("l_extendedprice").alias("price"), F.col("l_shipdate").alias("shipped"),
+        ).alias("line"),
+    )
+    lines = lines.groupBy("_id").agg(F.sort_array(F.collect_list("line")).alias("lines"))
+    orders = table(spark, data_dir, "orders").select(
+        F.col("o_orderkey").alias("_id"), F.col("o_orderstatus").alias("status"), F.col("o_totalprice").alias("total"),
+        F.col("o_orderdate").alias("ordered"), F.col("o_custkey").alias("key"),
+    )
+    customers = table(spark, data_dir, "customer").select(
+        F.col("c_custkey").alias("key"), F.struct(F.col("c_custkey").alias("key"), F.col("c_name").alias("name"), F.col("c_mktsegment").alias("segment")).alias("customer")
+    )
+    documents = orders.join(customers, "key", "left").join(lines, "_id", "left").select(
+        "_id", "status", "total", "ordered", "customer", F.coalesce("lines", F.array().cast(lines.schema["lines"].dataType)).alias("lines")
+    )
+    place = target(spark, "orders", "documents")
+    load(spark, documents, place)
+    return place.load(spark)
+
+
+ORDER_DOCUMENTS_SQL = """
+SELECT o_orderkey AS _id, o_orderstatus AS status, o_totalprice AS total, o_orderdate AS ordered,
+       CASE WHEN c_custkey IS NOT NULL THEN {'key': c_custkey, 'name': c_name, 'segment': c_mktsegment} END AS customer,
+       coalesce(lines, []) AS lines
+FROM orders LEFT JOIN customer ON c_custkey = o_custkey
+LEFT JOIN (
+  SELECT l_orderkey, list({'number': l_linenumber, 'part': l_partkey, 'quantity': l_quantity,
+                           'price': l_extendedprice, 'shipped': l_shipdate}
+              ORDER BY l_linenumber NULLS FIRST, l_partkey NULLS FIRST, l_quantity NULLS FIRST,
+                       l_extendedprice NULLS FIRST, l_shipdate NULLS FIRST) AS lines
+  FROM lineitem GROUP BY l_orderkey
+) ON l_orderkey = o_orderkey
+"""
+
+
 def load_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics of a load of view 'typed_view' partitioned by flag in
     mode Overwrite: input view, keys, lower-case mode and rows written."""

@@ -118,8 +118,10 @@ def extract(
         stats["outputColumns"] = len(df.columns)
         if persist:
             stats["records"] = views.persist_and_count(df, storage_level)
-        # Asking a shuffled frame for its partitions would run it.
-        stats["numPartitions"] = num_partitions or df.rdd.getNumPartitions()
+        # Asking a shuffled frame for its partitions would run it, so those are
+        # the planned ones.
+        planned = int(spark.conf.get("spark.sql.shuffle.partitions")) if partition_by else None
+        stats["numPartitions"] = num_partitions or planned or df.rdd.getNumPartitions()
     except StageError as exc:
         exc.stats = {**stats, **exc.stats}
         raise

@@ -10,17 +10,17 @@ shuffle and the files.  The stage returns its input frame, not the
 repartitioned one, so callers can keep working with it.
 
 Writes go through Spark's commit protocol (version 1 of the file output
-committer), so a write that stops midway leaves no committed rows; rerunning
-an overwrite replaces whatever the target holds.
-
-Overwriting a target with a frame that reads from it would delete the input
-before it is read.  The stage therefore looks at the frame's input files: if
-any lie under the target it refuses before anything is deleted, or, with
-``on_self_overwrite="detach"``, first writes a reliable checkpoint of the
-input to the shared checkpoint folder and overwrites from that copy.  A
-cached input headed for an existing target is always detached that way: the
-cache may hide its files and can be lost with an executor, while the
-checkpoint is written from it before anything is deleted.
+committer), so a write that stops midway leaves no committed rows.
+
+An overwrite never removes old rows before the new ones are safe.  For a file
+target the new version is first written in full beside the old one; then
+Spark's overwrite clears the target and the finished files are moved in.  A
+write that fails leaves the old rows as they were, and the input may read from
+the target itself.  A connector replaces its rows by its own means, so an input
+that might read from it is first copied to the shared checkpoint folder.
+
+By default an uncached input that reads from its own target is refused, as that
+is more often a mistake than meant; ``on_self_overwrite="detach"`` allows it.
 """
 
 from __future__ import annotations
@@ -116,21 +116,29 @@ def load(
             return LoadResult(df, stats)
         if exists and spark_mode == "errorifexists":
             raise StageError(f"target {target.label} already exists")
-        if exists and spark_mode == "overwrite":
-            out = _guard_self_overwrite(spark, df, out, target, on_self_overwrite, num_partitions, partition_by)
+        replaces = exists and spark_mode == "overwrite"
+        if replaces and on_self_overwrite != "detach" and _reads_from(spark, df, target) and not _is_cached(df):
+            raise StageError(SELF_OVERWRITE)
+        if not target.is_files and spark_mode == "overwrite" and _may_read_connector(df):
+            session.checkpoint_root(spark)
+            out = layout.distribute(df.checkpoint(eager=True), num_partitions, partition_by)
         observation = Observation(f"docflow_load_{uuid.uuid4().hex}")
         observed = out.observe(observation, F.count(F.lit(1)).alias("rows"))
         options = target.write_options()
         if target.is_files:
             options = {**COMMIT_OPTIONS, **options}
-        writer = observed.write.format(target.format).mode(spark_mode).options(**options)
+        writer = observed.write.format(target.format).mode("errorifexists" if replaces else spark_mode).options(**options)
         if partition_by and num_partitions is None:
             writer = writer.partitionBy(*partition_by)
         try:
-            if target.is_files:
+            if replaces:
+                _replace(spark, writer, target)
+            elif target.is_files:
                 writer.save(target.path)
             else:
                 writer.save()
+        except StageError:
+            raise
         except Exception as exc:
             raise StageError(f"load into {target.label} failed: {type(exc).__name__}") from exc
         stats["recordsWritten"] = int(observation.get.get("rows", 0))
@@ -140,15 +148,40 @@ def load(
         raise
 
 
-def _guard_self_overwrite(spark, df, out, target, policy, num_partitions, partition_by):
+def _reads_from(spark: SparkSession, df: DataFrame, target: Collection) -> bool:
     root = session.qualified(spark, target.path)
-    files = [session.qualified(spark, unquote(f)) for f in df.inputFiles()]
-    reads_target = any(_under(f, root) for f in files)
-    cached = _is_cached(df)
-    if not reads_target and not cached:
-        return out
-    if reads_target and not cached and policy != "detach":
-        raise StageError(SELF_OVERWRITE)
-    session.checkpoint_root(spark)
-    detached = df.checkpoint(eager=True)
-    return layout.distribute(detached, num_partitions, partition_by)
+    return any(_under(session.qualified(spark, unquote(f)), root) for f in df.inputFiles())
+
+
+def _may_read_connector(df: DataFrame) -> bool:
+    """False when the frame surely reads nothing but files and local rows."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    for k in range(leaves.size()):
+        leaf = leaves.apply(k)
+        kind = leaf.getClass().getSimpleName()
+        if kind == "LogicalRelation":
+            kind = leaf.relation().getClass().getSimpleName()
+        if kind not in ("HadoopFsRelation", "LocalRelation", "Range", "OneRowRelation"):
+            return True
+    return False
+
+
+def _replace(spark: SparkSession, writer, target: Collection) -> None:
+    """Write a new version beside the target, then put it in its place."""
+    folder, _, name = target.path.rpartition("/")
+    version = f".{name}-{uuid.uuid4().hex[:12]}"
+    beside = f"{folder}/{version}"
+    try:
+        writer.save(beside)
+    except Exception:
+        session.remove_own(spark, beside)
+        raise
+    try:
+        # Partitioned, an empty table has no files; so this only clears the target.
+        spark.createDataFrame([], "a int, b int").write.partitionBy("b").mode("overwrite").parquet(target.path)
+        session.move_entries(spark, beside, target.path)
+    except Exception as exc:
+        raise StageError(f"load into {target.label} stopped while replacing it; rows not yet there are in {version} beside it") from exc
+    session.remove_own(spark, beside)
+    # Frames cached over the target show its new rows.
+    spark.catalog.refreshByPath(target.path)

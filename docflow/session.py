@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +50,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def move_entries(spark: SparkSession, source: str, target: str) -> None:
+    """Move what a write has left in one folder into another."""
+    fs, folder = _fs_path(spark, source)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if name != "_SUCCESS" and not fs.rename(status.getPath(), path(_fs_path(spark, target)[1], name)):
+            raise OSError(f"{name} can't be moved")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has just written."""
+    fs, folder = _fs_path(spark, path)
+    fs.delete(folder, True)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The fully qualified form of a path, for comparing locations."""
     fs, hpath = _fs_path(spark, path)
@@ -93,25 +108,3 @@ def spread_for_python(df):
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
-
-
-def input_bytes(spark: SparkSession, df) -> int:
-    """Total size of the files a frame reads, from file-system metadata.
-
-    Sizes come from one listing per folder rather than one status call per
-    file, so a dump of many thousands of files costs a few list requests."""
-    # inputFiles() gives URIs, so folders are parsed as URIs and names are
-    # compared decoded (partition folders may hold escaped characters).
-    wanted: dict[str, set] = {}
-    for f in df.inputFiles():
-        folder, _, name = f.rpartition("/")
-        wanted.setdefault(folder, set()).add(unquote(name))
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for folder, names in wanted.items():
-        hpath = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(folder))
-        for status in hpath.getFileSystem(conf).listStatus(hpath):
-            if str(status.getPath().getName()) in names:
-                total += int(status.getLen())
-    return total

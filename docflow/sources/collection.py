@@ -27,6 +27,10 @@ JSON_WRITE_OPTIONS = {
 JSON_READ_OPTIONS = {"mode": "FAILFAST"}
 
 
+# Sub-folders of collections that are upserted into; see docflow.operators.upsert.
+FOLDER = "_folder"
+
+
 @dataclass(frozen=True)
 class Collection:
     """One collection of a store, reachable through a Spark data source."""
@@ -73,6 +77,10 @@ class Collection:
 
     def load(self, spark, schema=None):
         """The collection as a frame (file collections read their folder)."""
+        return self.with_folders(spark, schema).drop(FOLDER)
+
+    def with_folders(self, spark, schema=None):
+        """The same with the sub-folder of each row, where there are any."""
         r = self.reader(spark, schema)
         return r.load(self.path) if self.is_files else r.load()
 

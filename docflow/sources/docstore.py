@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from docflow import session
 from docflow.functions import documents as D
+from docflow.functions import store_options
 
 log = logging.getLogger(__name__)
 
@@ -34,9 +35,6 @@ class DocumentStore:
 
     frame: DataFrame
     body: str = "body"
-    # True when ``frame`` is already spread over the cores (see
-    # :func:`docflow.session.spread_for_python`), so reads skip the check.
-    spread: bool = False
 
     @classmethod
     def read(cls, spark: SparkSession, path: str, format: str = "parquet", options: dict | None = None):
@@ -52,7 +50,7 @@ class DocumentStore:
         """Rows ready for per-body Python work (see
         :func:`docflow.session.spread_for_python`); filters stay below."""
         frame = self.frame if frame is None else frame
-        return frame if self.spread else session.spread_for_python(frame)
+        return session.spread_for_python(frame)
 
     def with_status(self, frame: DataFrame | None = None) -> DataFrame:
         """Rows with ``body_status``: object, not_object or unparseable."""
@@ -79,16 +77,10 @@ class DocumentStore:
     def infer_all(self) -> dict:
         """``{(database, collection): (documents, schema)}`` for every
         collection of the dump, from a single pass over the bodies."""
-        rows = D.collection_schemas(self.parsing(), self.body).collect()
-        documents: dict = {}
         fields: dict = {}
-        for r in rows:
-            key = (r["database"], r["collection"])
-            if r["field"] is None:
-                documents[key] = r["documents"]
-            else:
-                fields.setdefault(key, []).append(r)
-        return {key: (documents.get(key, 0), D.schema_from_paths(fields.get(key, []))) for key in documents}
+        for r in D.field_types(self.parsing(), self.body, KEY_COLUMNS).collect():
+            fields.setdefault((r["database"], r["collection"]), []).append(r)
+        return {key: (sum(r["documents"] for r in rows if r["field"] is None), D.schema_of(rows)) for key, rows in fields.items()}
 
     def is_split_by_collection(self) -> bool:
         """True when every file of the dump already sits under
@@ -115,7 +107,7 @@ class StoreCollection:
     """One collection of a :class:`DocumentStore`, read with inferred columns.
 
     Columns and types follow the inference rules of
-    :func:`docflow.functions.jsondoc.type_tree`: wrappers become string,
+    :func:`docflow.functions.jsondoc.type_text`: wrappers become string,
     timestamp, decimal(38,18) or bigint; conflicting types become string.
     ``carry`` names dump columns (such as ``doc_id``) kept next to the
     document's own, under the prefix ``_store_``.
@@ -134,23 +126,30 @@ class StoreCollection:
 
     def rows(self) -> DataFrame:
         """The collection's rows as stored; bodies that are not JSON objects
-        drop out of inference and parsing on their own."""
-        return self.store.parsing(self.store.scan(self.database, self.name))
+        drop out of inference and parsing on their own.  A ``filter`` among
+        the read options leaves only the documents that meet it."""
+        rows = self.store.parsing(self.store.scan(self.database, self.name))
+        meets = store_options.meeting(self.options)
+        return rows.where(meets(F.col(self.store.body))) if meets else rows
+
+    def _kept(self, schema: T.StructType) -> T.StructType:
+        """The columns that a ``projection`` among the read options keeps."""
+        names = store_options.projected(self.options)
+        return schema if names is None else T.StructType([f for f in schema.fields if f.name in names])
 
     def infer_schema(self, sampling_ratio: float | None = None, seed: int = 17) -> T.StructType:
-        """The inferred schema; the distinct type paths it is built from are
+        """The inferred schema; the type summaries it is built from are
         bounded by the variety of the documents, not their number."""
         rows = self.rows()
         if sampling_ratio is not None and sampling_ratio < 1.0:
             rows = rows.sample(fraction=sampling_ratio, seed=seed)
-        collected = D.field_type_paths(rows, self.store.body).select("field", "paths").collect()
-        return D.schema_from_paths(collected)
+        return D.schema_of(D.field_types(rows, self.store.body).collect())
 
     def read(self, spark: SparkSession, schema: T.StructType | None = None, declared: bool = False) -> DataFrame:
         """The collection as a frame: inferred columns, or the given schema
         when ``declared`` (values that don't fit become null)."""
         if schema is None:
-            schema = self.schema if self.schema is not None else self.infer_schema()
+            schema = self._kept(self.schema if self.schema is not None else self.infer_schema())
         _require_case_sensitivity(spark, schema)
         carried = [F.col(c).alias(f"_store_{c}") for c in self.carry]
         parsed = self.rows().select(*carried, D.typed_document(F.col(self.store.body), schema, declared).alias("_doc"))

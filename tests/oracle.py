@@ -33,12 +33,12 @@ def normal(value):
         return ("ts", value.isoformat())
     if isinstance(value, decimal.Decimal):
         return ("dec", str(value.normalize()) if value == value else "NaN")
+    if hasattr(value, "asDict"):
+        value = value.asDict()
     if isinstance(value, (list, tuple)):
         return tuple(normal(v) for v in value)
     if isinstance(value, dict):
         return tuple(sorted((k, normal(v)) for k, v in value.items()))
-    if hasattr(value, "asDict"):
-        return normal(tuple(value))
     return value
 
 

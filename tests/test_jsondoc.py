@@ -48,12 +48,12 @@ def test_dates_in_both_forms():
 
 
 def _infer(bodies):
-    pairs = set()
+    texts = []
     for b in bodies:
-        doc = J.parse(b)[1]
-        for steps, t in J.type_paths(doc["v"]):
-            pairs.add((steps, t))
-    return J.build_type(pairs)
+        node = J.type_node()
+        J.note_types(node, J.parse(b)[1]["v"])
+        texts.append(J.node_text(node))
+    return J.type_text(J.merged_nodes(texts))
 
 
 def test_inference_merge_rules():

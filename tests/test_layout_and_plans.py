@@ -49,7 +49,7 @@ def test_collection_filters_reach_the_parquet_scan(spark, sf001):
     store = DocumentStore(dump(spark, sf001))
     plan = plan_text(store.scan("shop", "orders").select("doc_id", "body"))
     assert "EqualTo(database,shop)" in plan and "EqualTo(collection,orders)" in plan
-    assert "ReadSchema: struct<doc_id:string,database:string,collection:string,body:string>" in plan or "body" in plan
+    assert "ReadSchema: struct<doc_id:string,database:string,collection:string,body:string>" in plan
 
 
 def test_python_work_is_arrow_batched(spark, sf001):

@@ -7,10 +7,26 @@ import os
 
 import pytest
 
-from docflow.functions import jsondoc
 from docflow.jobs import collections as collection_jobs
 from docflow.jobs import profiles
 from tests.oracle import assert_same
+from tests.test_jobs import _independent_schema, _loads
+
+WRAPPERS = {"$oid": "oid", "$date": "date", "$numberDecimal": "decimal", "$numberLong": "long"}
+
+
+def kind(value) -> str:
+    """The JSON kind of a value as the test's own reader gives it."""
+    if isinstance(value, tuple):
+        return "integer" if value[0] == "int" else "number"
+    if isinstance(value, dict):
+        return WRAPPERS.get(next(iter(value)), "object") if len(value) == 1 else "object"
+    return {bool: "boolean", str: "string", list: "array"}[type(value)]
+
+
+def is_json(body) -> bool:
+    """Whether a body that isn't an object is JSON at all."""
+    return _loads(body) is not None or body.strip(" \t\n\r") == "null"
 
 
 @pytest.fixture(scope="module", params=["odd", "sf0.01"])
@@ -28,7 +44,7 @@ def test_collection_sizes(spark, folder):
         w = want[(r["database"], r["collection"])]
         w[0] += 1
         w[1].add(r["doc_id"])
-        w[2] += jsondoc.parse(r["body"])[0] == "object"
+        w[2] += isinstance(_loads(r["body"]), dict)
         w[3] += len(r["body"].encode("utf-8"))
         w[4] = r["synced_at"] if w[4] is None else min(w[4], r["synced_at"])
         w[5] = r["synced_at"] if w[5] is None else max(w[5], r["synced_at"])
@@ -42,16 +58,14 @@ def test_field_presence_and_conflicts(spark, folder):
     kinds = collections.defaultdict(set)
     valued = collections.Counter()
     for r in dump_rows(spark, folder):
-        status, doc = jsondoc.parse(r["body"])
-        if status != "object":
-            continue
-        for key, value in doc.items():
+        doc = _loads(r["body"])
+        for key, value in doc.items() if isinstance(doc, dict) else ():
             k = (r["database"], r["collection"], key)
             presence[k] += 1
             if value is None:
                 nulls[k] += 1
             else:
-                kinds[k].add(jsondoc.kind(value))
+                kinds[k].add(kind(value))
                 valued[k] += 1
     got = {(r[0], r[1], r[2]): (r[3], r[4]) for r in profiles.field_presence_profile(spark, folder).collect()}
     assert got == {k: (n, nulls[k]) for k, n in presence.items()}
@@ -63,9 +77,9 @@ def test_quarantine_plus_documents_is_the_whole_dump(spark, folder):
     rows = dump_rows(spark, folder)
     quarantined = collection_jobs.quarantine_malformed_documents(spark, folder).collect()
     want = sorted(
-        (r["doc_id"], r["body"], "unparseable" if jsondoc.parse(r["body"])[0] == "unparseable" else "not_object")
+        (r["doc_id"], r["body"], "not_object" if is_json(r["body"]) else "unparseable")
         for r in rows
-        if jsondoc.parse(r["body"])[0] != "object"
+        if not isinstance(_loads(r["body"]), dict)
     )
     assert sorted((r["doc_id"], r["body"], r["reason"]) for r in quarantined) == want
 
@@ -84,16 +98,6 @@ def test_profiles_match_reference_sql(spark, folder, job, sql):
 
 
 def test_inferred_schema_of_orders(spark, folder):
-    pairs = collections.defaultdict(set)
-    docs = collections.Counter()
-    for r in dump_rows(spark, folder):
-        if (r["database"], r["collection"]) != ("shop", "orders"):
-            continue
-        status, doc = jsondoc.parse(r["body"])
-        if status != "object":
-            continue
-        for key, value in doc.items():
-            docs[key] += 1
-            pairs[key].update(jsondoc.type_paths(value))
+    bodies = [r["body"] for r in dump_rows(spark, folder) if (r["database"], r["collection"]) == ("shop", "orders")]
     got = {r["field"]: (r["data_type"], r["documents"]) for r in collection_jobs.infer_collection_schema(spark, folder).collect()}
-    assert got == {k: (jsondoc.build_type(v), docs[k]) for k, v in pairs.items()}
+    assert got == _independent_schema(bodies)
