@@ -13,7 +13,6 @@ import hashlib
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from docflow.llm import repeats, text_bytes
@@ -21,6 +20,7 @@ from docflow.llm.passages import as_part
 from docflow.llm.suffix_array import common_prefixes, suffix_array
 
 ANCHOR = 20
+SLICE = 50_000
 _RANK = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -138,28 +138,35 @@ def without_copies(docs: DataFrame, size: int = 50) -> DataFrame:
                     keys += value
             keys, more = text_bytes.mixed(keys), text_bytes.mixed(more)
             ids, owners = (np.repeat(rows[c].to_numpy()[some], count) for c in ("id", "owner"))
-            frame = repeats.dealt(keys, more, ids, owners, place, parts)
-            part = (text_bytes.mixed(keys ^ np.uint64(0xA5A5A5A5A5A5A5A5)) % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            cuts = np.append(0, np.cumsum([len(k) // 8 for k in frame["keys"]]))
-            packed = [pa.compress(around[order[a:b]].tobytes(), "zstd", asbytes=True) for a, b in zip(cuts[:-1], cuts[1:])]
-            out.append(frame.assign(around=packed))
+            out.append(repeats.dealt(keys, more, ids, owners, place, parts, around=around))
         return pd.concat(out) if out else pd.DataFrame(columns=columns)
 
     def judge(frame: pd.DataFrame) -> pd.DataFrame:
-        sizes = frame["keys"].str.len() // 8 * (reach + size)
-        frame["around"] = [pa.decompress(a, n, "zstd", asbytes=True) for a, n in zip(frame["around"], sizes)]
         kinds = {"keys": np.uint64, "more": np.uint64, "ids": np.int64, "owners": np.int64, "places": np.int32, "around": np.uint8}
         keys, more, ids, owners, places, around = repeats.unpacked(frame, **kinds)
         around = around.reshape(-1, reach + size)
         order = np.lexsort((ids, more, keys))
-        keys, more, ids, owners, places, around = (x[order] for x in (keys, more, ids, owners, places, around))
+        ends = np.append(np.flatnonzero(np.diff(keys[order])) + 1, len(keys))
+        gone, at = [], 0
+        while at < len(keys):
+            # Whole keys, some thousands of entries at a time.
+            end = int(ends[min(np.searchsorted(ends, at + SLICE), len(ends) - 1)])
+            some = order[at:end]
+            entry, start = copies(keys[some], more[some], ids[some], around[some])
+            gone.append((some[entry], start))
+            at = end
+        entry, start = (np.concatenate([g[k] for g in gone]) for k in (0, 1))
+        return repeats.homed(owners[entry], places[entry] - reach + start, parts)
+
+    def copies(keys, more, ids, around) -> tuple[np.ndarray, np.ndarray]:
+        """The strings that also start in a row of smaller id: entries, sorted by
+        key, surroundings and id, and the string's place in the surroundings."""
         new_key = np.append(True, np.diff(keys) != 0)
         new = new_key | np.append(True, np.diff(more) != 0)
         same = np.cumsum(new) - 1
         first = np.flatnonzero(new)
         # Equal surroundings: every string of a later document goes.
-        blank = np.column_stack([np.zeros(len(first), np.int64), np.cumsum(around[first] == 0, axis=1)])
+        blank = np.column_stack([np.zeros(len(first), np.uint8), np.cumsum(around[first] == 0, axis=1, dtype=np.uint8)])
         whole = blank[:, size:] == blank[:, : reach + 1]
         later = np.flatnonzero(ids > ids[first][same])
         entry, start = np.nonzero(outer(whole)[same[later]])
@@ -178,8 +185,7 @@ def without_copies(docs: DataFrame, size: int = 50) -> DataFrame:
             count = high - low
             step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
             gone.append((alike[by_kind[np.repeat(low, count) + step]], np.repeat(start, count)))
-        entry, start = (np.concatenate([g[k] for g in gone]) for k in (0, 1))
-        return repeats.homed(owners[entry], places[entry] - reach + start, parts)
+        return tuple(np.concatenate([g[k] for g in gone]) for k in (0, 1))
 
     def cut(rows: pd.DataFrame, places: list) -> pd.DataFrame:
         out = []

@@ -127,8 +127,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: int = 80) ->
                 yield pa.RecordBatch.from_arrays(columns, ["id", "n", "node"])
 
     def band(batches: Iterator) -> Iterator:
+        seen: set = set()
         for batch in batches:
-            seen: set = set()
             for part in text_bytes.parts(batch.column("text")):
                 keys, begin = shingle_sets(part, shingle)
                 own = nodes(keys, begin)
@@ -137,7 +137,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: int = 80) ->
                     found, sketch = table_keys(keys, begin)
                     number, wide = np.repeat(own[new], SIDE * SIDE), np.repeat(sketch[new], SIDE * SIDE, axis=0)
                     short, more = (np.ascontiguousarray(wide[:, k : k + 8]).view(np.int64).ravel() for k in (0, 8))
-                    frame = repeats.dealt(found[new].ravel(), more, short, number, np.zeros(len(number)), parts)
+                    frame = repeats.dealt(found[new].ravel() & np.uint64(2**40 - 1), more, short, number, np.zeros(len(number)), parts)
                     frame["places"] = b""
                     yield pa.RecordBatch.from_pandas(frame, preserve_index=False).cast(dealt)
 
@@ -145,14 +145,27 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: int = 80) ->
 
     def candidates(frame: pd.DataFrame) -> pd.DataFrame:
         keys, more, short, own = repeats.unpacked(frame, keys=np.uint64, more=np.int64, ids=np.int64, owners=np.int64)
-        order = np.lexsort((text_bytes.mixed(own.view(np.uint64) ^ keys), keys))
+        order = np.lexsort((own, keys))
         keys, more, short, own = (x[order] for x in (keys, more, short, own))
-        first = np.append(True, np.diff(keys) != 0)
-        lead = np.flatnonzero(first)[np.cumsum(first) - 1]
-        pair = np.flatnonzero(own != own[lead])
-        sketch = lambda at: np.column_stack([short[at], more[at]]).view(np.uint8)
-        pair = pair[(sketch(pair) == sketch(lead[pair])).sum(axis=1) >= SKETCH * 5 // 16]
-        return pd.DataFrame({"a": own[pair], "b": own[lead[pair]]}).drop_duplicates()
+        sketch, out = np.column_stack([short, more]).view(np.uint8), []
+        group = np.cumsum(np.append(True, np.diff(keys) != 0)) - 1
+        # Nodes with a key are compared with its smallest one, the same for most
+        # keys of a large group. Any that are unlike it are then compared with all
+        # others of the key in turn, until each has been matched or has led.
+        here, alone = np.arange(len(own)), np.ones(len(own), bool)
+        while len(here):
+            waits = here[alone[here]]
+            lead = np.full(group[-1] + 1, -1)
+            lead[group[waits[::-1]]] = waits[::-1]
+            here = here[lead[group[here]] >= 0]
+            first = lead[group[here]]
+            alike = (sketch[here] == sketch[first]).sum(axis=1) >= SKETCH * 5 // 16
+            pair, first = here[alike], first[alike]
+            alone[pair] = False
+            apart = own[pair] != own[first]
+            out.append(pd.DataFrame({"a": own[pair][apart], "b": own[first][apart]}).drop_duplicates())
+            here = here[np.bincount(group[here[alone[here]]], minlength=group[-1] + 1)[group[here]] > 0]
+        return pd.concat(out).drop_duplicates()
 
     described = settled(texts.mapInArrow(describe, "id long, n long, node long"))
     pairs = texts.mapInArrow(band, repeats.DEALT).groupBy("part").applyInPandas(candidates, "a long, b long")
@@ -163,10 +176,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: int = 80) ->
     members = settled(members.withColumn("home", F.pmod("node", F.lit(parts)).cast("int")))
 
     def squeeze(batches: Iterator) -> Iterator:
+        seen: set = set()
         for batch in batches:
             found = [nodes(*shingle_sets(part, shingle)) for part in text_bytes.parts(batch.column("text"))]
             own = np.concatenate(found or [np.zeros(0, np.int64)])
-            raw = [(t or "").encode() for t in batch.column("text").to_pylist()]
+            new = np.array([n not in seen and not seen.add(n) for n in own.tolist()], bool)
+            own = own[new]
+            raw = [(t or "").encode() for t in batch.column("text").filter(pa.array(new)).to_pylist()]
             packed = [pa.compress(t, "zstd", asbytes=True) for t in raw]
             columns = [pa.array((own % parts).astype(np.int32)), pa.array(own), pa.array([len(t) for t in raw], pa.int64()), pa.array(packed, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["home", "node", "size", "text"])

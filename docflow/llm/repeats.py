@@ -6,13 +6,14 @@ anchor that occurs once can't lie in a repeated passage. Only passages around
 anchors that recur are then compared, and those that also start earlier are
 marked. Last, the marks meet the texts.
 
-Anchors and passages travel as packed arrays, dealt by hash to as many parts as
-the session has shuffle partitions, so one row stands for thousands of them.
+Anchors and passages travel as packed arrays, dealt by hash to parts whose number
+follows the size of the texts, so one row stands for thousands of them.
 Texts and marks meet in groups by the hash of the row, and travel compressed.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -28,8 +29,14 @@ PLACES = "home int, owners binary, places binary"
 DEALT = "part int, keys binary, more binary, ids binary, owners binary, places binary"
 
 
+PART_CHARS = 8_000_000
+
+
 def part_count(docs: DataFrame) -> int:
-    return int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Parts of about ``PART_CHARS`` characters of text each, one for every
+    shuffle partition at least."""
+    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(chars / PART_CHARS))
 
 
 def with_owner(docs: DataFrame) -> DataFrame:
@@ -40,28 +47,50 @@ def with_owner(docs: DataFrame) -> DataFrame:
     )
 
 
-def dealt(keys, more, ids, owners, places, parts: int) -> pd.DataFrame:
-    """Entries packed by the part that their key falls to."""
-    part = (text_bytes.mixed(keys ^ np.uint64(0xA5A5A5A5A5A5A5A5)) % np.uint64(parts)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    cuts = np.searchsorted(part[order], np.arange(parts + 1))
-    columns = [x[order] for x in (keys, more, ids, owners, places.astype(np.int32))]
-    rows = [(p, *[x[a:b].tobytes() for x in columns]) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
-    return pd.DataFrame(rows, columns=["part", "keys", "more", "ids", "owners", "places"])
+STEPS = {"ids", "owners", "places"}  # columns that are kept as differences
 
 
-def homed(owners, places, parts: int) -> pd.DataFrame:
-    """Places packed by the group in which their text will be."""
-    home = owners.view(np.uint64) % np.uint64(parts)
-    order = np.argsort(home, kind="stable")
-    cuts = np.searchsorted(home[order], np.arange(parts + 1, dtype=np.uint64))
-    owners, places = owners[order], places[order].astype(np.int32)
-    rows = [(h, owners[a:b].tobytes(), places[a:b].tobytes()) for h, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
-    return pd.DataFrame(rows, columns=["home", "owners", "places"])
+def packed(name: str, values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes: all first bytes, all second ones and so on.
+    The length of what is compressed stands in front."""
+    if name in STEPS:
+        values = np.diff(values, prepend=values.dtype.type(0))
+    raw = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.dtype.itemsize).T.tobytes()
+    return len(raw).to_bytes(4, "little") + pa.compress(raw, "zstd", asbytes=True)
 
 
 def unpacked(frame: pd.DataFrame, **kinds) -> list[np.ndarray]:
-    return [np.frombuffer(b"".join(frame[name]), kind) for name, kind in kinds.items()]
+    """The numbers of each column of packed arrays."""
+    out = []
+    for name, kind in kinds.items():
+        found = []
+        for value in frame[name]:
+            size = int.from_bytes(value[:4], "little")
+            raw = np.frombuffer(pa.decompress(value[4:], size, "zstd", asbytes=True) if size else b"", np.uint8)
+            numbers = np.ascontiguousarray(raw.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+            found.append(np.cumsum(numbers, dtype=kind) if name in STEPS else numbers)
+        out.append(np.concatenate(found) if found else np.zeros(0, kind))
+    return out
+
+
+def _dealt(part: np.ndarray, parts: int, name: str, columns: dict[str, np.ndarray]) -> pd.DataFrame:
+    order = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[order], np.arange(parts + 1, dtype=part.dtype))
+    columns = {c: x[order] for c, x in columns.items()}
+    rows = [(p, *[packed(c, x[a:b].ravel()) for c, x in columns.items()]) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+    return pd.DataFrame(rows, columns=[name, *columns])
+
+
+def dealt(keys, more, ids, owners, places, parts: int, **others) -> pd.DataFrame:
+    """Entries packed by the part that their key falls to."""
+    part = text_bytes.mixed(keys ^ np.uint64(0xA5A5A5A5A5A5A5A5)) % np.uint64(parts)
+    columns = {"keys": keys, "more": more, "ids": ids, "owners": owners, "places": places.astype(np.int32)}
+    return _dealt(part, parts, "part", columns | others)
+
+
+def homed(owners, places, parts: int) -> pd.DataFrame:
+    """Places packed by the group in which their text will be."""
+    return _dealt(owners.view(np.uint64) % np.uint64(parts), parts, "home", {"owners": owners, "places": places.astype(np.int32)})
 
 
 def recurring(rows: DataFrame, anchors: Callable[[Part], tuple], parts: int, across: bool) -> DataFrame:
@@ -75,7 +104,8 @@ def recurring(rows: DataFrame, anchors: Callable[[Part], tuple], parts: int, acr
             row = np.concatenate([first + r for first, r, _, _ in found] or [np.zeros(0, np.int64)])
             if len(row):
                 place, keys = (np.concatenate([f[k] for f in found]) for k in (2, 3))
-                frame = dealt(keys, np.zeros(len(keys), np.uint8), ids[row], owners[row], place, parts)
+                # Five bytes tell anchors apart well enough: passages are compared later.
+                frame = dealt(keys & np.uint64(2**40 - 1), np.zeros(len(keys), np.uint8), ids[row], owners[row], place, parts)
                 yield pa.RecordBatch.from_pandas(frame, preserve_index=False).cast(wanted)
 
     wanted = pa.schema([("part", pa.int32()), *[(c, pa.binary()) for c in ("keys", "more", "ids", "owners", "places")]])
