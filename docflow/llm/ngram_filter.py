@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docflow.llm.repeats import part_count
+from docflow.llm.repeats import loosened, packed
 from docflow.llm.tables import settled
 from docflow.llm.text_bytes import mixed, parts, words
 
@@ -35,6 +35,8 @@ BASE = 1.5
 HASHES = 12
 DISCOUNT = 0.75
 END = np.uint64(0x656E64)  # stands for the end of a text
+PAIR = np.uint64(2**40 - 1)  # pairs are named by five bytes; the filter errs far more often than they do
+TOKENS = 1_000_000  # counted at a time
 PART_CHARS = 16_000_000  # of text for each part of the model and each group of texts
 
 COUNTED = "part int, words binary, word_counts binary, pairs binary, firsts binary, pair_counts binary"
@@ -100,7 +102,7 @@ def pairs_of(tokens: np.ndarray, per_text: np.ndarray) -> tuple[np.ndarray, np.n
     follows = np.ones(len(tokens), bool)
     follows[np.cumsum(per_text) - per_text] = False
     at = np.flatnonzero(follows)
-    return at, mixed(mixed(tokens[at - 1]) + tokens[at])
+    return at, mixed(mixed(tokens[at - 1]) + tokens[at]) & PAIR
 
 
 def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -112,19 +114,24 @@ def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[order][first], sums, order[first]
 
 
-def by_part(keys: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """An order of the keys by the part they fall to, and where each part begins."""
+def by_part(keys: np.ndarray, count: int, within=()) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the keys by the part they fall to, in it by ``within``, and
+    where each part begins."""
     part = mixed(keys ^ np.uint64(0xA5A5A5A5A5A5A5A5)) % np.uint64(count)
-    order = np.argsort(part, kind="stable")
+    order = np.lexsort((*within, part))
     return order, np.searchsorted(part[order], np.arange(count + 1, dtype=np.uint64))
 
 
-def packed(values: np.ndarray, cuts: np.ndarray) -> list[bytes]:
-    return [values[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
+def pieces(count: int, columns: dict[str, tuple]) -> dict[str, list]:
+    """Columns cut at the bounds of the parts and packed, for the parts that hold
+    anything; each column has its values, its cuts and whether steps are kept."""
+    held = np.flatnonzero(np.any([np.diff(cuts) > 0 for _, cuts, _ in columns.values()], axis=0))
+    out = {name: [packed(values[cuts[p] : cuts[p + 1]], steps) for p in held] for name, (values, cuts, steps) in columns.items()}
+    return {"part": held.tolist(), **out}
 
 
-def unpacked(table: pa.Table, name: str, kind) -> np.ndarray:
-    return np.frombuffer(b"".join(x for x in table.column(name).to_pylist() if x), kind)
+def unpacked(table: pa.Table, name: str, kind, steps: bool = False) -> np.ndarray:
+    return loosened(table.column(name).to_pylist(), kind, steps)
 
 
 def arrow(schema: str) -> pa.Schema:
@@ -141,12 +148,12 @@ def learn(training: DataFrame, count: int) -> DataFrame:
         def rows(held: list) -> pa.RecordBatch:
             tokens, keys, firsts = (np.concatenate(x) for x in zip(*held))
             names, n = np.unique(tokens, return_counts=True)
-            order, cuts = by_part(names, count)
-            columns = [packed(names[order], cuts), packed(n[order], cuts)]
+            order, cuts = by_part(names, count, [names])
+            columns = {"words": (names[order], cuts, True), "word_counts": (n[order], cuts, False)}
             names, n, at = summed(keys, np.ones(len(keys), np.int64))
-            order, cuts = by_part(names, count)
-            columns += [packed(x[order], cuts) for x in (names, firsts[at], n)]
-            return pa.RecordBatch.from_pydict(dict(zip(arrow(COUNTED).names, [range(count), *columns])), arrow(COUNTED))
+            order, cuts = by_part(names, count, [firsts[at]])
+            columns |= {"pairs": (names[order], cuts, False), "firsts": (firsts[at][order], cuts, True), "pair_counts": (n[order], cuts, False)}
+            return pa.RecordBatch.from_pydict(pieces(count, columns), arrow(COUNTED))
 
         held, size = [], 0
         for batch in batches:
@@ -155,21 +162,22 @@ def learn(training: DataFrame, count: int) -> DataFrame:
                 at, keys = pairs_of(tokens, per_text)
                 held.append((tokens, keys, tokens[at - 1]))
                 size += len(tokens)
-                if size > 4_000_000:
+                if size > TOKENS:
                     yield rows(held)
                     held, size = [], 0
         if held:
             yield rows(held)
 
     def build(table: pa.Table) -> pa.Table:
-        names, n, _ = summed(unpacked(table, "words", np.uint64), unpacked(table, "word_counts", np.int64))
-        firsts = unpacked(table, "firsts", np.uint64)
+        names, n, _ = summed(unpacked(table, "words", np.uint64, True), unpacked(table, "word_counts", np.int64))
+        firsts = unpacked(table, "firsts", np.uint64, True)
         keys, seen, at = summed(unpacked(table, "pairs", np.uint64), unpacked(table, "pair_counts", np.int64))
         levels = level(seen)
         owners, taken, _ = summed(firsts[at], BASE**levels - DISCOUNT)
-        order, cuts = by_part(owners, count)
-        out = [{"part": table.column("part")[0].as_py(), "held": filled(keys, levels), "words": names.tobytes(), "word_counts": n.tobytes(), "total": int(n.sum()), "kinds": len(n)}]
-        out += [{"part": p, "firsts": a, "taken": b} for p, (a, b) in enumerate(zip(packed(owners[order], cuts), packed(taken[order], cuts))) if a]
+        order, cuts = by_part(owners, count, [owners])
+        out = [{"part": table.column("part")[0].as_py(), "held": filled(keys, levels), "words": packed(names, True), "word_counts": packed(n), "total": int(n.sum()), "kinds": len(n)}]
+        shares = pieces(count, {"firsts": (owners[order], cuts, True), "taken": (taken[order], cuts, False)})
+        out += [dict(zip(shares, row)) for row in zip(*shares.values())]
         return pa.Table.from_pylist(out, arrow(MODEL))
 
     return settled(training.select("text").mapInArrow(gather, COUNTED).groupBy("part").applyInArrow(build, MODEL))
@@ -177,14 +185,14 @@ def learn(training: DataFrame, count: int) -> DataFrame:
 
 def answer(asked: pa.Table, model: pa.Table) -> pa.Table:
     """What one part of the model knows of the words and pairs asked for."""
-    names, n, _ = summed(unpacked(model, "words", np.uint64), unpacked(model, "word_counts", np.int64))
-    owners, taken, _ = summed(unpacked(model, "firsts", np.uint64), unpacked(model, "taken", np.float64))
-    held, out = unpacked(model, "held", np.uint8), []
+    names, n, _ = summed(unpacked(model, "words", np.uint64, True), unpacked(model, "word_counts", np.int64))
+    owners, taken, _ = summed(unpacked(model, "firsts", np.uint64, True), unpacked(model, "taken", np.float64))
+    held, out = np.frombuffer(b"".join(x for x in model.column("held").to_pylist() if x), np.uint8), []
     for row in asked.to_pylist():
-        tokens, keys = (np.frombuffer(row[c], np.uint64) for c in ("words", "pairs"))
+        tokens, keys = (loosened([row[c]], np.uint64, True) for c in ("words", "pairs"))
         counts = np.append(n, 0)[place_in(names, tokens)]
         used = np.append(taken, 0.0)[place_in(owners, tokens)]
-        out.append({"home": row["home"], "part": row["part"], "word_counts": counts.tobytes(), "taken": used.tobytes(), "pair_counts": read_levels(held, keys).tobytes()})
+        out.append({"home": row["home"], "part": row["part"], "word_counts": packed(counts), "taken": packed(used), "pair_counts": packed(read_levels(held, keys))})
     return pa.Table.from_pylist(out, arrow(ANSWERS))
 
 
@@ -200,8 +208,9 @@ def score(docs: DataFrame, training: DataFrame, part_chars: int = PART_CHARS) ->
     texts every word is unknown, and an empty table gives an empty result. The
     model and the texts are cut into parts of about ``part_chars`` characters.
     """
-    pieces = lambda df: max(part_count(docs), math.ceil((df.agg(F.sum(F.length("text"))).first()[0] or 0) / part_chars))
-    count, homes = pieces(training), pieces(docs)
+    least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts_of = lambda df: max(least, math.ceil((df.agg(F.sum(F.length("text"))).first()[0] or 0) / part_chars))
+    count, homes = parts_of(training), parts_of(docs)
     model = learn(training, count)
     sums = model.agg(F.sum("total").alias("n"), F.sum("kinds").alias("v")).first()
     total, divisor = sums["n"] or 0, (sums["n"] or 0) + (sums["v"] or 0) + 1
@@ -216,12 +225,12 @@ def score(docs: DataFrame, training: DataFrame, part_chars: int = PART_CHARS) ->
 
     def ask(table: pa.Table) -> pa.Table:
         tokens, _, _, keys = read(table)
-        columns = []
-        for asked in (np.unique(tokens), np.unique(keys)):
-            order, cuts = by_part(asked, count)
-            columns.append(packed(asked[order], cuts))
-        home = table.column("home")[0].as_py()
-        return pa.Table.from_pydict({"part": range(count), "home": [home] * count, "words": columns[0], "pairs": columns[1]}, arrow(ASKED))
+        columns = {}
+        for name, asked in (("words", np.unique(tokens)), ("pairs", np.unique(keys))):
+            order, cuts = by_part(asked, count, [asked])
+            columns[name] = (asked[order], cuts, True)
+        rows = pieces(count, columns)
+        return pa.Table.from_pydict({**rows, "home": [table.column("home")[0].as_py()] * len(rows["part"])}, arrow(ASKED))
 
     def rate(table: pa.Table, answers: pa.Table) -> pa.Table:
         table = table.take(np.unique(table.column("owner").to_numpy(), return_index=True)[1])
@@ -230,7 +239,7 @@ def score(docs: DataFrame, training: DataFrame, part_chars: int = PART_CHARS) ->
 
         def told(asked: np.ndarray, *columns) -> list[np.ndarray]:
             names, which = np.unique(asked, return_inverse=True)
-            order, out = by_part(names, count)[0], []
+            order, out = by_part(names, count, [names])[0], []
             for name, kind in columns:
                 values = np.empty(len(names), kind)
                 values[order] = unpacked(answers, name, kind)

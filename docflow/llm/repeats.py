@@ -50,34 +50,36 @@ def with_owner(docs: DataFrame) -> DataFrame:
 STEPS = {"ids", "owners", "places"}  # columns that are kept as differences
 
 
-def packed(name: str, values: np.ndarray) -> bytes:
-    """Numbers as compressed bytes: all first bytes, all second ones and so on.
-    The length of what is compressed stands in front."""
-    if name in STEPS:
+def packed(values: np.ndarray, steps: bool = False) -> bytes:
+    """Numbers, or the steps between them, as compressed bytes: all first bytes,
+    all second ones and so on. The length of what is compressed stands in front."""
+    if steps:
         values = np.diff(values, prepend=values.dtype.type(0))
     raw = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.dtype.itemsize).T.tobytes()
     return len(raw).to_bytes(4, "little") + pa.compress(raw, "zstd", asbytes=True)
 
 
+def loosened(texts, kind, steps: bool = False) -> np.ndarray:
+    """The numbers of several packed arrays, one after the other."""
+    found = [np.zeros(0, kind)]
+    for text in texts:
+        if text and (size := int.from_bytes(text[:4], "little")):
+            raw = np.frombuffer(pa.decompress(text[4:], size, "zstd", asbytes=True), np.uint8)
+            numbers = np.ascontiguousarray(raw.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+            found.append(np.cumsum(numbers, dtype=kind) if steps else numbers)
+    return np.concatenate(found)
+
+
 def unpacked(frame: pd.DataFrame, **kinds) -> list[np.ndarray]:
     """The numbers of each column of packed arrays."""
-    out = []
-    for name, kind in kinds.items():
-        found = []
-        for value in frame[name]:
-            size = int.from_bytes(value[:4], "little")
-            raw = np.frombuffer(pa.decompress(value[4:], size, "zstd", asbytes=True) if size else b"", np.uint8)
-            numbers = np.ascontiguousarray(raw.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
-            found.append(np.cumsum(numbers, dtype=kind) if name in STEPS else numbers)
-        out.append(np.concatenate(found) if found else np.zeros(0, kind))
-    return out
+    return [loosened(frame[name], kind, name in STEPS) for name, kind in kinds.items()]
 
 
 def _dealt(part: np.ndarray, parts: int, name: str, columns: dict[str, np.ndarray]) -> pd.DataFrame:
     order = np.argsort(part, kind="stable")
     cuts = np.searchsorted(part[order], np.arange(parts + 1, dtype=part.dtype))
     columns = {c: x[order] for c, x in columns.items()}
-    rows = [(p, *[packed(c, x[a:b].ravel()) for c, x in columns.items()]) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+    rows = [(p, *[packed(x[a:b].ravel(), c in STEPS) for c, x in columns.items()]) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
     return pd.DataFrame(rows, columns=[name, *columns])
 
 
