@@ -2,8 +2,9 @@
 
 Each stretch of 50 bytes has anchors, the 20-byte strings in it whose hash is
 least. Stretches around anchors that occur in several documents are brought
-together by anchor. Equal surroundings are settled at once, the first document
-keeps them; all others become one text per part, and its suffix array with the
+together by anchor, as hashes at first. Equal surroundings are settled so, the
+first document keeps them. Only where an anchor has several kinds of them is one
+of each kind sent in full; these become one text, and its suffix array with the
 common prefixes of neighbours shows which strings they share.
 """
 
@@ -115,9 +116,11 @@ def without_copies(docs: DataFrame, size: int = 50) -> DataFrame:
     rows = repeats.with_owner(docs)
     texts = repeats.squeezed(rows, parts)
     reach = size - ANCHOR  # strings with an anchor start up to this much before it
-    columns = ["part", "keys", "more", "ids", "owners", "places", "around"]
+    columns = ["part", "keys", "more", "ids", "owners", "places"]
 
-    def surroundings(rows: pd.DataFrame, places: list) -> pd.DataFrame:
+    def surroundings(rows: pd.DataFrame, places: list, shown: bool) -> pd.DataFrame:
+        """The anchors at some places with a hash of what is around them, and
+        with the bytes themselves if they are to be ``shown``."""
         out = []
         held = [i for i, p in enumerate(places) if len(p)]
         for at in range(0, len(held), 500):
@@ -138,59 +141,55 @@ def without_copies(docs: DataFrame, size: int = 50) -> DataFrame:
                     keys += value
             keys, more = text_bytes.mixed(keys), text_bytes.mixed(more)
             ids, owners = (np.repeat(rows[c].to_numpy()[some], count) for c in ("id", "owner"))
-            out.append(repeats.dealt(keys, more, ids, owners, place, parts, around=around))
-        return pd.concat(out) if out else pd.DataFrame(columns=columns)
-
-    def judge(frame: pd.DataFrame) -> pd.DataFrame:
+            out.append(repeats.dealt(keys, more, ids, owners, place, parts, **({"around": around} if shown else {})))
+        return pd.concat(out) if out else pd.DataFrame(columns=[*columns, *["around"] * shown])
+
+    def settle(frame: pd.DataFrame) -> pd.DataFrame:
+        """Equal surroundings: every string of a later document goes. Where an
+        anchor has several kinds, the first of each kind stays open."""
+        kinds = {"keys": np.uint64, "more": np.uint64, "ids": np.int64, "owners": np.int64, "places": np.int32}
+        keys, more, ids, owners, places = repeats.unpacked(frame, **kinds)
+        order = np.lexsort((ids, more, keys))
+        new_key = np.append(True, np.diff(keys[order]) != 0)
+        new = new_key | np.append(True, np.diff(more[order]) != 0)
+        first, key = np.flatnonzero(new)[np.cumsum(new) - 1], np.cumsum(new_key) - 1
+        later = ids[order] > ids[order][first]
+        left = order[~later & (np.bincount(key[new])[key] > 1)]
+        # Both ends of the stretch in which strings with the anchor start.
+        gone = np.repeat(order[later], 2)
+        ends = places[gone] - np.tile([reach, 0], len(gone) // 2)
+        out = [repeats.homed(owners[gone], ends, parts).assign(open=False), repeats.homed(owners[left], places[left], parts).assign(open=True)]
+        return pd.concat(out)
+
+    def compare(frame: pd.DataFrame) -> pd.DataFrame:
+        """Different surroundings of an anchor: the suffix array tells which
+        strings also start in a row of smaller id."""
         kinds = {"keys": np.uint64, "more": np.uint64, "ids": np.int64, "owners": np.int64, "places": np.int32, "around": np.uint8}
         keys, more, ids, owners, places, around = repeats.unpacked(frame, **kinds)
         around = around.reshape(-1, reach + size)
-        order = np.lexsort((ids, more, keys))
+        order = np.lexsort((more, keys))
         ends = np.append(np.flatnonzero(np.diff(keys[order])) + 1, len(keys))
-        gone, at = [], 0
+        found, at = [], 0
         while at < len(keys):
             # Whole keys, some thousands of entries at a time.
             end = int(ends[min(np.searchsorted(ends, at + SLICE), len(ends) - 1)])
-            some = order[at:end]
-            entry, start = copies(keys[some], more[some], ids[some], around[some])
-            gone.append((some[entry], start))
-            at = end
-        entry, start = (np.concatenate([g[k] for g in gone]) for k in (0, 1))
+            some, at = order[at:end], end
+            new = np.append(True, (np.diff(keys[some]) != 0) | (np.diff(more[some]) != 0))
+            kind = some[new]
+            kind_of = np.flatnonzero(repeated_cores(around[kind], size))
+            shared = np.zeros((len(kind), reach + 1), bool)
+            if len(kind_of):
+                row, start = shared_starts(around[kind[kind_of]], ids[kind[kind_of]], size)
+                shared[kind_of[row], start] = True
+            entry, start = np.nonzero(outer(shared)[np.cumsum(new) - 1])
+            found.append((some[entry], start))
+        entry, start = (np.concatenate([f[k] for f in found]) for k in (0, 1))
         return repeats.homed(owners[entry], places[entry] - reach + start, parts)
 
-    def copies(keys, more, ids, around) -> tuple[np.ndarray, np.ndarray]:
-        """The strings that also start in a row of smaller id: entries, sorted by
-        key, surroundings and id, and the string's place in the surroundings."""
-        new_key = np.append(True, np.diff(keys) != 0)
-        new = new_key | np.append(True, np.diff(more) != 0)
-        same = np.cumsum(new) - 1
-        first = np.flatnonzero(new)
-        # Equal surroundings: every string of a later document goes.
-        blank = np.column_stack([np.zeros(len(first), np.uint8), np.cumsum(around[first] == 0, axis=1, dtype=np.uint8)])
-        whole = blank[:, size:] == blank[:, : reach + 1]
-        later = np.flatnonzero(ids > ids[first][same])
-        entry, start = np.nonzero(outer(whole)[same[later]])
-        gone = [(later[entry], start)]
-        # Different surroundings of one anchor: the suffix array tells.
-        key = np.cumsum(new_key) - 1
-        several = np.flatnonzero(np.bincount(key[first])[key[first]] > 1)
-        several = several[repeated_cores(around[first[several]], size)]
-        if len(several):
-            shared = np.zeros((len(several), reach + 1), bool)
-            shared[shared_starts(around[first[several]], ids[first[several]], size)] = True
-            kind, start = np.nonzero(outer(shared))
-            alike = np.flatnonzero(ids == ids[first][same])
-            by_kind = np.argsort(same[alike], kind="stable")
-            low, high = (np.searchsorted(same[alike][by_kind], several[kind], side) for side in ("left", "right"))
-            count = high - low
-            step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            gone.append((alike[by_kind[np.repeat(low, count) + step]], np.repeat(start, count)))
-        return tuple(np.concatenate([g[k] for g in gone]) for k in (0, 1))
-
     def cut(rows: pd.DataFrame, places: list) -> pd.DataFrame:
         out = []
         for doc_id, text, starts in zip(rows["id"], rows["text"], places):
-            gone = repeats.runs(np.unique(starts), size)
+            gone = repeats.runs(np.unique(np.clip(starts, 0, max(0, len(text) - size))), size)
             ends = [0, *gone.ravel().tolist(), len(text)]
             rest = b"".join(text[a:b] for a, b in zip(ends[::2], ends[1::2]))
             removed = len(text) - len(rest)
@@ -199,6 +198,9 @@ def without_copies(docs: DataFrame, size: int = 50) -> DataFrame:
         return pd.DataFrame(out, columns=names).astype({"doc_id": "Int64"})
 
     again = repeats.recurring(rows, anchors(size), parts, across=True)
-    near = repeats.meet(texts, again, surroundings, repeats.DEALT + ", around binary")
-    shared = near.groupBy("part").applyInPandas(judge, repeats.PLACES)
-    return repeats.meet(texts, shared, cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
+    near = repeats.meet(texts, again, lambda rows, places: surroundings(rows, places, False), repeats.DEALT)
+    settled = near.groupBy("part").applyInPandas(settle, repeats.PLACES + ", open boolean")
+    left = settled.where("open").drop("open")
+    shown = repeats.meet(texts, left, lambda rows, places: surroundings(rows, places, True), repeats.DEALT + ", around binary")
+    gone = settled.where("not open").drop("open").unionByName(shown.groupBy("part").applyInPandas(compare, repeats.PLACES))
+    return repeats.meet(texts, gone, cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
