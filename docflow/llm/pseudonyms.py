@@ -15,12 +15,15 @@ a permutation of the whole domain, so no value needs a second try.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import secrets
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docflow.llm.tables import let
 
 ROUNDS = 4
+SECRET_SETTING = "spark.docflow.pseudonym.secret"
 
 CARD = r"\d{4}(?:[ -]?\d{4}){3}(?![\w-])"
 PHONE = r"\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
@@ -179,6 +182,15 @@ def pseudonymized(text: Column, key: str) -> Column:
     return F.when(text.rlike(HINT), joined).otherwise(text)
 
 
+def session_key(spark: SparkSession) -> str:
+    """The secret that pseudonyms depend on, from the session's setting
+    ``spark.docflow.pseudonym.secret``. Without one, a new secret is drawn for the
+    session: values stay linked within its runs, and nobody can undo them later."""
+    if not spark.conf.get(SECRET_SETTING, None):
+        spark.conf.set(SECRET_SETTING, secrets.token_hex(32))
+    return spark.conf.get(SECRET_SETTING)
+
+
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """All documents with personal data in ``text`` replaced by pseudonyms.
 

@@ -46,7 +46,7 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def private_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with pseudonyms for personal data."""
-    return pseudonyms.pseudonymize(table(spark, data_dir, "documents"), key="corpus").select("doc_id", "text")
+    return pseudonyms.pseudonymize(table(spark, data_dir, "documents"), pseudonyms.session_key(spark)).select("doc_id", "text")
 
 
 def copied_strings(spark: SparkSession, data_dir: str) -> DataFrame:
