@@ -337,3 +337,28 @@ def field_changes(old: pd.Series, new: pd.Series) -> pd.Series:
             rows.append({"field": field, "change": change, "old_value": values[0], "new_value": values[1]})
         out.append(rows)
     return pd.Series(out, dtype=object)
+
+
+def instant_of(body: Column, name: str) -> Column:
+    """The moment that a top-level field stands for, null if it can't be read."""
+
+    @F.pandas_udf(T.TimestampType())
+    def read(bodies: pd.Series) -> pd.Series:
+        docs = [jsondoc.parse(text)[1] for text in bodies]
+        return pd.Series([jsondoc.instant(d.get(name)) if isinstance(d, dict) else None for d in docs], dtype="datetime64[us, UTC]")
+
+    return read(body)
+
+
+_ROWS = T.ArrayType(T.StructType([T.StructField("table_path", T.StringType()), T.StructField("position", T.ArrayType(T.IntegerType())), T.StructField("cells", T.StringType())]))
+
+
+@F.pandas_udf(_ROWS)
+def table_rows(bodies: pd.Series) -> pd.Series:
+    """A document's rows in flat tables; null when it is not a JSON object."""
+    out = []
+    for text in bodies:
+        status, doc = jsondoc.parse(text)
+        rows = jsondoc.table_rows(doc) if status == "object" else None
+        out.append(rows and [{"table_path": t, "position": p, "cells": jsondoc.compact(c)} for t, p, c in rows])
+    return pd.Series(out, dtype=object)

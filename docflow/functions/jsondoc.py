@@ -52,6 +52,7 @@ _LONG_MAX = 2**63 - 1
 _EPOCH = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
 _DIGITS = re.compile(r"[0-9]+\Z")
 _HALF = re.compile("[\ud800-\udfff]")
+_MOMENT = re.compile(r"\d{4}-\d\d-\d\d[Tt ]\d\d:\d\d(?::\d\d(?:[.,]\d+)?)?(?:[Zz]|[+-]\d\d(?::?\d\d)?)\Z")
 _JSON_NUMBER = re.compile(r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\Z")
 _NUMERIC_TEXT = re.compile(r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\Z")
 
@@ -575,3 +576,46 @@ def same(one, other) -> bool:
         elif type(a) is not type(b) or a != b:
             return False
     return True
+
+
+def instant(value):
+    """The moment that a value stands for: a ``$date``, ISO-8601 text with date,
+    time and offset, or whole milliseconds since 1970; else None."""
+    k = kind(value)
+    if k == "date":
+        return date_value(value["$date"])
+    if k in ("integer", "long"):
+        return date_value({"$numberLong": value if k == "integer" else value["$numberLong"]})
+    if k == "string" and _MOMENT.match(value):
+        return date_value(value)
+    return None
+
+
+def table_rows(doc) -> list:
+    """A document as rows of flat tables: ``(path, position, cells)``.
+
+    The document itself is the row of the path ``""``. Each array, at any depth,
+    is a table whose path holds the keys that lead to it, and each element a row
+    with its places in the arrays. Cells are the row's leaves by their path from
+    the row on; an element that is a leaf itself has the one cell ``value``."""
+    out, left = [], [("", (), doc)]
+    while left:
+        table, position, row = left.pop()
+        arrays, cells = [], {}
+        if isinstance(row, list):
+            arrays.append((f"{table}.[]" if table else "[]", row))
+        elif table and (kind(row) != "object" or not row):
+            cells["value"] = value_text(row)
+        else:
+            below = [("", row)]
+            while below:
+                path, value = below.pop()
+                if isinstance(value, list):
+                    arrays.append((f"{table}.{path}" if table else path, value))
+                elif value is row or (kind(value) == "object" and value):
+                    below += [(f"{path}.{path_step(k)}" if path else path_step(k), v) for k, v in value.items()]
+                else:
+                    cells[path] = value_text(value)
+        out.append((table, list(position), cells))
+        left += [(path, (*position, k), element) for path, elements in arrays for k, element in enumerate(elements)]
+    return out

@@ -13,6 +13,7 @@ from docflow.jobs.common import JSON_OBJECT_BODY_SQL, store, table, view_name
 from docflow.operators import views
 from docflow.operators.extract import extract
 from docflow.operators.load import load
+from docflow.operators.upsert import latest_per_key
 from docflow.plans import export
 from docflow.sources.collection import Collection
 
@@ -316,6 +317,44 @@ def upsert_collection_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     upsert(spark, second, collection, key="_id", order_by=["synced_at"], schema=docs.schema)
     return collection.load(spark, schema=docs.schema)
 
+
+def documents_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat tables for a warehouse: one per collection for its documents and one
+    for each array inside them, each written to a folder of its own.  A row's
+    ``position`` leads to the row that holds its array."""
+    dump = store(spark, data_dir)
+    rows = dump.parsing().select("database", "collection", "doc_id", F.explode(D.table_rows(F.col("body"))).alias("r")).select("database", "collection", "r.table_path", "doc_id", "r.position", "r.cells")
+    tables = Collection(session.scratch_dir(spark, "tables"), "warehouse", "documents", "parquet")
+    load(spark, rows.withColumn("table", F.concat_ws("/", "database", "collection", "table_path")), tables, partition_by=["table"])
+    return tables.load(spark, rows.schema).select(rows.columns)
+
+
+def product_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's orders, quantity and revenue over the current versions of
+    the shop's orders, loaded into a report collection."""
+    dump = store(spark, data_dir)
+
+    def current(database: str, name: str) -> DataFrame:
+        docs = dump.documents(database, name).select("doc_id", "synced_at", "body")
+        return extract(spark, latest_per_key(docs, "doc_id", ["synced_at", "body"]), view=view_name(name)).df
+
+    items = current(DATABASE, COLLECTION).select("doc_id", F.explode(D.order_items(F.col("body"))).alias("i")).where("i.sku is not null")
+    # First per order, so that an order counts once; both steps sum up before they shuffle.
+    sales = items.groupBy("doc_id", "i.sku").agg(F.sum("i.qty").alias("quantity"), F.sum(F.col("i.qty") * F.col("i.price")).alias("revenue"))
+    sales = sales.groupBy("sku").agg(F.count("*").alias("orders"), F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue"))
+    title = D.pick_fields(F.col("body"), ["title"])["title"].alias("title")
+    products = current("catalog", "products").select(F.col("doc_id").alias("sku"), title).withColumn("in_catalogue", F.lit(True))
+    report = products.join(sales, "sku", "full").select(
+        "sku",
+        F.coalesce("in_catalogue", F.lit(False)).alias("in_catalogue"),
+        F.when(F.col("title.kind") == "string", F.col("title.text")).alias("title"),
+        *[F.coalesce(c, F.lit(0)).cast(t).alias(c) for c, t in (("orders", "long"), ("quantity", "long"), ("revenue", "double"))],
+    )
+    place = Collection(session.scratch_dir(spark, "report"), DATABASE, "product_sales", "parquet")
+    load(spark, report, place)
+    return place.load(spark)
+
+
 # Reference SQL (DuckDB) for the order jobs, reading values by JSON path.
 ORDER_ITEMS_SQL = f"""
 WITH d AS (

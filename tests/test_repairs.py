@@ -3,7 +3,9 @@ whole tables."""
 
 from __future__ import annotations
 
+import datetime as dt
 import decimal
+import json
 import os
 import re
 from collections import Counter
@@ -13,15 +15,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
 
 from docflow.errors import StageError
+from docflow.functions import jsondoc as J
 from docflow.jobs import collections, repairs, schemas
 from docflow.jobs.common import table
 from docflow.operators import repair
+from docflow.operators import upsert as upserts
 from docflow.operators.load import load
 from docflow.operators.upsert import upsert
 from docflow.sources.collection import Collection
 from docflow.sources.docstore import DocumentStore
 from tests.oracle import duckdb_rows, multiset, normal
-from tests.test_jobs import _compact, _independent_schema, _loads
+from tests.test_jobs import _compact, _independent_schema, _loads, _value_text
 
 NUMBER = re.compile(r"-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?")
 
@@ -309,3 +313,112 @@ def test_schema_drift_matches_a_plain_comparison(spark, data_dir):
             want.add((coll_id, database, name, field, declared.get(field), kind, count, status))
     found = [tuple(r) for r in schemas.declared_schema_drift(spark, data_dir).collect()]
     assert set(found) == want and len(found) == len(want)
+
+
+# -- moves, flat tables and reports ---------------------------------------------
+
+
+def latest(data_dir, where: str) -> dict:
+    """The current version of each document by id."""
+    out: dict = {}
+    for doc_id, synced_at, body, doc in documents(data_dir, where, "doc_id, synced_at, body"):
+        out[doc_id] = max(out.get(doc_id, (synced_at, "")), (synced_at, body))
+    return {i: _loads(body) for i, (_, body) in out.items()}
+
+
+def placed(value):
+    """Milliseconds since 1970, or None."""
+    if isinstance(value, dict) and list(value) == ["$date"]:
+        value = value["$date"]
+        value = ("int", value["$numberLong"]) if isinstance(value, dict) else value
+    if isinstance(value, tuple) and value[0] == "int":
+        return int(value[1])
+    try:
+        moment = dt.datetime.fromisoformat(value)
+    except (TypeError, ValueError):
+        return None
+    return moment.timestamp() * 1000 if moment.tzinfo else None
+
+
+def test_old_orders_move_to_the_archive(spark, data_dir):
+    limit = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc).timestamp() * 1000
+    want = {i: ((placed(d.get("placedAt")) or limit) < limit, canon(d)) for i, d in latest(data_dir, "database = 'shop' AND collection = 'orders'").items()}
+    found = repairs.archive_old_orders(spark, data_dir).collect()
+    assert {r.doc_id: (r.archived, canon(_loads(r.body))) for r in found} == want and len(found) == len(want)
+    assert len({archived for archived, _ in want.values()}) == 2
+
+
+def test_a_stopped_move_ends_right_when_run_again(spark, workdir, monkeypatch):
+    live, archive = (Collection(workdir, "db", name, "parquet") for name in ("live", "archive"))
+    upsert(spark, spark.range(20).withColumn("v", F.lit("x")), live, key="id", folders=4)
+    old = lambda rows: F.col("id") < 12
+
+    def stop(*args, **kwargs):
+        raise StageError("made to stop")
+
+    with monkeypatch.context() as m, pytest.raises(StageError):
+        m.setattr(upserts, "load", lambda spark, rows, place, **kw: stop() if place is live else load(spark, rows, place, **kw))
+        upserts.move(spark, live, archive, "id", old)
+    held = lambda place: sorted(r.id for r in place.load(spark).collect())
+    assert held(archive) == list(range(12)) and held(live) == list(range(20))
+    for _ in range(2):
+        upserts.move(spark, live, archive, "id", old)
+        assert held(archive) == list(range(12)) and held(live) == list(range(12, 20))
+
+
+def flat(doc, table="", position=()):
+    """The rows of a document's flat tables, one array after the other."""
+    cells, arrays = {}, []
+
+    def look(value, path):
+        steps = lambda k: f"`{k}`" if "." in k else k
+        if isinstance(value, list):
+            arrays.append((path or "[]", value))
+        elif isinstance(value, dict) and value and (value is doc and not table or not (len(value) == 1 and next(iter(value)) in ("$oid", "$date", "$numberDecimal", "$numberLong"))):
+            for k, v in value.items():
+                look(v, f"{path}.{steps(k)}" if path else steps(k))
+        else:
+            cells[path or "value"] = _value_text(value)
+
+    look(doc, "")
+    yield table, position, frozenset(cells.items())
+    for path, elements in arrays:
+        for k, element in enumerate(elements):
+            yield from flat(element, f"{table}.{path}" if table else path, (*position, k))
+
+
+def test_documents_become_flat_tables(spark, data_dir):
+    want = Counter((*keys, *row) for *keys, doc in documents(data_dir, "true", "database, collection, doc_id") for row in flat(doc))
+    found = collections.documents_to_tables(spark, data_dir).collect()
+    got = Counter((r.database, r.collection, r.doc_id, r.table_path, tuple(r.position), frozenset(json.loads(r.cells).items())) for r in found)
+    assert got == want
+
+
+def test_nested_arrays_and_odd_elements_become_rows():
+    # Made-up values.
+    doc = J.parse('{"a": [[1, [2]], [], {}, null, {"b.c": {"d": [3]}}], "e": {}}')[1]
+    assert sorted(J.table_rows(doc)) == [
+        ("", [], {"e": "{}"}), ("a", [0], {}), ("a", [1], {}), ("a", [2], {"value": "{}"}), ("a", [3], {"value": None}), ("a", [4], {}),
+        ("a.[]", [0, 0], {"value": "1"}), ("a.[]", [0, 1], {}), ("a.[].[]", [0, 1, 0], {"value": "2"}), ("a.`b.c`.d", [4, 0], {"value": "3"}),
+    ]
+
+
+def test_product_sales_match_a_plain_sum(spark, data_dir):
+    titles = {i: d.get("title") for i, d in latest(data_dir, "database = 'catalog' AND collection = 'products'").items()}
+    orders, quantity, revenue = {}, Counter(), Counter()
+    for doc_id, doc in latest(data_dir, "database = 'shop' AND collection = 'orders'").items():
+        for item in doc["items"] if isinstance(doc.get("items"), list) else ():
+            sku = item.get("sku") if isinstance(item, dict) else None
+            if not isinstance(sku, str):
+                continue
+            qty, price = item.get("qty"), item.get("price")
+            qty = int(qty[1]) if isinstance(qty, tuple) and qty[0] == "int" else int(qty) if isinstance(qty, str) and re.fullmatch("[0-9]+", qty) else None
+            orders.setdefault(sku, set()).add(doc_id)
+            quantity[sku] += qty or 0
+            revenue[sku] += qty * float(price[1]) if qty is not None and isinstance(price, tuple) else 0
+    found = {r.sku: r for r in collections.product_sales_report(spark, data_dir).collect()}
+    assert set(found) == {*titles, *orders}
+    for sku, r in found.items():
+        title = titles.get(sku)
+        assert (r.in_catalogue, r.title) == (sku in titles, title if isinstance(title, str) else None)
+        assert (r.orders, r.quantity) == (len(orders.get(sku, ())), quantity[sku]) and r.revenue == pytest.approx(revenue[sku])
