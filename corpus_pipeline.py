@@ -25,9 +25,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules; labelled good ones are trusted.
     Those without text go; repeated rows are judged alike."""
     trusted = table(spark, data_dir, "labels").where("quality = 1")
-    # Written first: a filter on the verdict would otherwise be moved into the
-    # rules' expressions, which then run again for every word.
-    return settled(quality.rate(docs, trusted)).where("kept").select(docs.columns)
+    # Whole rows go along, as the rules' own columns may have the same names.
+    rated = quality.rate(docs.select("doc_id", "text", F.struct("*").alias("document")), trusted)
+    return rated.where("kept").select("document.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
