@@ -11,15 +11,15 @@ The default diff lists expected rows whose fingerprint no actual row has
 (``unexpected``); repeats on one side are each listed.  The strict diff
 compares typed multisets: schemas must agree and every surplus copy counts.
 
-Both sides are tagged, unioned and aggregated once, as Spark's ``exceptAll``
-does, so copies of a row are combined on each map task before the shuffle
-and a row repeated a billion times costs one row per task; listed rows are
-expanded again afterwards in bounded chunks.
+Both sides are tagged, unioned and aggregated once, by fingerprint or, in the
+strict diff, by row as Spark's ``exceptAll`` does. So copies of a row are combined
+on each map task before the shuffle, and a row repeated a billion times costs one
+row per task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,13 +52,33 @@ def _ref(name: str) -> Column:
 def row_json(df: DataFrame, sort: bool = True, options: dict | None = None) -> Column:
     """Compact JSON text of each row, columns in name order when ``sort``."""
     names = sorted(df.columns) if sort else list(df.columns)
-    decimals = {f.name for f in df.schema.fields if isinstance(f.dataType, T.DecimalType)}
     # The JSON writer gives small decimals an exponent (0E-18). They are written
     # as marked text and lose marks and quotes afterwards; in any other text the
     # mark's control character would be escaped.
-    plain = lambda n: F.concat(F.lit(MARK), _ref(n).cast("string")).alias(n) if n in decimals else _ref(n)
-    text = F.to_json(F.struct(*[plain(n) for n in names]), options or FINGERPRINT_JSON_OPTIONS)
-    return F.regexp_replace(text, r'"\\u0001plain:([-0-9.]+)"', "$1") if decimals else text
+    plain = [_marked(_ref(n), df.schema[n].dataType).alias(n) for n in names]
+    text = F.to_json(F.struct(*plain), options or FINGERPRINT_JSON_OPTIONS)
+    return F.regexp_replace(text, r'"\\u0001plain:([-0-9.]+)"', "$1") if _holds_decimals(df.schema) else text
+
+
+def _holds_decimals(data_type: T.DataType) -> bool:
+    if isinstance(data_type, T.StructType):
+        return any(_holds_decimals(f.dataType) for f in data_type.fields)
+    if isinstance(data_type, (T.ArrayType, T.MapType)):
+        return _holds_decimals(data_type.elementType if isinstance(data_type, T.ArrayType) else data_type.valueType)
+    return isinstance(data_type, T.DecimalType)
+
+
+def _marked(value: Column, data_type: T.DataType) -> Column:
+    """A value with its decimals, at any depth, as marked text."""
+    if not _holds_decimals(data_type):
+        return value
+    if isinstance(data_type, T.StructType):
+        return F.when(value.isNotNull(), F.struct(*[_marked(value[f.name], f.dataType).alias(f.name) for f in data_type.fields]))
+    if isinstance(data_type, T.ArrayType):
+        return F.transform(value, lambda x: _marked(x, data_type.elementType))
+    if isinstance(data_type, T.MapType):
+        return F.transform_values(value, lambda _, x: _marked(x, data_type.valueType))
+    return F.concat(F.lit(MARK), value.cast("string"))
 
 
 def fingerprint_column(df: DataFrame, bits: int = 512) -> Column:
@@ -102,19 +122,6 @@ def _exact_key(df: DataFrame, strict: bool) -> Column:
     return F.sha2(F.to_json(F.struct(*cols), EXACT_JSON_OPTIONS), 256)
 
 
-def collapse(df: DataFrame, strict: bool = False, with_fingerprint: bool = True) -> DataFrame:
-    """One row per distinct row: ``_key``, ``_row`` (the row), ``_copies``
-    and, unless strict, ``_fp``.  Partial aggregation collapses copies on
-    each map task before the shuffle."""
-    keyed = df.select(
-        _exact_key(df, strict).alias("_key"),
-        *( [fingerprint_column(df).alias("_fp")] if with_fingerprint else []),
-        F.struct(*[_ref(c) for c in df.columns]).alias("_row"),
-    )
-    group = ["_key", "_fp"] if with_fingerprint else ["_key"]
-    return keyed.groupBy(*group).agg(F.first("_row").alias("_row"), F.count(F.lit(1)).alias("_copies"))
-
-
 def expand(df: DataFrame, count: str = "_copies", chunk: int = EXPAND_CHUNK) -> DataFrame:
     """Repeat each row ``count`` times.  Counts are split into chunks of at
     most ``chunk`` first, and chunks are spread over partitions before they
@@ -131,10 +138,6 @@ def expand(df: DataFrame, count: str = "_copies", chunk: int = EXPAND_CHUNK) ->
     )
 
 
-def _same_columns(expected: DataFrame, actual: DataFrame) -> bool:
-    return [(f.name, f.dataType) for f in expected.schema.fields] == [(f.name, f.dataType) for f in actual.schema.fields]
-
-
 def _tag(df: DataFrame, columns, side: str) -> DataFrame:
     return df.select(
         *columns,
@@ -143,48 +146,28 @@ def _tag(df: DataFrame, columns, side: str) -> DataFrame:
     )
 
 
+def _per_fingerprint(expected: DataFrame, actual: DataFrame) -> DataFrame:
+    """How often each fingerprint (``_fp``) occurs on either side."""
+    e = _tag(expected, [fingerprint_column(expected).alias("_fp")], "e")
+    a = _tag(actual, [fingerprint_column(actual).alias("_fp")], "a")
+    return e.unionByName(a).groupBy("_fp").agg(F.sum("_e").alias("_e"), F.sum("_a").alias("_a"))
+
+
 def diff(expected: DataFrame, actual: DataFrame, strict: bool = False) -> DataFrame:
     """Rows found on one side only, with ``side`` 'missing' (expected only)
     or 'unexpected' (actual only) and all columns unchanged.
 
-    Both sides are tagged and unioned, then collapsed to one row per
-    (fingerprint, distinct row) with its copies on each side, in a single
-    aggregation that combines copies map-side.  A window per fingerprint,
-    whose partitions hold only the few distinct rows sharing a fingerprint,
-    tells whether the other side has that fingerprint at all.
-    """
+    Only fingerprints are shuffled and counted; the rows of those that one side
+    lacks are then picked from their table, where repeats are as they were."""
     if strict:
         return strict_diff(expected, actual)
-    if not _same_columns(expected, actual):
-        return _diff_by_anti_join(expected, actual)
-
-    def keyed(df):
-        return [_exact_key(df, False).alias("_key"), fingerprint_column(df).alias("_fp"),
-                F.struct(*[_ref(c) for c in df.columns]).alias("_row")]
-
-    tagged = _tag(expected, keyed(expected), "e").unionByName(_tag(actual, keyed(actual), "a"))
-    rows = tagged.groupBy("_fp", "_key").agg(
-        F.first("_row").alias("_row"), F.sum("_e").alias("_e"), F.sum("_a").alias("_a")
-    )
-    per_fp = Window.partitionBy("_fp")
-    rows = rows.withColumn("_fp_e", F.sum("_e").over(per_fp)).withColumn("_fp_a", F.sum("_a").over(per_fp))
-    missing = rows.where((F.col("_e") > 0) & (F.col("_fp_a") == 0)).withColumn("_copies", F.col("_e"))
-    unexpected = rows.where((F.col("_a") > 0) & (F.col("_fp_e") == 0)).withColumn("_copies", F.col("_a"))
-    return expand(missing).select(F.lit("missing").alias("side"), "_row.*").unionByName(
-        expand(unexpected).select(F.lit("unexpected").alias("side"), "_row.*")
-    )
+    found = _per_fingerprint(expected, actual)
 
+    def only(df: DataFrame, other: str, side: str) -> DataFrame:
+        rows = fingerprint(df, column="_fp").join(found.where(F.col(other) == 0).select("_fp"), "_fp", "left_semi")
+        return rows.select(F.lit(side).alias("side"), *[_ref(c) for c in df.columns])
 
-def _diff_by_anti_join(expected: DataFrame, actual: DataFrame) -> DataFrame:
-    """The diff for sides with different columns: each side collapsed, then
-    anti-joined with the other side's distinct fingerprints."""
-    e = collapse(expected)
-    a = collapse(actual)
-    missing = e.join(a.select("_fp").distinct(), "_fp", "left_anti")
-    unexpected = a.join(e.select("_fp").distinct(), "_fp", "left_anti")
-    missing_rows = expand(missing).select(F.lit("missing").alias("side"), "_row.*")
-    unexpected_rows = expand(unexpected).select(F.lit("unexpected").alias("side"), "_row.*")
-    return missing_rows.unionByName(unexpected_rows, allowMissingColumns=True)
+    return only(expected, "_a", "missing").unionByName(only(actual, "_e", "unexpected"), allowMissingColumns=True)
 
 
 def check_same_schema(expected: DataFrame, actual: DataFrame) -> None:
@@ -267,10 +250,7 @@ def counts(expected: DataFrame, actual: DataFrame) -> DataFrame:
     in one aggregation (copies combine map-side, so a hot row costs one row
     per task in the shuffle); a global sum follows.
     """
-    e = _tag(expected, [fingerprint_column(expected).alias("_fp")], "e")
-    a = _tag(actual, [fingerprint_column(actual).alias("_fp")], "a")
-    per_fp = e.unionByName(a).groupBy("_fp").agg(F.sum("_e").alias("_e"), F.sum("_a").alias("_a"))
-    result = per_fp.agg(
+    result = _per_fingerprint(expected, actual).agg(
         F.coalesce(F.sum("_e"), F.lit(0)).cast("bigint").alias("expected_rows"),
         F.coalesce(F.sum("_a"), F.lit(0)).cast("bigint").alias("actual_rows"),
         F.coalesce(F.sum(F.when(F.col("_a") == 0, F.col("_e"))), F.lit(0)).cast("bigint").alias("missing"),

@@ -151,7 +151,7 @@ def test_a_heavily_repeated_row_is_collapsed_before_the_join(spark):
     actual = spark.createDataFrame([(2, "other")], "a int, b string")
     d = reconcile.diff(expected, actual)
     assert d.where("side = 'missing'").count() == 50_000
-    assert reconcile.collapse(expected).count() == 2
+    assert reconcile._per_fingerprint(expected, expected).count() == 2
 
 
 def test_stringify_forms(spark):
@@ -166,3 +166,12 @@ def test_stringify_forms(spark):
 def test_small_decimals_are_written_without_an_exponent(spark):
     df = spark.sql("select cast('0' as decimal(38,18)) a, cast('0.0000001' as decimal(38,18)) b, 'x' c")
     assert df.select(reconcile.row_json(df)).first()[0] == '{"a":0.000000000000000000,"b":0.000000100000000000,"c":"x"}'
+
+
+def test_decimals_inside_other_values_are_written_plainly(spark):
+    # Made-up values.
+    sql = """SELECT named_struct('a', cast(0 AS decimal(38,18)), 'b', cast(null AS decimal(5,2))) AS s,
+                    array(cast(1.5 AS decimal(38,18)), null) AS r, map('k', cast(0 AS decimal(20,10))) AS m,
+                    cast(null AS struct<a: decimal(5,2)>) AS n"""
+    text = spark.sql(sql).transform(lambda df: df.select(reconcile.to_documents(df))).first()[0]
+    assert text == '{"s":{"a":0.000000000000000000},"r":[1.500000000000000000,null],"m":{"k":0.0000000000}}'
