@@ -26,6 +26,7 @@ from docflow.llm.passages import as_part
 from docflow.llm.tables import settled
 
 SIDE, GROUP, SKETCH = 10, 3, 16
+ALIKE = 6  # of the sketch's values; sets of similarity 0.8 miss it once in 50,000 times
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, 2 * SIDE * GROUP, np.uint64) * np.uint64(2) + np.uint64(1)
 BLOCK = 1000
 
@@ -66,9 +67,10 @@ def nodes(keys: np.ndarray, begin: np.ndarray) -> np.ndarray:
 
 
 def table_keys(keys: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The table keys of every set, and its sketch."""
+    """The table keys of every set, and its sketch: 16 values of four bits."""
     values = np.column_stack([per_set(keys * f, begin, np.minimum) for f in _FACTORS])
-    sketch = text_bytes.mixed(values[:, :SKETCH]).astype(np.uint8)
+    bits = (text_bytes.mixed(values[:, :SKETCH]) & np.uint64(15)) << np.arange(0, 4 * SKETCH, 4, dtype=np.uint64)
+    sketch = np.bitwise_or.reduce(bits, axis=1)
     groups = values.reshape(-1, 2 * SIDE, GROUP)
     mixed = text_bytes.mixed(groups[:, :, 0] + text_bytes.mixed(groups[:, :, 1] + text_bytes.mixed(groups[:, :, 2])))
     left, right = mixed[:, :SIDE, None], mixed[:, None, SIDE:]
@@ -135,19 +137,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: int = 80) ->
                 new = np.array([len_ > 0 and n not in seen and not seen.add(n) for n, len_ in zip(own.tolist(), np.diff(begin))], bool)
                 if new.any():
                     found, sketch = table_keys(keys, begin)
-                    number, wide = np.repeat(own[new], SIDE * SIDE), np.repeat(sketch[new], SIDE * SIDE, axis=0)
-                    short, more = (np.ascontiguousarray(wide[:, k : k + 8]).view(np.int64).ravel() for k in (0, 8))
-                    frame = repeats.dealt(found[new].ravel() & np.uint64(2**40 - 1), more, short, number, np.zeros(len(number)), parts)
+                    number, more = np.repeat(own[new], SIDE * SIDE), np.repeat(sketch[new], SIDE * SIDE)
+                    none = np.zeros(len(number), np.int32)
+                    frame = repeats.dealt(found[new].ravel() & np.uint64(2**40 - 1), more, none, number, none, parts)
                     frame["places"] = b""
                     yield pa.RecordBatch.from_pandas(frame, preserve_index=False).cast(dealt)
 
     dealt = pa.schema([("part", pa.int32()), *[(c, pa.binary()) for c in ("keys", "more", "ids", "owners", "places")]])
 
     def candidates(frame: pd.DataFrame) -> pd.DataFrame:
-        keys, more, short, own = repeats.unpacked(frame, keys=np.uint64, more=np.int64, ids=np.int64, owners=np.int64)
+        keys, more, own = repeats.unpacked(frame, keys=np.uint64, more=np.uint64, owners=np.int64)
         order = np.lexsort((own, keys))
-        keys, more, short, own = (x[order] for x in (keys, more, short, own))
-        sketch, out = np.column_stack([short, more]).view(np.uint8), []
+        keys, more, own = (x[order] for x in (keys, more, own))
+        halves, out = more.view(np.uint8).reshape(-1, SKETCH // 2), []
+        sketch = np.column_stack([halves & 15, halves >> 4])
         group = np.cumsum(np.append(True, np.diff(keys) != 0)) - 1
         # Nodes with a key are compared with its smallest one, the same for most
         # keys of a large group. Any that are unlike it are then compared with all
@@ -159,7 +162,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: int = 80) ->
             lead[group[waits[::-1]]] = waits[::-1]
             here = here[lead[group[here]] >= 0]
             first = lead[group[here]]
-            alike = (sketch[here] == sketch[first]).sum(axis=1) >= SKETCH * 5 // 16
+            alike = (sketch[here] == sketch[first]).sum(axis=1) >= ALIKE
             pair, first = here[alike], first[alike]
             alone[pair] = False
             apart = own[pair] != own[first]
