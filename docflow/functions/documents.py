@@ -350,6 +350,17 @@ def instant_of(body: Column, name: str) -> Column:
     return read(body)
 
 
+@F.pandas_udf(T.MapType(T.StringType(), T.StringType()))
+def top_level_texts(bodies: pd.Series) -> pd.Series:
+    """The text of each top-level field, objects as compact JSON; null when the
+    body is not a JSON object."""
+    out = []
+    for text in bodies:
+        status, doc = jsondoc.parse(text)
+        out.append({k: jsondoc.value_text(v) for k, v in doc.items()} if status == "object" else None)
+    return pd.Series(out, dtype=object)
+
+
 _ROWS = T.ArrayType(T.StructType([T.StructField("table_path", T.StringType()), T.StructField("position", T.ArrayType(T.IntegerType())), T.StructField("cells", T.StringType())]))
 
 

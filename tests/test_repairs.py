@@ -422,3 +422,53 @@ def test_product_sales_match_a_plain_sum(spark, data_dir):
         title = titles.get(sku)
         assert (r.in_catalogue, r.title) == (sku in titles, title if isinstance(title, str) else None)
         assert (r.orders, r.quantity) == (len(orders.get(sku, ())), quantity[sku]) and r.revenue == pytest.approx(revenue[sku])
+
+
+MOMENTS = {"uuuu-MM-dd": r"\d{4}-\d\d-\d\d", "HH:mm:ss": r"\d\d:\d\d:\d\d", "uuuu-MM-dd'T'HH:mm:ss.SSSXXX": r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}(Z|[+-]\d\d:\d\d)"}
+
+
+def is_moment(text: str, pattern: str) -> bool:
+    if not re.fullmatch(MOMENTS[pattern], text):
+        return False
+    try:
+        return bool(dt.time.fromisoformat(text) if pattern.startswith("HH") else dt.datetime.fromisoformat(text)) or True
+    except ValueError:
+        return False
+
+
+def breaks(value, column: dict, spark_type) -> str | None:
+    """Why a value's text breaks its declared column, if it does."""
+    text = value.strip(" \t\r\n") if column["trim"] and value is not None else value
+    if text is None or text in (column["nullable_values"] or ()):
+        return None if column["nullable"] else "empty"
+    if spark_type is None:
+        return "unknown_type"
+    kind, number = column["type"], NUMBER.fullmatch(text)
+    if kind in ("integer", "long"):
+        bits = 31 if kind == "integer" else 63
+        good = number and re.fullmatch(r"-?\d+", text) and -(2**bits) <= int(text) < 2**bits
+    elif kind == "decimal":
+        with decimal.localcontext(prec=200):
+            good = number and abs(decimal.Decimal(text).quantize(decimal.Decimal(1).scaleb(-column["scale"]), decimal.ROUND_HALF_UP)) < 10 ** (column["precision"] - column["scale"])
+    elif kind == "boolean":
+        good = text in [*(column["true_values"] or ()), *(column["false_values"] or ())]
+    elif kind in ("date", "time", "timestamp"):
+        good = any(is_moment(text, f) for f in column["formatters"] or ())
+    else:
+        good = kind == "string" or number
+    return None if good else "unreadable"
+
+
+def test_values_that_break_declared_rules_are_listed(spark, data_dir):
+    names, columns = duckdb_rows(data_dir, "SELECT * FROM schema_columns")
+    types = {(r.schema_name, r.position): r.spark_type for r in schemas.declared_schema_types(spark, data_dir).collect()}
+    want = Counter()
+    for coll_id, database, name, schema in duckdb_rows(data_dir, "SELECT coll_id, database, collection, schema_name FROM coll_registry WHERE schema_name IS NOT NULL")[1]:
+        own = [c for c in (dict(zip(names, row)) for row in columns) if c["schema_name"] == schema]
+        for doc_id, doc in documents(data_dir, f"database = '{database}' AND collection = '{name}'"):
+            for c in own:
+                value = _value_text(doc[c["name"]]) if c["name"] in doc else None
+                if reason := breaks(value, c, types[(schema, c["position"])]):
+                    want[(coll_id, doc_id, c["position"], c["name"], reason, value)] += 1
+    found = Counter(tuple(r) for r in schemas.check_declared_values(spark, data_dir).collect())
+    assert found == want, (list((found - want).items())[:5], list((want - found).items())[:5])
