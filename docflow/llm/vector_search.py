@@ -76,7 +76,8 @@ def nearest(
     smaller ``vec_id``, and a query isn't compared with rows of its own id.
     Rows without an id, and vectors that are null or hold a null or a number
     that isn't finite, take no part; a shorter vector counts as ending in
-    zeros. Repeated rows count once. Other columns are ignored.
+    zeros. Repeated rows count once. Other columns are ignored. Without queries
+    or without rows the result is empty.
     """
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
 
