@@ -29,6 +29,7 @@ SIDE, GROUP, SKETCH = 10, 3, 16
 ALIKE = 6  # of the sketch's values; sets of similarity 0.8 miss it once in 50,000 times
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, 2 * SIDE * GROUP, np.uint64) * np.uint64(2) + np.uint64(1)
 BLOCK = 1000
+CHUNK = 1_000_000  # bytes of text in hand at a time
 
 
 def shingle_sets(part, size: int):
@@ -123,7 +124,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: int = 80) ->
 
     def describe(batches: Iterator) -> Iterator:
         for batch in batches:
-            for part in text_bytes.parts(batch.column("text")):
+            for part in text_bytes.parts(batch.column("text"), CHUNK):
                 keys, begin = shingle_sets(part, shingle)
                 columns = [batch.column("id")[part.first : part.last], pa.array(np.diff(begin)), pa.array(nodes(keys, begin))]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "n", "node"])
@@ -131,7 +132,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: int = 80) ->
     def band(batches: Iterator) -> Iterator:
         seen: set = set()
         for batch in batches:
-            for part in text_bytes.parts(batch.column("text")):
+            for part in text_bytes.parts(batch.column("text"), CHUNK):
                 keys, begin = shingle_sets(part, shingle)
                 own = nodes(keys, begin)
                 new = np.array([len_ > 0 and n not in seen and not seen.add(n) for n, len_ in zip(own.tolist(), np.diff(begin))], bool)
@@ -181,7 +182,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: int = 80) ->
     def squeeze(batches: Iterator) -> Iterator:
         seen: set = set()
         for batch in batches:
-            found = [nodes(*shingle_sets(part, shingle)) for part in text_bytes.parts(batch.column("text"))]
+            found = [nodes(*shingle_sets(part, shingle)) for part in text_bytes.parts(batch.column("text"), CHUNK)]
             own = np.concatenate(found or [np.zeros(0, np.int64)])
             new = np.array([n not in seen and not seen.add(n) for n in own.tolist()], bool)
             own = own[new]
