@@ -67,3 +67,14 @@ def test_python_work_is_arrow_batched(spark, sf001):
 def test_latest_versions_aggregate_partially_before_the_shuffle(spark, sf001):
     plan = plan_text(profiles.latest_document_versions(spark, sf001))
     assert "partial_max" in plan
+
+
+def test_each_body_is_parsed_once_for_inference_and_once_for_reading(spark):
+    # Made-up documents, more than are in hand at a time, and a body that is none.
+    rows = [("d", "c", f'{{"n": {k}, "gone": {str(k % 2 == 1).lower()}}}') for k in range(600)] + [("d", "c", "[1]")]
+    store = DocumentStore(spark.createDataFrame(rows, "database string, collection string, body string").coalesce(1))
+    source = store.collection("d", "c", options={"filter": '{"gone": {"$ne": true}}'})
+    kept = source.read(spark)
+    assert plan_text(kept).count("ArrowEvalPython") == 1
+    assert sorted(r.n for r in kept.collect()) == list(range(0, 600, 2))
+    assert store.infer_all()["d", "c"][0] == 600
