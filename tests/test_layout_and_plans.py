@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from docflow.functions import documents as D
 from docflow.jobs import collections, profiles
 from docflow.operators.layout import distribute
 from docflow.sources.docstore import DocumentStore
@@ -78,3 +79,11 @@ def test_each_body_is_parsed_once_for_inference_and_once_for_reading(spark):
     assert plan_text(kept).count("ArrowEvalPython") == 1
     assert sorted(r.n for r in kept.collect()) == list(range(0, 600, 2))
     assert store.infer_all()["d", "c"][0] == 600
+
+
+def test_splitting_a_field_gives_a_row_for_each_document(spark):
+    # Made-up bodies.
+    bodies = spark.createDataFrame([('{"a": 1.50, "b": 2}',), ('{"b": 3}',), ("[4]",), ("{",), (None,)], "body string")
+    parts = bodies.select(D.split_field(F.col("body"), "a").alias("p"))
+    assert plan_text(parts).count("ArrowEvalPython") == 1
+    assert [(r.p.value, r.p.rest) for r in parts.collect()] == [("1.50", '{"b":2}'), (None, '{"b":3}')]
